@@ -81,3 +81,7 @@ def is_missing(v: Column, path: str) -> Column:
 def kind(v: Column, path: str) -> Column:
     """Upper-case JSON kind of a member: OBJECT, ARRAY, STRING, BOOLEAN, NULL or a numeric type name."""
     return F.regexp_extract(F.schema_of_variant(member(v, path)), r"^([A-Z]+)", 1)
+
+
+# Kinds ``schema_of_variant`` reports for JSON numbers.
+NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")

@@ -275,3 +275,181 @@ def tile_listing_hits(spark: SparkSession, root: str) -> DataFrame:
 def response_triage(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every staged tile response."""
     return triage(_tiles(spark, root))
+
+
+def dense_tiles(spark: SparkSession, root: str, min_listings: int = 8) -> DataFrame:
+    """Accepted array responses with at least ``min_listings`` elements (tiles near the API's result limit)."""
+    r = responses(_tiles(spark, root)).filter(F.col("outcome") == J.ACCEPTED)
+    n = F.size(J.as_array(F.col("v"))).cast("int")
+    return r.select("request_id", "area_name", "requested_at", n.alias("n_listings")).filter(
+        F.col("n_listings") >= min_listings
+    )
+
+
+def multi_area_listings(hits: DataFrame) -> DataFrame:
+    """Listing ids returned for two or more distinct (non-NULL) area names."""
+    with_id = hits.select(J.integer_id(F.col("element")).alias("id"), "area_name").filter(F.col("id").isNotNull())
+    return (
+        with_id.groupBy("id")
+        .agg(
+            F.countDistinct("area_name").alias("n_areas"),
+            F.count(F.lit(1)).alias("n_hits"),
+            F.min("area_name").alias("first_area"),
+        )
+        .filter(F.col("n_areas") >= 2)
+    )
+
+
+def listing_multi_area(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that deduplication must resolve because several areas returned them."""
+    return multi_area_listings(listing_hits(_tiles(spark, root)))
+
+
+def listing_points(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (id, lat, long) of returned listings with both coordinates as JSON numbers, with a WKB point."""
+    from quarry.functions.geo import wkb_point
+
+    e = F.col("element")
+    hits = listing_hits(_tiles(spark, root)).select(
+        J.integer_id(e).alias("id"),
+        F.when(J.kind(e, "$.lat").isin(*J.NUMERIC_KINDS), J.number(e, "$.lat")).alias("latitude"),
+        F.when(J.kind(e, "$.long").isin(*J.NUMERIC_KINDS), J.number(e, "$.long")).alias("longitude"),
+    )
+    pts = hits.dropna(subset=["id", "latitude", "longitude"]).distinct()
+    return pts.withColumn("wkb", wkb_point(F.col("longitude"), F.col("latitude")))
+
+
+# Declared listing members and the type each must convert to (the compounds table's inputs).
+LISTING_SCHEMA = [
+    ("id", "bigint"),
+    ("name", "string"),
+    ("nameAr", "string"),
+    ("lat", "double"),
+    ("long", "double"),
+    ("geometry", "object"),
+    ("developer.name", "string"),
+    ("min_price.value", "double"),
+    ("max_price.value", "double"),
+    ("currency.code", "string"),
+    ("status", "string"),
+]
+
+
+def check_listing_schema(hits: DataFrame) -> DataFrame:
+    """Per declared member: elements, how many lack it (absent or JSON null), how many hold a value
+    that does not convert to its declared type. One aggregation pass, then an unpivot."""
+    e = F.col("element")
+    aggs = [F.count(F.lit(1)).alias("elements")]
+    for i, (path, kind) in enumerate(LISTING_SCHEMA):
+        jp = "$." + path
+        missing = J.is_missing(e, jp)
+        k = J.kind(e, jp)
+        if kind == "bigint":
+            bad = J.integer_id(e, jp).isNull()
+        elif kind == "double":
+            bad = J.number(e, jp).isNull()
+        elif kind == "string":
+            bad = k.isin("OBJECT", "ARRAY")
+        else:
+            bad = k != "OBJECT"
+        aggs.append(F.count_if(missing).alias(f"m{i}"))
+        aggs.append(F.count_if(~missing & bad).alias(f"u{i}"))
+    wide = hits.agg(*aggs)
+    stack = ", ".join(f"'{p}', m{i}, u{i}" for i, (p, _) in enumerate(LISTING_SCHEMA))
+    return wide.selectExpr(
+        "elements", f"stack({len(LISTING_SCHEMA)}, {stack}) as (field, missing, uncastable)"
+    ).select("field", F.col("elements").cast("bigint"), F.col("missing").cast("bigint"),
+             F.col("uncastable").cast("bigint"))
+
+
+def listing_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    return check_listing_schema(listing_hits(_tiles(spark, root)))
+
+
+def compounds_export_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the harvest and return the one-row export metadata file read back."""
+    return publish_harvest(_tiles(spark, root), HARVEST_CONTEXT, new_work_dir(spark, "compounds-metadata")).metadata
+
+
+def compounds_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the harvest and report the completion summary counted from the table read back."""
+    return publish_harvest(_tiles(spark, root), HARVEST_CONTEXT, new_work_dir(spark, "compounds-summary")).summary
+
+
+def compounds_geoparquet_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the harvested compounds as GeoParquet and return the files read back as plain Parquet."""
+    from quarry.sources.geoparquet import write_geoparquet
+
+    path = new_work_dir(spark, "compounds-geoparquet")
+    write_geoparquet(harvest(_tiles(spark, root), HARVEST_CONTEXT), path)
+    return spark.read.parquet(path).select(*COMPOUND_COLUMNS)
+
+
+def harvest_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Stop the harvest after staging, after typing and while writing, restart it each time, and
+    return what the completed run published (equal to one uninterrupted run)."""
+    work = new_work_dir(spark, "harvest-restart")
+    bodies = _tiles(spark, root)
+    for stop in STAGES:
+        try:
+            publish_harvest(bodies, HARVEST_CONTEXT, work, stop_after=stop)
+        except HarvestStopped:
+            pass
+    return publish_harvest(bodies, HARVEST_CONTEXT, work).published
+
+
+def approx_distinct_listings_per_area(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct listing ids per area (1% relative standard deviation)."""
+    hits = listing_hits(_tiles(spark, root)).select("area_name", J.integer_id(F.col("element")).alias("id"))
+    return hits.groupBy("area_name").agg(F.approx_count_distinct("id", 0.01).cast("bigint").alias("approx_listings"))
+
+
+def hot_areas(tile_bodies: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Areas holding at least ``min_share`` of all responses, in one pass: per-area counts are
+    combined map-side, and the total is a one-row aggregate joined back by broadcast."""
+    counts = tile_bodies.groupBy("area_name").agg(F.count(F.lit(1)).alias("n"))
+    total = tile_bodies.agg(F.count(F.lit(1)).alias("total"))
+    shares = counts.crossJoin(F.broadcast(total)).select(
+        "area_name", (F.col("n") / F.col("total")).alias("approx_share")
+    )
+    return shares.filter(F.col("approx_share") >= min_share)
+
+
+def approx_hot_areas(spark: SparkSession, root: str) -> DataFrame:
+    return hot_areas(_tiles(spark, root))
+
+
+DENSE_TILES_SQL = """
+SELECT request_id, area_name, requested_at, CAST(json_array_length(body) AS INTEGER) AS n_listings
+FROM tile_bodies
+WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) >= 8
+"""
+
+TILE_LISTING_HITS_SQL = """
+SELECT t.request_id, t.area_name, CAST(e.key AS INTEGER) + 1 AS position,
+       TRY_CAST(e.value->>'id' AS BIGINT) AS listing_id
+FROM tile_bodies t, json_each(CAST(t.body AS JSON)) e
+WHERE t.status = 200 AND json_valid(t.body) AND json_type(t.body) = 'ARRAY'
+"""
+
+RESPONSE_TRIAGE_SQL = """
+SELECT request_id, area_name, attempt,
+  CASE WHEN status IS NULL THEN 'no_response'
+       WHEN status <> 200 THEN 'http_error'
+       WHEN body IS NULL OR NOT json_valid(body) THEN 'malformed'
+       WHEN json_type(body) <> 'ARRAY' THEN 'not_array'
+       ELSE 'accepted' END AS outcome,
+  CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+       THEN CAST(json_array_length(body) AS INTEGER) END AS n_elements
+FROM tile_bodies
+"""
+
+LISTING_MULTI_AREA_SQL = """
+WITH hits AS (
+  SELECT TRY_CAST(e.value->>'id' AS BIGINT) AS id, t.area_name
+  FROM tile_bodies t, json_each(CAST(t.body AS JSON)) e
+  WHERE t.status = 200 AND json_valid(t.body) AND json_type(t.body) = 'ARRAY'
+)
+SELECT id, count(DISTINCT area_name) AS n_areas, count(*) AS n_hits, min(area_name) AS first_area
+FROM hits WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT area_name) >= 2
+"""
