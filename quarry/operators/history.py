@@ -166,16 +166,12 @@ class VersionedTable:
         full = T.StructType(body + list(extra) + [T.StructField(WRITE, T.StringType()), T.StructField(SNAP, T.LongType())] + part)
         if not groups:
             return self.spark.createDataFrame([], full)
-        paths = [f"{base}/{g}" for g in groups]
-        return self.spark.read.schema(full).option("basePath", f"{base}/{groups[0].split('/')[0]}").parquet(*paths) \
-            if len({g.split("/")[0] for g in groups}) == 1 else self._union_reads(base, groups, full)
-
-    def _union_reads(self, base: str, groups: Sequence[str], full: T.StructType) -> DataFrame:
         by_write: dict[str, list[str]] = {}
         for g in groups:
             by_write.setdefault(g.split("/")[0], []).append(f"{base}/{g}")
         frames = [
             self.spark.read.schema(full).option("basePath", f"{base}/{w}").parquet(*paths)
+            .withColumn(WRITE, F.lit(w.split("=", 1)[1]))
             for w, paths in by_write.items()
         ]
         out = frames[0]
@@ -249,8 +245,9 @@ class VersionedTable:
         sid, parent, _ = self._next()
         token = uuid.uuid4().hex
         self._write_rows(df, F.lit(sid).cast("bigint"), token, sort_within)
-        return self._commit(LogEntry(sid, utc(created_at), parent, "refresh", [f"write={token}/{SNAP}={sid}"], [],
-                                     self._schema_of(df), run_key))
+        group = f"write={token}/{SNAP}={sid}"
+        groups = [group] if storage.exists(self.spark, f"{self.data_root}/{group}") else []
+        return self._commit(LogEntry(sid, utc(created_at), parent, "refresh", groups, [], self._schema_of(df), run_key))
 
     def refresh_each(self, df: DataFrame, version: str, created: str) -> list[LogEntry]:
         """Load many full refreshes in one pass: each distinct ``version`` value, in ascending order,
@@ -294,13 +291,17 @@ class VersionedTable:
             return self.refresh(inserts, created_at, run_key)
         token = uuid.uuid4().hex
         ins, dels = list(last.inserts), list(last.deletes)
+        group = f"write={token}/{SNAP}={sid}"
+        # An empty change writes no partition folder; only folders that exist are listed.
         if deletes_of is not None:
             self._write_deletes(deletes_of.select(SNAP, ROW), sid, token)
-            dels.append(f"write={token}/{SNAP}={sid}")
+            if storage.exists(self.spark, f"{self.deletes_root}/{group}"):
+                dels.append(group)
         if inserts is not None:
             schema = self._schema(last)
             self._write_rows(inserts.select(*[c.name for c in schema.fields]), F.lit(sid).cast("bigint"), token)
-            ins.append(f"write={token}/{SNAP}={sid}")
+            if storage.exists(self.spark, f"{self.data_root}/{group}"):
+                ins.append(group)
         return self._commit(LogEntry(sid, utc(created_at), parent, operation, ins, dels, last.schema_json, run_key))
 
     def append(self, df: DataFrame, created_at: dt.datetime | None = None, run_key: str | None = None) -> LogEntry:
@@ -356,6 +357,29 @@ class VersionedTable:
         """Rewrite the current state as a new base so long chains of small writes read fast again."""
         return self.refresh(self.read(), created_at)
 
+    def row_counts(self) -> dict[int, int]:
+        """Rows in the table at every logged snapshot, from one scan of the stored groups.
+
+        A snapshot's count is the sum of its insert groups minus the sum of its delete groups
+        (a delete group only lists live rows). Only per-group counts reach the driver.
+        """
+        entries = self.entries()
+        if not entries:
+            return {}
+
+        def group_counts(base: str, groups: set[str]) -> dict[str, int]:
+            if not groups:
+                return {}
+            schema = T.StructType([])
+            df = self._read_groups(base, sorted(groups), schema, [])
+            return {f"write={r[WRITE]}/{SNAP}={r[SNAP]}": r["n"]
+                    for r in df.groupBy(WRITE, SNAP).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+        ins = group_counts(self.data_root, {g for e in entries for g in e.inserts})
+        dels = group_counts(self.deletes_root, {g for e in entries for g in e.deletes})
+        return {e.snapshot_id: sum(ins.get(g, 0) for g in e.inserts) - sum(dels.get(g, 0) for g in e.deletes)
+                for e in entries}
+
     def find_run(self, run_key: str) -> LogEntry | None:
         """The snapshot a run with this key already logged, if any (makes reruns idempotent)."""
         for e in self.entries():
