@@ -388,3 +388,58 @@ COMPOUNDS_PUBLISH_PARTITIONED_SQL = f"SELECT {_RUN_COLUMNS} FROM compound_runs"
 APPROX_PRICE_QUANTILES_N_SQL = f"""
 SELECT developer_name, count(*) AS n FROM {LATEST} WHERE min_price IS NOT NULL GROUP BY developer_name
 """
+
+_SNAP = """(SELECT run_id, row_number() OVER (ORDER BY run_id) AS snapshot_id, max_ts FROM
+  (SELECT run_id, max(extracted_at) AS max_ts FROM compound_runs GROUP BY run_id))"""
+
+COMPOUNDS_AS_OF_DATE_SQL = f"""
+SELECT {_RUN_COLUMNS} FROM compound_runs
+WHERE run_id = (SELECT run_id FROM {_SNAP} WHERE max_ts <= TIMESTAMPTZ '2025-03-01 23:59:59.999999+00'
+                ORDER BY snapshot_id DESC LIMIT 1)
+"""
+
+AREA_COUNTS_AS_OF_DATE_SQL = f"SELECT area_name, count(*) AS compounds FROM ({COMPOUNDS_AS_OF_DATE_SQL}) GROUP BY area_name"
+
+COMPOUNDS_ROLLBACK_SQL = f"""
+SELECT {_RUN_COLUMNS} FROM compound_runs WHERE run_id = (SELECT run_id FROM {_SNAP} WHERE snapshot_id = 20)
+"""
+
+HISTORY_RETENTION_SQL = f"""
+SELECT CAST(snapshot_id AS BIGINT) AS snapshot_id, max_ts AS created_at,
+       CAST(CASE WHEN snapshot_id = 1 THEN NULL ELSE snapshot_id - 1 END AS BIGINT) AS parent_snapshot_id
+FROM {_SNAP} WHERE snapshot_id > (SELECT count(*) FROM {_SNAP}) - 12
+"""
+
+_DATA = "country, id, name, name_ar, latitude, longitude, area_name, developer_name, min_price, max_price, currency, status"
+
+
+def _state_sql(k: int) -> str:
+    return f"(SELECT {_DATA} FROM compound_runs WHERE run_id = (SELECT run_id FROM {_SNAP} WHERE snapshot_id = {k}))"
+
+
+COMPOUNDS_CHANGES_SQL = f"""
+WITH t AS (
+  SELECT {_DATA}, max(o) AS in_old, max(n) AS in_new FROM (
+    SELECT {_DATA}, 1 AS o, 0 AS n FROM {_state_sql(12)}
+    UNION ALL SELECT {_DATA}, 0, 1 FROM {_state_sql(24)}) GROUP BY ALL
+), diffrows AS (SELECT * FROM t WHERE in_old <> in_new),
+k AS (SELECT id, max(in_old) AS k_old, max(in_new) AS k_new FROM diffrows WHERE id IS NOT NULL GROUP BY id)
+SELECT CASE WHEN k.k_old = 1 AND k.k_new = 1 THEN 'UPDATE' WHEN k.k_new = 1 THEN 'INSERT' ELSE 'DELETE' END AS operation,
+       {', '.join('diffrows.' + c.strip() for c in _DATA.split(','))}
+FROM diffrows JOIN k ON diffrows.id = k.id
+WHERE NOT (k.k_old = 1 AND k.k_new = 1) OR diffrows.in_new = 1
+UNION ALL
+SELECT CASE WHEN in_new = 1 THEN 'INSERT' ELSE 'DELETE' END, {_DATA} FROM diffrows WHERE id IS NULL
+"""
+
+COMPOUNDS_CHANGE_SUMMARY_SQL = f"SELECT operation, count(*) AS count FROM ({COMPOUNDS_CHANGES_SQL}) GROUP BY operation"
+
+COMPOUNDS_VERSION_DIFF_SQL = f"""
+WITH d AS (
+  SELECT {_DATA}, sum(s) AS net FROM (
+    SELECT {_DATA}, -1 AS s FROM {_state_sql(23)} UNION ALL SELECT {_DATA}, 1 FROM {_state_sql(24)}
+  ) GROUP BY ALL HAVING sum(s) <> 0
+)
+SELECT CASE WHEN net > 0 THEN 'added' ELSE 'removed' END AS side, {_DATA}
+FROM d, range(CAST(abs(net) AS BIGINT)) AS r(i)
+"""

@@ -238,3 +238,29 @@ SELECT * FROM {_TARGET} WHERE NOT (year(date) = 2024 AND month(date) = 12)
 UNION ALL
 SELECT * FROM {_SERIES} WHERE year(date) = 2024 AND month(date) = 12
 """
+
+
+def profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per column: table rows, exact NULL count and a HyperLogLog++ distinct estimate, in one pass."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(df.columns):
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}")]
+    wide = df.agg(*aggs)
+    pairs = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(df.columns))
+    return wide.selectExpr("rows", f"stack({len(df.columns)}, {pairs}) as (column_name, null_count, approx_distinct)") \
+        .select("column_name", F.col("rows").cast("bigint"), F.col("null_count").cast("bigint"),
+                F.col("approx_distinct").cast("bigint"))
+
+
+def approx_readings_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile(_readings(spark, root))
+
+
+STREAM_READINGS_UPSERT_SQL = READINGS_LATEST_PER_DAY_SQL
+
+STREAM_STATION_DAILY_SQL = f"""
+SELECT station_id, date, count(*) AS readings, avg(temperature_c) AS mean_temp, sum(precipitation_mm) AS precip_total
+FROM {_CLEAN}
+WHERE CAST(date AS TIMESTAMPTZ) >= extracted_at - INTERVAL 7 DAYS
+GROUP BY station_id, date
+"""

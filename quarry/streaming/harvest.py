@@ -100,3 +100,9 @@ def stream_response_health(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(keep_health_current(file_stream(spark, root, like, "tile_bodies.parquet"), table,
                                    f"{work}/checkpoint"))
     return table.read().select(*HEALTH_COLUMNS)
+
+
+STREAM_RESPONSE_HEALTH_SQL = """
+SELECT area_name, status, count(*) AS responses, count(*) FILTER (WHERE attempt > 1) AS retries
+FROM tile_bodies GROUP BY area_name, status
+"""
