@@ -60,3 +60,22 @@ def query(df: DataFrame, sql: str, name: str = "data") -> DataFrame:
     """Run user SQL over one table bound under ``name`` (a session temporary view)."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(sql)
+
+
+def approx_distinct(c: Column | str, dtype: T.DataType | None = None, lg_k: int = 14) -> Column:
+    """Distinct-count estimate with a DataSketches HLL sketch (2^lg_k buckets, ~0.8% error at 14).
+
+    The sketch is an object buffer merged across tasks, so memory stays fixed however many rows
+    or groups there are; small counts are held exactly (list mode). Types the sketch cannot take
+    directly are turned into an equivalent integer or text first.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    if isinstance(dtype, T.DateType):
+        col = F.unix_date(col)
+    elif isinstance(dtype, T.TimestampType):
+        col = F.unix_micros(col)
+    elif isinstance(dtype, (T.ByteType, T.ShortType)):
+        col = col.cast("int")
+    elif dtype is not None and not isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        col = col.cast("string")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))

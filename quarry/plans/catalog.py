@@ -78,7 +78,7 @@ def _labelled(entries: DataFrame, codes: DataFrame) -> DataFrame:
     return tagged.select("id", "prefix", "known", "text")
 
 
-def train_category_model(labelled: DataFrame, features: int = 1 << 16):
+def train_category_model(labelled: DataFrame, features: int = 1 << 14, iterations: int = 25):
     """Multinomial logistic regression over TF-IDF weighted words of name, description and tags.
 
     IDF weighting lets the words typical of a category outweigh the many one-off words of long
@@ -94,7 +94,7 @@ def train_category_model(labelled: DataFrame, features: int = 1 << 16):
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=iterations, regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(labelled)
 

@@ -399,9 +399,11 @@ def harvest_restart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_listings_per_area(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listing ids per area (1% relative standard deviation)."""
+    """HyperLogLog sketch estimate of distinct listing ids per area (~0.8% error, exact for small counts)."""
+    from quarry.operators.aggregates import approx_distinct
+
     hits = listing_hits(_tiles(spark, root)).select("area_name", J.integer_id(F.col("element")).alias("id"))
-    return hits.groupBy("area_name").agg(F.approx_count_distinct("id", 0.01).cast("bigint").alias("approx_listings"))
+    return hits.groupBy("area_name").agg(approx_distinct("id").cast("bigint").alias("approx_listings"))
 
 
 def hot_areas(tile_bodies: DataFrame, min_share: float = 0.05) -> DataFrame:

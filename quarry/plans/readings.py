@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import decimal_or_null
-from quarry.operators.aggregates import high_water_mark, top_k
+from quarry.operators.aggregates import approx_distinct, high_water_mark, top_k
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.history import VersionedTable, utc
 from quarry.session import new_work_dir
@@ -240,11 +240,11 @@ SELECT * FROM {_SERIES} WHERE year(date) = 2024 AND month(date) = 12
 """
 
 
-def profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: table rows, exact NULL count and a HyperLogLog++ distinct estimate, in one pass."""
+def profile(df: DataFrame) -> DataFrame:
+    """Per column: table rows, exact NULL count and a HyperLogLog sketch distinct estimate, in one pass."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}")]
+    for i, f in enumerate(df.schema.fields):
+        aggs += [F.count_if(F.col(f.name).isNull()).alias(f"n{i}"), approx_distinct(f.name, f.dataType).alias(f"d{i}")]
     wide = df.agg(*aggs)
     pairs = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(df.columns))
     return wide.selectExpr("rows", f"stack({len(df.columns)}, {pairs}) as (column_name, null_count, approx_distinct)") \
