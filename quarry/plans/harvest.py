@@ -68,7 +68,9 @@ def listing_hits(tile_bodies: DataFrame, object_members: bool = False) -> DataFr
     With ``object_members`` the member values of an object body count as elements too
     (the harvest's rule); otherwise only array bodies contribute.
     """
-    r = responses(tile_bodies).filter(F.col("v").isNotNull())
+    # No filter on the parsed body: exploding a NULL array yields no rows, and a filter would be
+    # pushed below any repartition, parsing every body twice.
+    r = responses(tile_bodies)
     elems = J.elements(F.col("v"), object_members)
     return r.select("request_id", "area_name", "requested_at", F.posexplode(elems).alias("pos", "element")).select(
         "request_id", "area_name", "requested_at", (F.col("pos") + 1).cast("int").alias("position"), "element"
@@ -191,7 +193,7 @@ def publish_harvest(
     if stop_after == "responses":
         raise HarvestStopped("stopped after staging responses")
     staged_with_v = staged.withColumn("v", F.when(F.col("status") == 200, J.parse_body(F.col("body"))))
-    hits = staged_with_v.filter(F.col("v").isNotNull()).select(
+    hits = staged_with_v.select(
         "request_id", "area_name", "requested_at",
         F.posexplode(J.elements(F.col("v"), True)).alias("pos", "element"),
     ).select("request_id", "area_name", (F.col("pos") + 1).cast("int").alias("position"), "element")
