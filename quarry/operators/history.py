@@ -101,10 +101,12 @@ def parse_moment(label: str | dt.datetime | dt.date) -> dt.datetime:
 class VersionedTable:
     """A Parquet table with a snapshot log. ``partition_by`` names the Hive folder keys of its data."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), compact_after: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = list(partition_by)
+        # A snapshot listing more stored groups than this is followed by a compaction (new base).
+        self.compact_after = compact_after
 
     # ----------------------------------------------------------------- log
     @property
@@ -215,6 +217,9 @@ class VersionedTable:
     # ----------------------------------------------------------------- writes
     def _write_rows(self, df: DataFrame, snapshot_col: Column, token: str, sort_within: Sequence[Column] = ()) -> None:
         out = df.withColumn(ROW, F.monotonically_increasing_id()).withColumn(SNAP, snapshot_col)
+        if self.partition_by:
+            # Few files per partition folder; adaptive execution splits a hot partition over tasks.
+            out = out.hint("rebalance", *self.partition_by)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         (
@@ -274,6 +279,7 @@ class VersionedTable:
 
     def _write_tagged(self, tagged: DataFrame, cols: Sequence[str], token: str) -> None:
         out = tagged.select(*cols, F.col("__sid").alias(SNAP)).withColumn(ROW, F.monotonically_increasing_id())
+        out = out.hint("rebalance", SNAP, *self.partition_by)
         (
             out.write.mode("errorifexists")
             .option("compression", "zstd")
@@ -302,7 +308,10 @@ class VersionedTable:
             self._write_rows(inserts.select(*[c.name for c in schema.fields]), F.lit(sid).cast("bigint"), token)
             if storage.exists(self.spark, f"{self.data_root}/{group}"):
                 ins.append(group)
-        return self._commit(LogEntry(sid, utc(created_at), parent, operation, ins, dels, last.schema_json, run_key))
+        entry = self._commit(LogEntry(sid, utc(created_at), parent, operation, ins, dels, last.schema_json, run_key))
+        if len(ins) + len(dels) > self.compact_after:
+            self.compact(created_at)
+        return entry
 
     def append(self, df: DataFrame, created_at: dt.datetime | None = None, run_key: str | None = None) -> LogEntry:
         """Add rows, keeping duplicates; only the added rows are stored for the new snapshot."""
@@ -354,8 +363,13 @@ class VersionedTable:
                                      list(target.deletes), target.schema_json))
 
     def compact(self, created_at: dt.datetime | None = None) -> LogEntry:
-        """Rewrite the current state as a new base so long chains of small writes read fast again."""
-        return self.refresh(self.read(), created_at)
+        """Rewrite the current state as a new base so long chains of small writes read fast again.
+
+        The new snapshot holds the same rows; its log entry keeps the run key of the snapshot it
+        compacts, so a replayed micro-batch is still recognised.
+        """
+        last = self.latest()
+        return self.refresh(self.read(), created_at, run_key=last.run_key if last else None)
 
     def row_counts(self) -> dict[int, int]:
         """Rows in the table at every logged snapshot, from one scan of the stored groups.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import history as H
 from quarry.operators.aggregates import column_stats, query, top_k
+from quarry.operators.checks import check_primary_key
 from quarry.session import new_work_dir
 from quarry.sources.files import read_partitioned, write_partitioned
 from quarry.sources.tables import read_table
@@ -163,10 +164,7 @@ def delisted_compounds(spark: SparkSession, root: str) -> DataFrame:
 
 def key_check(runs: DataFrame) -> DataFrame:
     """Per run: ids with two or more rows ('duplicate') and the NULL ids ('null')."""
-    g = runs.groupBy("run_id", "id").agg(F.count(F.lit(1)).alias("n_rows"))
-    bad = g.filter(F.col("id").isNull() | (F.col("n_rows") >= 2))
-    return bad.select("run_id", "id", F.when(F.col("id").isNull(), "null").otherwise("duplicate").alias("problem"),
-                      "n_rows")
+    return check_primary_key(runs, ["id"], by=["run_id"]).select("run_id", "id", "problem", "n_rows")
 
 
 def compounds_key_check(spark: SparkSession, root: str) -> DataFrame:

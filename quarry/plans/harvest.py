@@ -174,6 +174,7 @@ def publish_harvest(
     ctx: RunContext,
     root: str,
     stop_after: str | None = None,
+    completeness: DataFrame | None = None,
 ) -> HarvestRun:
     """Run the harvest end to end and publish it; rerunning with the same context resumes.
 
@@ -185,6 +186,8 @@ def publish_harvest(
       are never logged, so readers never see them.
     * The export metadata row is written beside the table, and the summary counts the published
       table read back from storage.
+    * With a ``completeness`` report (``quarry.plans.areas.completeness``), publishing is refused
+      while any area is incomplete, so an outage never replaces the table with a partial one.
     """
     spark = tile_bodies.sparkSession
     run = ctx.key.replace("|", "_").replace(":", "").replace("+", "")
@@ -208,6 +211,10 @@ def publish_harvest(
     table = VersionedTable(spark, f"{root}/table", PARTITION_KEYS)
     entry = table.find_run(ctx.key)
     if entry is None:
+        if completeness is not None:
+            from quarry.plans.areas import require_complete
+
+            require_complete(completeness)
         rows = finish(typed, ctx)
         if stop_after == "write":
             # Write the data as a real attempt would, then stop before the log entry.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import decimal_or_null
 from quarry.operators.aggregates import approx_distinct, high_water_mark, top_k
+from quarry.operators.checks import check_freshness
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.history import VersionedTable, utc
 from quarry.session import new_work_dir
@@ -84,10 +85,8 @@ def station_monthly_climate(spark: SparkSession, root: str) -> DataFrame:
 
 def freshness(readings: DataFrame, now: dt.datetime, limit_hours: int = FRESHNESS_HOURS) -> DataFrame:
     """Per station: newest successful extraction, its age in whole hours at ``now``, and whether it is stale."""
-    newest = readings.filter(F.col("status_code") == 200).groupBy("station_id").agg(F.max("extracted_at").alias("newest"))
-    age = F.floor((F.unix_micros(F.lit(utc(now)).cast("timestamp")) - F.unix_micros("newest")) / F.lit(3_600_000_000))
-    return newest.select("station_id", "newest", age.cast("bigint").alias("age_hours")).withColumn(
-        "stale", F.col("age_hours") > limit_hours)
+    ok = readings.filter(F.col("status_code") == 200)
+    return check_freshness(ok, "extracted_at", utc(now), limit_hours, by=["station_id"])
 
 
 def station_freshness_check(spark: SparkSession, root: str) -> DataFrame:

@@ -27,12 +27,11 @@ def write_partitioned(
 
     ``replace='partitions'`` rewrites only the partitions present in ``df`` (dynamic partition
     overwrite), so re-publishing one month leaves the other months untouched; ``'append'`` adds
-    files. Rows are clustered by the keys first so each task writes few files.
+    files. Rows are clustered by the keys with a rebalance hint: adaptive execution groups each
+    partition's rows into few files and splits an oversized partition (a hot month) into several
+    tasks instead of sending it all to one.
     """
-    writer = (
-        df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys).write
-        if keys else df.write
-    )
+    writer = df.hint("rebalance", *keys).sortWithinPartitions(*keys).write if keys else df.write
     writer = writer.option("compression", compression).option("parquet.block.row.count.limit", rows_per_group)
     if replace == "partitions":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

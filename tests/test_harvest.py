@@ -57,3 +57,18 @@ def test_publish_resume_publishes_once(spark, tmp_root, sf0001):
     assert run.summary.first()["total_records"] == len(expected)
     assert run.metadata.first()["total_records"] == len(expected)
     assert run.rejects.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_incomplete_harvest_is_not_published(spark, tmp_root, sf0001):
+    import pytest
+
+    from quarry.plans import areas as A
+
+    bodies = spark.read.parquet(f"{sf0001}/tile_bodies.parquet")
+    report = spark.createDataFrame([("x", 4, 1, 3, False)],
+                                   "area_name string, tiles bigint, accepted bigint, failed bigint, complete boolean")
+    with pytest.raises(A.IncompleteHarvest):
+        H.publish_harvest(bodies, H.HARVEST_CONTEXT, tmp_root, completeness=report)
+    from quarry.operators.history import VersionedTable
+
+    assert VersionedTable(spark, f"{tmp_root}/table").entries() == []

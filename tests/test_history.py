@@ -88,3 +88,14 @@ def test_changes_rules(spark):
     got = rows_of(H.changes(old, new, "id", cols))
     assert got == sorted([("UPDATE", 2, "B"), ("DELETE", 3, "c"), ("INSERT", 4, "d"),
                           ("INSERT", None, "n2"), ("DELETE", None, "n1")], key=repr)
+
+
+def test_long_chains_compact_and_keep_run_keys(spark, tmp_root):
+    t = H.VersionedTable(spark, tmp_root, ["country", "year", "month"], compact_after=3)
+    t.refresh(_df(spark, [(0, "a", "X", 2025, 1)]), T0, run_key="batch:0")
+    for i in range(1, 6):
+        t.append(_df(spark, [(i, "a", "X", 2025, 1)]), T0, run_key=f"batch:{i}")
+    assert sorted(r["id"] for r in t.read().collect()) == list(range(6))
+    assert any(e.operation == "refresh" and e.snapshot_id > 1 for e in t.entries())
+    assert all(t.find_run(f"batch:{i}") is not None for i in range(6))
+    assert len(t.latest().inserts) + len(t.latest().deletes) <= 4
