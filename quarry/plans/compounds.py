@@ -441,3 +441,49 @@ WITH d AS (
 SELECT CASE WHEN net > 0 THEN 'added' ELSE 'removed' END AS side, {_DATA}
 FROM d, range(CAST(abs(net) AS BIGINT)) AS r(i)
 """
+
+
+def price_consistency(runs: DataFrame) -> DataFrame:
+    """Rows whose prices cannot be right: minimum above maximum, or a price at or below zero."""
+    problem = (
+        F.when(F.col("min_price") > F.col("max_price"), F.lit("min_above_max"))
+        .when((F.col("min_price") <= 0) | (F.col("max_price") <= 0), F.lit("non_positive"))
+    )
+    return runs.select("run_id", "id", "min_price", "max_price", problem.alias("problem")).filter(
+        F.col("problem").isNotNull())
+
+
+def price_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return price_consistency(_runs(spark, root))
+
+
+def name_variants(runs: DataFrame, col: str = "developer_name") -> DataFrame:
+    """Names that differ only in case or surrounding spaces: one row per normal form with two or
+    more spellings, the spellings (sorted) and the rows carrying them. Spellings per name are few,
+    so collecting them per group stays small."""
+    norm = F.lower(F.trim(F.col(col)))
+    per = runs.filter(F.col(col).isNotNull()).groupBy(norm.alias("normal_name"), F.col(col).alias("spelling")).agg(
+        F.count(F.lit(1)).alias("n"))
+    g = per.groupBy("normal_name").agg(F.count(F.lit(1)).alias("spellings"),
+                                       F.array_sort(F.collect_list("spelling")).alias("variants"),
+                                       F.sum("n").alias("rows"))
+    return g.filter(F.col("spellings") >= 2).select("normal_name", F.col("spellings").cast("bigint"), "variants",
+                                                     F.col("rows").cast("bigint"))
+
+
+def developer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return name_variants(_runs(spark, root))
+
+
+PRICE_CONSISTENCY_CHECK_SQL = """
+SELECT run_id, id, min_price, max_price,
+  CASE WHEN min_price > max_price THEN 'min_above_max' ELSE 'non_positive' END AS problem
+FROM compound_runs WHERE min_price > max_price OR min_price <= 0 OR max_price <= 0
+"""
+
+DEVELOPER_NAME_VARIANTS_SQL = """
+WITH per AS (SELECT lower(trim(developer_name)) AS normal_name, developer_name AS spelling, count(*) AS n
+             FROM compound_runs WHERE developer_name IS NOT NULL GROUP BY 1, 2)
+SELECT normal_name, count(*) AS spellings, list_sort(list(spelling)) AS variants, sum(n) AS rows
+FROM per GROUP BY normal_name HAVING count(*) >= 2
+"""

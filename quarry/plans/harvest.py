@@ -464,3 +464,23 @@ WITH hits AS (
 SELECT id, count(DISTINCT area_name) AS n_areas, count(*) AS n_hits, min(area_name) AS first_area
 FROM hits WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT area_name) >= 2
 """
+
+
+def harvest_rejects_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and reason, how many staged tile responses the harvest cannot use, and their share
+    of the area's responses: shows which areas lose data to API errors or broken bodies."""
+    t = triage(_tiles(spark, root))
+    per = t.groupBy("area_name", "outcome").agg(F.count(F.lit(1)).alias("responses"))
+    tot = t.groupBy("area_name").agg(F.count(F.lit(1)).alias("area_responses"))
+    out = per.filter(F.col("outcome") != J.ACCEPTED).join(tot, per["area_name"].eqNullSafe(tot["area_name"]))
+    return out.select(per["area_name"], F.col("outcome").alias("reason"), "responses",
+                      (F.col("responses") / F.col("area_responses")).alias("share"))
+
+
+HARVEST_REJECTS_REPORT_SQL = f"""
+WITH t AS ({RESPONSE_TRIAGE_SQL}),
+tot AS (SELECT area_name, count(*) AS n FROM t GROUP BY area_name)
+SELECT t.area_name, t.outcome AS reason, count(*) AS responses, count(*) / any_value(tot.n) AS share
+FROM t JOIN tot ON t.area_name IS NOT DISTINCT FROM tot.area_name
+WHERE t.outcome <> 'accepted' GROUP BY t.area_name, t.outcome
+"""

@@ -20,6 +20,15 @@ WITH_SQL = [
     (C.compounds_upsert_run, C.COMPOUNDS_UPSERT_RUN_SQL),
     (C.compounds_delete_where, C.COMPOUNDS_DELETE_WHERE_SQL),
     (C.compounds_publish_partitioned, C.COMPOUNDS_PUBLISH_PARTITIONED_SQL),
+    (C.price_consistency_check, C.PRICE_CONSISTENCY_CHECK_SQL),
+    (C.developer_name_variants, C.DEVELOPER_NAME_VARIANTS_SQL),
+    (C.compounds_as_of_date, C.COMPOUNDS_AS_OF_DATE_SQL),
+    (C.area_counts_as_of_date, C.AREA_COUNTS_AS_OF_DATE_SQL),
+    (C.compounds_rollback, C.COMPOUNDS_ROLLBACK_SQL),
+    (C.history_retention, C.HISTORY_RETENTION_SQL),
+    (C.compounds_changes, C.COMPOUNDS_CHANGES_SQL),
+    (C.compounds_change_summary, C.COMPOUNDS_CHANGE_SUMMARY_SQL),
+    (C.compounds_version_diff, C.COMPOUNDS_VERSION_DIFF_SQL),
 ]
 
 

@@ -9,6 +9,30 @@ def test_listings_per_area_developer_matches_sql(spark, sf001):
     assert_same(H.listings_per_area_developer(spark, sf001), sf001, H.LISTINGS_PER_AREA_DEVELOPER_SQL)
 
 
+def test_reports_match_sql(spark, sf001):
+    from quarry.plans import areas as A
+
+    assert_same(H.harvest_rejects_report(spark, sf001), sf001, H.HARVEST_REJECTS_REPORT_SQL)
+    assert_same(H.tile_listing_hits(spark, sf001), sf001, H.TILE_LISTING_HITS_SQL)
+    assert_same(H.response_triage(spark, sf001), sf001, H.RESPONSE_TRIAGE_SQL)
+    assert_same(H.dense_tiles(spark, sf001), sf001, H.DENSE_TILES_SQL)
+    assert_same(H.listing_multi_area(spark, sf001), sf001, H.LISTING_MULTI_AREA_SQL)
+    assert_same(A.area_bounding_boxes(spark, sf001), sf001, A.AREA_BOUNDING_BOXES_SQL)
+    assert_same(A.tiles(spark, sf001), sf001, A.TILE_GRID_SQL)
+    assert_same(A.harvest_completeness(spark, sf001), sf001, A.HARVEST_COMPLETENESS_SQL)
+
+
+def test_reports_match_sql_on_odd_rows(spark, data_dir):
+    from quarry.plans import areas as A
+
+    odd = f"{data_dir}/odd"
+    assert_same(H.listings_per_area_developer(spark, odd), odd, H.LISTINGS_PER_AREA_DEVELOPER_SQL)
+    assert_same(H.response_triage(spark, odd), odd, H.RESPONSE_TRIAGE_SQL)
+    assert_same(H.tile_listing_hits(spark, odd), odd, H.TILE_LISTING_HITS_SQL)
+    assert_same(A.area_bounding_boxes(spark, odd), odd, A.AREA_BOUNDING_BOXES_SQL)
+    assert_same(A.tiles(spark, odd), odd, A.TILE_GRID_SQL)
+
+
 def _bodies(spark, rows):
     return spark.createDataFrame(
         rows, "request_id bigint, area_name string, requested_at timestamp, attempt int, status int, body string"
