@@ -35,9 +35,30 @@ def load_history(runs: DataFrame, table_root: str) -> H.VersionedTable:
 
 
 def _history(spark: SparkSession, root: str, name: str) -> H.VersionedTable:
+    """A fresh history in its own folder, for jobs that change it (rollback, retention)."""
     return load_history(_runs(spark, root), new_work_dir(spark, name))
 
 
+_SHARED: dict[tuple, H.VersionedTable] = {}
+
+
+def shared_history(spark: SparkSession, root: str) -> H.VersionedTable:
+    """The history of the runs table, loaded once per session and input version and then only read.
+
+    Read-only jobs (time travel, change sets, statistics) share it like consumers share a
+    published table; a rewritten input file has a new signature and gets a new history.
+    """
+    from quarry import storage
+
+    path = f"{root.rstrip('/')}/compound_runs.parquet"
+    key = (id(spark.sparkContext), path, storage.signature(spark, path))
+    table = _SHARED.get(key)
+    if table is None or table.latest() is None:
+        table = _history(spark, root, "compounds-history")
+        _SHARED[key] = table
+    return table
+
+
 def snapshot_log(table: H.VersionedTable) -> DataFrame:
     """The snapshot log with each snapshot's row count, counted from the stored files."""
     counts = table.row_counts()
@@ -51,19 +72,19 @@ def compounds_history_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compounds_as_of_snapshot(spark: SparkSession, root: str, snapshot_id: int = 12) -> DataFrame:
-    return _history(spark, root, "compounds-as-of-snapshot").read(snapshot_id)
+    return shared_history(spark, root).read(snapshot_id)
 
 
 def compounds_read_latest(spark: SparkSession, root: str) -> DataFrame:
-    return _history(spark, root, "compounds-latest").read()
+    return shared_history(spark, root).read()
 
 
 def compounds_as_of_date(spark: SparkSession, root: str, label: str = "@20250301") -> DataFrame:
-    return _history(spark, root, "compounds-as-of-date").as_of(label)
+    return shared_history(spark, root).as_of(label)
 
 
 def compounds_changes(spark: SparkSession, root: str, start: int = 12, end: int = 24) -> DataFrame:
-    t = _history(spark, root, "compounds-changes")
+    t = shared_history(spark, root)
     return H.changes(t.read(start), t.read(end), "id", DATA_COLUMNS)
 
 
@@ -72,7 +93,7 @@ def compounds_change_summary(spark: SparkSession, root: str, start: int = 12, en
 
 
 def compounds_version_diff(spark: SparkSession, root: str, old: int = 23, new: int = 24) -> DataFrame:
-    t = _history(spark, root, "compounds-diff")
+    t = shared_history(spark, root)
     return H.diff(t.read(old), t.read(new), DATA_COLUMNS)
 
 
@@ -89,12 +110,12 @@ def history_retention(spark: SparkSession, root: str, keep: int = 12) -> DataFra
 
 
 def compounds_column_stats(spark: SparkSession, root: str) -> DataFrame:
-    return column_stats(_history(spark, root, "compounds-stats").read())
+    return column_stats(shared_history(spark, root).read())
 
 
 def area_counts_as_of_date(spark: SparkSession, root: str, label: str = "@20250301") -> DataFrame:
     """A consumer's SQL run against the dataset as it stood at a past date."""
-    data = _history(spark, root, "compounds-area-counts").as_of(label)
+    data = shared_history(spark, root).as_of(label)
     return query(data, "SELECT area_name, count(*) AS compounds FROM data GROUP BY area_name")
 
 

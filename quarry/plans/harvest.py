@@ -176,11 +176,13 @@ def publish_harvest(
     stop_after: str | None = None,
     completeness: DataFrame | None = None,
 ) -> HarvestRun:
-    """Run the harvest end to end and publish it; rerunning with the same context resumes.
+    """Run the harvest end to end over staged responses and publish it; rerunning resumes.
 
-    * Responses and typed rows are staged under ``root/stages/<run>/``; a rerun reuses any stage
-      that completed and never recomputes (or re-requests) it.
-    * Rejected responses are written with their reason to ``root/rejects/``.
+    * ``tile_bodies`` are the responses as staged by the fetch step; they are never requested
+      again. The harvest stages its own small results under ``root/stages/<run>/``: the outcome
+      of every response (``responses``) and the typed, deduplicated rows (``typed``). A rerun
+      reuses any stage that completed.
+    * Responses the harvest cannot use are written with their reason to ``root/rejects/``.
     * The table is published as one full-refresh snapshot tagged with the run key; a rerun of a run
       that already logged its snapshot publishes nothing new. Data written by a stopped attempt
       are never logged, so readers never see them.
@@ -189,18 +191,17 @@ def publish_harvest(
     * With a ``completeness`` report (``quarry.plans.areas.completeness``), publishing is refused
       while any area is incomplete, so an outage never replaces the table with a partial one.
     """
+    from quarry import storage
+
     spark = tile_bodies.sparkSession
     run = ctx.key.replace("|", "_").replace(":", "").replace("+", "")
     stage_root = f"{root}/stages/{run}"
-    staged = files.stage(responses(tile_bodies).drop("v"), f"{stage_root}/responses")
+    outcomes = responses(tile_bodies).select("request_id", "area_name", "requested_at", "attempt", "status", "outcome")
+    staged = files.stage(outcomes, f"{stage_root}/responses")
     if stop_after == "responses":
-        raise HarvestStopped("stopped after staging responses")
-    staged_with_v = staged.withColumn("v", F.when(F.col("status") == 200, J.parse_body(F.col("body"))))
-    hits = staged_with_v.select(
-        "request_id", "area_name", "requested_at",
-        F.posexplode(J.elements(F.col("v"), True)).alias("pos", "element"),
-    ).select("request_id", "area_name", (F.col("pos") + 1).cast("int").alias("position"), "element")
-    typed = files.stage(dedup_listings(typed_hits(hits)), f"{stage_root}/typed")
+        raise HarvestStopped("stopped after staging response outcomes")
+    typed = files.stage(dedup_listings(typed_hits(listing_hits(tile_bodies, object_members=True))),
+                        f"{stage_root}/typed")
     if stop_after == "typed":
         raise HarvestStopped("stopped after typing rows")
     reject_rows = staged.filter(F.col("outcome").isin(J.HTTP_ERROR, J.NO_RESPONSE, J.MALFORMED)).select(
@@ -223,8 +224,6 @@ def publish_harvest(
         entry = table.refresh(rows, ctx.utc_time, run_key=ctx.key)
     published = table.read(entry.snapshot_id)
     meta_path = f"{root}/metadata/snapshot={entry.snapshot_id}"
-    from quarry import storage
-
     if storage.exists(spark, f"{meta_path}/_SUCCESS"):
         metadata = spark.read.schema(files.EXPORT_METADATA_SCHEMA).parquet(meta_path)
     else:

@@ -75,3 +75,11 @@ def file_size_total(spark: SparkSession, path: str) -> int:
     if not fs.exists(p):
         return 0
     return int(fs.getContentSummary(p).getLength())
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a file or folder tree: changes whenever its contents are rewritten."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}-{summary.getFileCount()}-{status.getModificationTime()}"
