@@ -1,9 +1,9 @@
 """GeoParquet sink: executors write Parquet files whose footer carries the ``geo`` metadata.
 
 Spark's own Parquet writer cannot add footer key/values, so this is a Python data source whose
-Arrow writer runs inside each task (one file per task, written with pyarrow) and whose commit,
-on the driver, only reports success. Files are written under a hidden name and renamed when
-complete, so readers never see a half-written file.
+Arrow writer runs inside each task (one file per task, written with pyarrow). Tasks write into a
+hidden folder; the commit on the driver moves only the files of successful task attempts into
+place, so readers never see a half-written file or a retried task's second copy.
 """
 
 from __future__ import annotations

@@ -21,6 +21,23 @@ def file_stream(spark: SparkSession, folder: str, like: DataFrame, pattern: str
     return reader.parquet(folder)
 
 
+def touched_partitions(batch: DataFrame, partition_by: list[str]):
+    """A filter matching the partitions that hold the batch's rows (a partition filter on the scan),
+    or None when the batch is empty. The list of partition values (a few per batch) is read first."""
+    from pyspark.sql import functions as F
+
+    touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
+    if not touched:
+        return None
+    cond = F.lit(False)
+    for values in touched:
+        match = F.lit(True)
+        for col, value in zip(partition_by, values):
+            match = match & F.col(col).eqNullSafe(F.lit(value))
+        cond = cond | match
+    return cond
+
+
 def epoch_key(name: str, epoch_id: int) -> str:
     return f"{name}:batch:{epoch_id}"
 

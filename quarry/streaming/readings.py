@@ -10,16 +10,25 @@ from quarry.operators.history import VersionedTable
 from quarry.plans.readings import KEY, LATEST_COLUMNS, latest_series
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
-from quarry.streaming.common import file_stream, idempotent, run_to_end
+from quarry.streaming.common import file_stream, idempotent, run_to_end, touched_partitions
 
 
 def merge_newest(table: VersionedTable, batch: DataFrame, keys: list[str], ts: str, run_key: str) -> None:
     """Merge one batch (already one row per key) so the newest row per key wins; an older or equally
-    old arriving row never replaces the stored one. Deletes and inserts land in one snapshot."""
+    old arriving row never replaces the stored one. Deletes and inserts land in one snapshot.
+
+    When the table is partitioned, only the partitions the batch touches are read: their list (a
+    few months per batch) is read first and becomes a partition filter on the scan.
+    """
     if table.latest() is None:
         table.refresh(batch, run_key=run_key)
         return
     current = table.read_with_ids()
+    if table.partition_by:
+        cond = touched_partitions(batch, table.partition_by)
+        if cond is None:
+            return
+        current = current.filter(cond)
     stored = current.join(batch.select(*keys), keys, "left_semi")
     incoming = batch.select(*keys, F.col(ts).alias("__new_ts"))
     doomed = stored.join(incoming, keys).filter(F.col("__new_ts") > F.col(ts)).drop("__new_ts")
@@ -29,10 +38,18 @@ def merge_newest(table: VersionedTable, batch: DataFrame, keys: list[str], ts: s
     table.merge_rows(winners, doomed, run_key=run_key)
 
 
+def series_month_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The streamed series, Hive-partitioned by year and month of the reading's date."""
+    return VersionedTable(spark, root, ["year", "month"])
+
+
 def keep_series_current(stream: DataFrame, table: VersionedTable, checkpoint: str):
     """Start the stream that merges each micro-batch's newest successful rows into ``table``."""
     def apply(batch: DataFrame, key: str) -> None:
-        merge_newest(table, latest_series(batch), KEY, "extracted_at", key)
+        rows = latest_series(batch)
+        if table.partition_by:
+            rows = rows.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+        merge_newest(table, rows, KEY, "extracted_at", key)
     return (stream.writeStream.foreachBatch(idempotent(table, "series", apply))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -40,7 +57,7 @@ def keep_series_current(stream: DataFrame, table: VersionedTable, checkpoint: st
 def stream_readings_upsert(spark: SparkSession, root: str) -> DataFrame:
     like = read_table(spark, root, "station_readings")
     work = new_work_dir(spark, "stream-series")
-    table = VersionedTable(spark, f"{work}/table")
+    table = series_month_table(spark, f"{work}/table")
     run_to_end(keep_series_current(file_stream(spark, root, like, "station_readings.parquet"),
                                    table, f"{work}/checkpoint"))
     return table.read().select(*LATEST_COLUMNS)
@@ -68,12 +85,25 @@ def daily_aggregates(stream: DataFrame, late_days: int = 7) -> DataFrame:
 
 
 def keep_daily_current(stream: DataFrame, table: VersionedTable, checkpoint: str):
-    """Write updated day rows as they change; each micro-batch replaces the rows of the days it updated."""
+    """Write updated day rows as they change; each micro-batch replaces the rows of the days it updated.
+
+    With a partitioned table only the months the batch touches are read to find replaced rows.
+    """
     def apply(batch: DataFrame, key: str) -> None:
+        rows = batch
+        if table.partition_by:
+            rows = rows.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
         if table.latest() is None:
-            table.refresh(batch, run_key=key)
-        else:
-            table.upsert(batch, ["station_id", "date"], run_key=key)
+            table.refresh(rows, run_key=key)
+            return
+        current = table.read_with_ids()
+        if table.partition_by:
+            cond = touched_partitions(rows, table.partition_by)
+            if cond is None:
+                return
+            current = current.filter(cond)
+        doomed = current.join(rows.select("station_id", "date"), ["station_id", "date"], "left_semi")
+        table.merge_rows(rows, doomed, run_key=key)
     return (daily_aggregates(stream).writeStream.outputMode("update")
             .foreachBatch(idempotent(table, "daily", apply))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -82,7 +112,7 @@ def keep_daily_current(stream: DataFrame, table: VersionedTable, checkpoint: str
 def stream_station_daily(spark: SparkSession, root: str) -> DataFrame:
     like = read_table(spark, root, "station_readings")
     work = new_work_dir(spark, "stream-daily")
-    table = VersionedTable(spark, f"{work}/table")
+    table = series_month_table(spark, f"{work}/table")
     run_to_end(keep_daily_current(file_stream(spark, root, like, "station_readings.parquet"),
                                   table, f"{work}/checkpoint"))
     return table.read().select(*DAY_COLUMNS)

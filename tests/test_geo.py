@@ -1,4 +1,4 @@
-"""Bounds, tiles, WKB, overlap components and coverage against brute-force references."""
+"""Bounds, tiles, WKB, overlap components and coverage against brute-force versions."""
 
 import json
 import struct

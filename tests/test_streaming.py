@@ -39,7 +39,7 @@ def test_readings_stream_in_batches_with_restart(spark, sf0001, tmp_root):
     readings = spark.read.parquet(f"{sf0001}/station_readings.parquet")
     paths = _split(readings, "extracted_at", 4, f"{tmp_root}/split")
     inbox = f"{tmp_root}/inbox"
-    table = VersionedTable(spark, f"{tmp_root}/table")
+    table = SR.series_month_table(spark, f"{tmp_root}/table")
     _feed(spark, paths, 2, inbox)
     run_to_end(SR.keep_series_current(file_stream(spark, inbox, readings, max_files=1), table, f"{tmp_root}/ck"))
     _feed(spark, paths, 4, inbox)
@@ -81,7 +81,7 @@ def test_daily_stream_drops_late_rows(spark, sf0001, tmp_root):
     paths = _split(readings, "extracted_at", 3, f"{tmp_root}/split")
     inbox = f"{tmp_root}/inbox"
     _feed(spark, paths, 3, inbox)
-    table = VersionedTable(spark, f"{tmp_root}/table")
+    table = SR.series_month_table(spark, f"{tmp_root}/table")
     run_to_end(SR.keep_daily_current(file_stream(spark, inbox, readings, max_files=1), table, f"{tmp_root}/ck"))
     # Brute force: the per-row lateness rule, then a plain grouped aggregate.
     from quarry.functions.text import decimal_or_null
