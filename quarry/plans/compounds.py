@@ -167,14 +167,24 @@ def _run_ids(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("id").isNotNull()).select("run_id", "id").distinct()
 
 
+def _by_id_in_run_order() -> Window:
+    # One row per (run, id) by the time this window runs, so an id's partition holds at most one
+    # row per run, however hot the id is in the raw rows.
+    return Window.partitionBy("id").orderBy("run_id")
+
+
 def delisted(runs: DataFrame) -> DataFrame:
-    """Ids present in run r-1 and absent from run r, for every r where both runs occur."""
-    present = runs.select("run_id").distinct()
-    prev_rows = runs.filter(F.col("id").isNotNull()).groupBy("run_id", "id").agg(
+    """Ids present in run r-1 and absent from run r, for every r where both runs occur.
+
+    Per (run, id) the row values are reduced map-side; one window over each id's runs finds the
+    next run the id appears in. The list of present runs is one row per run.
+    """
+    present = runs.select((F.col("run_id") - 1).alias("run_id")).distinct()
+    per = runs.filter(F.col("id").isNotNull()).groupBy("run_id", "id").agg(
         F.min(F.struct("name", "area_name")).alias("v"))
-    cur = _run_ids(runs).select((F.col("run_id") - 1).alias("run_id"), "id")
-    has_next = present.select((F.col("run_id") - 1).alias("run_id"))
-    gone = prev_rows.join(has_next, "run_id", "left_semi").join(cur, ["run_id", "id"], "left_anti")
+    nxt = per.withColumn("next_seen", F.lead("run_id").over(_by_id_in_run_order()))
+    gone = nxt.join(present, "run_id", "left_semi").filter(
+        F.col("next_seen").isNull() | (F.col("next_seen") != F.col("run_id") + 1))
     return gone.select(F.col("run_id").alias("last_run"), "id", F.col("v.name").alias("name"),
                        F.col("v.area_name").alias("area_name"))
 
@@ -208,22 +218,31 @@ def run_volume_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_and_gone(runs: DataFrame) -> DataFrame:
-    """Per run: distinct ids, first-time ids, returning ids and ids gone since the previous present run."""
+    """Per run: distinct ids, first-time ids, returning ids and ids gone since the previous present run.
+
+    One window over each id's runs gives the previous and next run it appears in; compared with
+    the previous and next present run (a one-row-per-run table), every (run, id) row emits the
+    events it causes, and one grouped count per run adds them up.
+    """
+    order = runs.select("run_id").distinct()
+    w = Window.orderBy("run_id")
+    order = order.select("run_id", F.lag("run_id").over(w).alias("prev_run"), F.lead("run_id").over(w).alias("next_run"))
     pairs = _run_ids(runs)
-    order = pairs.select("run_id").distinct().withColumn("prev_run", F.lag("run_id").over(Window.orderBy("run_id")))
-    first = pairs.groupBy("id").agg(F.min("run_id").alias("first_run"))
-    in_prev = pairs.select(F.col("run_id").alias("prev_run"), "id", F.lit(True).alias("in_prev"))
-    p = pairs.join(order, "run_id").join(first, "id").join(in_prev, ["prev_run", "id"], "left")
-    per = p.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("total_ids"),
-        F.count_if(F.col("first_run") == F.col("run_id")).alias("new_ids"),
-        F.count_if((F.col("first_run") < F.col("run_id")) & F.col("in_prev").isNull()).alias("returning_ids"),
+    seen = pairs.select("run_id", "id", F.lag("run_id").over(_by_id_in_run_order()).alias("prev_seen"),
+                        F.lead("run_id").over(_by_id_in_run_order()).alias("next_seen"))
+    j = seen.join(order, "run_id")
+    events = F.array(
+        F.struct(F.col("run_id").alias("r"), F.lit("total").alias("k")),
+        F.when(F.col("prev_seen").isNull(), F.struct(F.col("run_id").alias("r"), F.lit("new").alias("k"))),
+        F.when(F.col("prev_seen").isNotNull() & ~F.col("prev_seen").eqNullSafe(F.col("prev_run")),
+               F.struct(F.col("run_id").alias("r"), F.lit("returning").alias("k"))),
+        F.when(F.col("next_run").isNotNull() & ~F.col("next_seen").eqNullSafe(F.col("next_run")),
+               F.struct(F.col("next_run").alias("r"), F.lit("gone").alias("k"))),
     )
-    prevs = order.filter(F.col("prev_run").isNotNull())
-    prev_ids = pairs.withColumnRenamed("run_id", "prev_run").join(prevs, "prev_run")
-    gone = prev_ids.join(pairs, ["run_id", "id"], "left_anti").groupBy("run_id").agg(F.count(F.lit(1)).alias("gone_ids"))
-    return per.join(gone, "run_id", "left").select(
-        "run_id", "total_ids", "new_ids", "returning_ids", F.coalesce("gone_ids", F.lit(0)).cast("bigint").alias("gone_ids"))
+    ev = j.select(F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e")).select("e.r", "e.k")
+    counts = ev.groupBy("r").agg(*[F.count_if(F.col("k") == k).alias(k) for k in ("total", "new", "returning", "gone")])
+    return order.join(counts, order["run_id"] == counts["r"], "left").select(
+        "run_id", *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(f"{k}_ids") for k in ("total", "new", "returning", "gone")])
 
 
 def monthly_new_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -235,10 +254,12 @@ def price_changes(runs: DataFrame) -> DataFrame:
     per = runs.filter(F.col("id").isNotNull()).groupBy("run_id", "id").agg(
         F.countDistinct("min_price").alias("nd"), F.count_if(F.col("min_price").isNull()).alias("nn"),
         F.min("min_price").alias("price"))
-    one = per.filter((F.col("nd") == 1) & (F.col("nn") == 0)).select("run_id", "id", "price")
-    old = one.select((F.col("run_id") + 1).alias("run_id"), "id", F.col("price").alias("old_price"))
-    j = one.withColumnRenamed("price", "new_price").join(old, ["run_id", "id"]).filter(
-        F.col("old_price") != F.col("new_price"))
+    one = F.when((F.col("nd") == 1) & (F.col("nn") == 0), F.col("price"))
+    w = _by_id_in_run_order()
+    j = per.select("run_id", "id", one.alias("new_price"), F.lag("run_id").over(w).alias("prev_run"),
+                   F.lag(one).over(w).alias("old_price"))
+    j = j.filter((F.col("prev_run") == F.col("run_id") - 1) & F.col("old_price").isNotNull()
+                 & F.col("new_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
     pct = F.when(F.col("old_price") != 0, F.lit(100.0) * (F.col("new_price") - F.col("old_price")) / F.col("old_price"))
     return j.select("run_id", "id", "old_price", "new_price", pct.alias("pct_change"))
 
@@ -276,10 +297,12 @@ def top_developers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def transitions(runs: DataFrame) -> DataFrame:
     """(from_status, to_status) moves between consecutive runs r-1 and r, over ids with one distinct row per run."""
     one = runs.filter(F.col("id").isNotNull()).distinct().groupBy("run_id", "id").agg(
-        F.count(F.lit(1)).alias("n"), F.first("status").alias("status")).filter(F.col("n") == 1)
-    prev = one.select((F.col("run_id") + 1).alias("run_id"), "id", F.col("status").alias("from_status"))
-    j = one.select("run_id", "id", F.col("status").alias("to_status")).join(prev, ["run_id", "id"])
-    moved = j.filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
+        F.count(F.lit(1)).alias("n"), F.first("status").alias("status"))
+    w = _by_id_in_run_order()
+    j = one.select("run_id", "n", F.col("status").alias("to_status"), F.lag("run_id").over(w).alias("prev_run"),
+                   F.lag("n").over(w).alias("prev_n"), F.lag("status").over(w).alias("from_status"))
+    moved = j.filter((F.col("prev_run") == F.col("run_id") - 1) & (F.col("n") == 1) & (F.col("prev_n") == 1)
+                     & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return moved.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
@@ -339,7 +362,7 @@ WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.run_id = v.run_id + 1 AND p.id = v.id)
 
 MONTHLY_NEW_LISTINGS_SQL = """
 WITH p AS (SELECT DISTINCT run_id, id FROM compound_runs WHERE id IS NOT NULL),
-o AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS prev_run FROM (SELECT DISTINCT run_id FROM p)),
+o AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS prev_run FROM (SELECT DISTINCT run_id FROM compound_runs)),
 f AS (SELECT id, min(run_id) AS first_run FROM p GROUP BY id)
 SELECT o.run_id,
   (SELECT count(*) FROM p WHERE p.run_id = o.run_id) AS total_ids,

@@ -415,13 +415,12 @@ def approx_distinct_listings_per_area(spark: SparkSession, root: str) -> DataFra
 
 
 def hot_areas(tile_bodies: DataFrame, min_share: float = 0.05) -> DataFrame:
-    """Areas holding at least ``min_share`` of all responses, in one pass: per-area counts are
-    combined map-side, and the total is a one-row aggregate joined back by broadcast."""
+    """Areas holding at least ``min_share`` of all responses, in one pass over the responses:
+    per-area counts are combined map-side, and the total is a scalar subquery over those counts
+    (no join), so the only shuffle carries one partial count per area and task."""
     counts = tile_bodies.groupBy("area_name").agg(F.count(F.lit(1)).alias("n"))
-    total = tile_bodies.agg(F.count(F.lit(1)).alias("total"))
-    shares = counts.crossJoin(F.broadcast(total)).select(
-        "area_name", (F.col("n") / F.col("total")).alias("approx_share")
-    )
+    total = counts.agg(F.sum("n")).scalar()
+    shares = counts.select("area_name", (F.col("n") / total).alias("approx_share"))
     return shares.filter(F.col("approx_share") >= min_share)
 
 

@@ -83,3 +83,32 @@ def test_quantiles_within_rank_error(spark, sf001):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"])):
             ranks = [i for i, p in enumerate(prices) if p == v]
             assert ranks and min(abs(i - q * n) for i in ranks) <= tol + 1
+
+
+def _runs_of(spark, rows):
+    import datetime as dt
+
+    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    full = [(r, t, 2025, 1, "X", i, n, None, None, None, "A", None, p, None, None, s) for r, i, n, p, s in rows]
+    return spark.createDataFrame(full, (
+        "run_id bigint, extracted_at timestamp, year int, month int, country string, id bigint, name string, "
+        "name_ar string, latitude double, longitude double, area_name string, developer_name string, "
+        "min_price double, max_price double, currency string, status string"))
+
+
+def test_run_to_run_rules_on_built_rows(spark):
+    rows = [
+        (1, 1, "a", 10.0, "launching"), (1, 2, "b", 5.0, "launching"),
+        (2, None, "n", None, None),
+        (3, 1, "a", 12.0, "delivered"), (3, 3, "c", 0.0, None),
+        (4, 3, "c", 7.0, "sold_out"), (4, 3, "c", 8.0, "sold_out"),
+        (5, 1, "a", 12.0, "delivered"),
+    ]
+    runs = _runs_of(spark, rows)
+    got = {r["run_id"]: tuple(r)[1:] for r in C.new_and_gone(runs).collect()}
+    assert got == {1: (2, 2, 0, 0), 2: (0, 0, 0, 2), 3: (2, 1, 1, 0), 4: (1, 0, 0, 1), 5: (1, 0, 1, 1)}
+    assert sorted((r["last_run"], r["id"]) for r in C.delisted(runs).collect()) == [(1, 1), (1, 2), (3, 1), (4, 3)]
+    # Run 4 holds two prices for id 3, so 3->4 and 4->5 give no price change; run 2 breaks 1->3.
+    assert C.price_changes(runs).count() == 0
+    # Id 3 has two different rows in run 4, so 3->4 is left out; no id is in both runs of another pair.
+    assert C.transitions(runs).count() == 0
