@@ -467,12 +467,14 @@ FROM hits WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT area_name) >= 2
 def harvest_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Per area and reason, how many staged tile responses the harvest cannot use, and their share
     of the area's responses: shows which areas lose data to API errors or broken bodies."""
+    from pyspark.sql import Window
+
     t = triage(_tiles(spark, root))
     per = t.groupBy("area_name", "outcome").agg(F.count(F.lit(1)).alias("responses"))
-    tot = t.groupBy("area_name").agg(F.count(F.lit(1)).alias("area_responses"))
-    out = per.filter(F.col("outcome") != J.ACCEPTED).join(tot, per["area_name"].eqNullSafe(tot["area_name"]))
-    return out.select(per["area_name"], F.col("outcome").alias("reason"), "responses",
-                      (F.col("responses") / F.col("area_responses")).alias("share"))
+    # At most five outcome rows per area after the aggregation, so the per-area window is tiny.
+    area_total = F.sum("responses").over(Window.partitionBy("area_name"))
+    out = per.withColumn("share", F.col("responses") / area_total).filter(F.col("outcome") != J.ACCEPTED)
+    return out.select("area_name", F.col("outcome").alias("reason"), "responses", "share")
 
 
 HARVEST_REJECTS_REPORT_SQL = f"""
