@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.context import DEFAULT_RUN_TIME, RunContext
 from quarry.operators.aggregates import top_k
@@ -40,6 +41,28 @@ def _second(arr: str) -> Column:
     return F.try_element_at(F.col(arr), F.lit(2))
 
 
+# The members a country record carries, as requested from the countries endpoint.
+RECORD_SCHEMA = (
+    "cca3 string, name struct<common:string, official:string>, population bigint, area double, "
+    "region string, subregion string, capital array<string>, latlng array<double>"
+)
+
+
+def records_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """Country records from a JSON document holding an array of records (one row per record)."""
+    return files.read_json(spark, path, RECORD_SCHEMA)
+
+
+def records_from_responses(responses: DataFrame, body: str = "body", status: str = "status") -> DataFrame:
+    """Country records from staged HTTP responses: each status-200 body is a JSON array of records.
+
+    Bodies are parsed with the declared record schema inside the JVM; other responses give no rows.
+    """
+    record = T.StructType.fromDDL(RECORD_SCHEMA)
+    arr = F.from_json(F.when(F.col(status) == 200, F.col(body)), T.ArrayType(record))
+    return responses.select(F.explode(arr).alias("r")).select("r.*")
+
+
 def shape_countries(records: DataFrame, ctx: RunContext) -> DataFrame:
     """Nested records → the 13 typed columns. Rows without a code are dropped; NULL members take
     'Unknown', 0 or 0.0 (empty strings stay); capital and coordinates come from 1-based list items."""

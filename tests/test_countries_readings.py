@@ -113,3 +113,27 @@ def test_publish_countries_writes_metadata_and_summary(spark, tmp_root, sf0001):
     assert run.metadata.first()["total_records"] == n
     assert run.summary.first()["total_records"] == n
     assert run.published.filter(F.col("country_code").isNull()).count() == 0
+
+
+# Made up for the test: two country records as the countries endpoint would return them.
+COUNTRY_JSON = """[
+ {"cca3": "NRV", "name": {"common": "Norvania", "official": "Republic of Norvania"}, "population": 120,
+  "area": 5.5, "region": "Osterra", "subregion": null, "capital": ["Vel"], "latlng": [10.5, 20.25]},
+ {"cca3": null, "name": {"common": "Nowhere"}, "population": 1},
+ {"cca3": "qel", "population": null, "capital": [], "latlng": [3.0]}
+]"""
+
+
+def test_country_records_from_file_and_responses(spark, tmp_root):
+    path = f"{tmp_root}/countries.json"
+    with open(path, "w") as fh:
+        fh.write(COUNTRY_JSON)
+    from_file = K.shape_countries(K.records_from_file(spark, path), RunContext())
+    responses = spark.createDataFrame([(200, COUNTRY_JSON), (500, "oops"), (200, "[")], "status int, body string")
+    from_bodies = K.shape_countries(K.records_from_responses(responses), RunContext())
+    assert rows_of(from_file) == rows_of(from_bodies)
+    got = {r["country_code"]: r for r in from_file.collect()}
+    assert set(got) == {"NRV", "qel"}
+    assert (got["NRV"]["subregion"], got["NRV"]["longitude"]) == ("Unknown", 20.25)
+    assert (got["qel"]["country_name"], got["qel"]["population"], got["qel"]["capital"], got["qel"]["longitude"]) == (
+        "Unknown", 0, "Unknown", 0.0)
