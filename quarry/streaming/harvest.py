@@ -13,9 +13,20 @@ from quarry.plans.harvest import (
 )
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
-from quarry.streaming.common import file_stream, idempotent, run_to_end
+from quarry.streaming.common import file_stream, idempotent, run_to_end, touched_partitions
 
-ORDER = ["__null_area", "area_name", "source_request_id", "source_position"]
+# Hash buckets of the listing id: the maintained table is partitioned by them, so a micro-batch
+# reads back only the buckets its ids fall in.
+ID_BUCKETS = 64
+
+
+def id_bucket(id_col: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(ID_BUCKETS)).cast("int")
+
+
+def compounds_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The streamed compounds table, partitioned by id bucket."""
+    return VersionedTable(spark, root, ["id_bucket"])
 
 
 def _order_key(df: DataFrame) -> F.Column:
@@ -37,10 +48,17 @@ def merge_first(table: VersionedTable, batch: DataFrame, run_key: str) -> None:
     """Upsert on id (NULL id is one key): a stored row is replaced only by a row that sorts before
     it (smaller area name, NULL last; then earlier request and position). Result is independent of
     how the responses were split into batches."""
+    if table.partition_by:
+        batch = batch.withColumn("id_bucket", id_bucket(F.col("id")))
     if table.latest() is None:
         table.refresh(batch, run_key=run_key)
         return
     current = table.read_with_ids()
+    if table.partition_by:
+        cond = touched_partitions(batch, table.partition_by)
+        if cond is None:
+            return
+        current = current.filter(cond)
     inc = batch.select(F.col("id").alias("__id"), _order_key(batch).alias("__new"))
     stored = current.join(inc, current["id"].eqNullSafe(inc["__id"]))
     doomed = stored.filter(F.col("__new") < _order_key(stored)).drop("__id", "__new")
@@ -62,7 +80,7 @@ def keep_compounds_current(stream: DataFrame, table: VersionedTable, rejects_roo
 def stream_compounds_harvest(spark: SparkSession, root: str) -> DataFrame:
     like = read_table(spark, root, "tile_bodies")
     work = new_work_dir(spark, "stream-harvest")
-    table = VersionedTable(spark, f"{work}/table")
+    table = compounds_table(spark, f"{work}/table")
     run_to_end(keep_compounds_current(file_stream(spark, root, like, "tile_bodies.parquet"), table,
                                       f"{work}/rejects", f"{work}/checkpoint"))
     return table.read().select(*COMPOUND_COLUMNS)

@@ -53,7 +53,7 @@ def test_harvest_stream_matches_batch_in_any_split(spark, sf0001, tmp_root):
     paths = _split(bodies, "requested_at", 3, f"{tmp_root}/split")
     inbox = f"{tmp_root}/inbox"
     _feed(spark, paths, 3, inbox)
-    table = VersionedTable(spark, f"{tmp_root}/table")
+    table = SH.compounds_table(spark, f"{tmp_root}/table")
     run_to_end(SH.keep_compounds_current(file_stream(spark, inbox, bodies, max_files=1), table,
                                          f"{tmp_root}/rejects", f"{tmp_root}/ck"))
     got = table.read().select(*H.COMPOUND_COLUMNS)
