@@ -51,9 +51,11 @@ def stats(df: DataFrame, category: str = "category", records: str = "records") -
 def with_category(df: DataFrame, codes: DataFrame, id_col: str = "id") -> DataFrame:
     """The two-letter id prefix (case kept), its category name and whether the prefix is known.
 
-    The code list is a fixed lookup of a few rows, so it is broadcast.
+    The code list is a small fixed lookup; it is broadcast once its row count is checked.
     """
+    from quarry.operators.parallel import broadcast_if_small
+
     prefix = F.substring(F.col(id_col), 1, 2)
-    lookup = F.broadcast(codes.select(F.col("code").alias("__code"), F.col("name").alias("category_name")))
+    lookup = broadcast_if_small(codes.select(F.col("code").alias("__code"), F.col("name").alias("category_name")))
     out = df.withColumn("prefix", prefix).join(lookup, F.col("prefix") == F.col("__code"), "left")
     return out.withColumn("known", F.col("__code").isNotNull()).drop("__code")
