@@ -42,8 +42,15 @@ def epoch_key(name: str, epoch_id: int) -> str:
     return f"{name}:batch:{epoch_id}"
 
 
-def idempotent(table: VersionedTable, name: str, apply: Callable[[DataFrame, str], None]):
-    """Wrap a batch function so a micro-batch already logged in ``table`` is skipped on replay."""
+# Snapshots a streamed table keeps: enough for time travel over recent batches, and always more
+# than the one batch a restart can replay.
+STREAM_RETAIN = 100
+
+
+def idempotent(table: VersionedTable, name: str, apply: Callable[[DataFrame, str], None],
+               retain: int = STREAM_RETAIN):
+    """Wrap a batch function so a micro-batch already logged in ``table`` is skipped on replay, and
+    keep the table's history bounded (one snapshot per batch would otherwise grow without end)."""
     def run(batch: DataFrame, epoch_id: int) -> None:
         key = epoch_key(name, epoch_id)
         if table.find_run(key) is not None:
@@ -53,6 +60,8 @@ def idempotent(table: VersionedTable, name: str, apply: Callable[[DataFrame, str
             apply(batch, key)
         finally:
             batch.unpersist()
+        if len(table.entries()) > retain:
+            table.retain_last(retain)
     return run
 
 

@@ -92,3 +92,19 @@ def test_daily_stream_drops_late_rows(spark, sf0001, tmp_root):
         F.count(F.lit(1)).alias("readings"), F.avg(decimal_or_null("temperature")).alias("mean_temp"),
         F.sum("precipitation_mm").alias("precip_total"))
     assert rows_of(table.read().select(*SR.DAY_COLUMNS)) == rows_of(want)
+
+
+def test_stream_history_stays_bounded(spark, sf0001, tmp_root):
+    from quarry.streaming.common import idempotent
+
+    readings = spark.read.parquet(f"{sf0001}/station_readings.parquet")
+    table = SR.series_month_table(spark, f"{tmp_root}/table")
+    apply = idempotent(table, "series", lambda b, k: SR.merge_newest(
+        table, R.latest_series(b).withColumn("year", F.year("date")).withColumn("month", F.month("date")),
+        R.KEY, "extracted_at", k), retain=3)
+    parts = readings.randomSplit([1.0] * 5, seed=3)
+    for i, part in enumerate(parts):
+        apply(part, i)
+    apply(parts[-1], 4)  # a replayed batch is skipped
+    assert len(table.entries()) == 3
+    assert rows_of(table.read().select(*R.LATEST_COLUMNS)) == rows_of(R.latest_series(readings))
