@@ -371,28 +371,44 @@ class VersionedTable:
         last = self.latest()
         return self.refresh(self.read(), created_at, run_key=last.run_key if last else None)
 
-    def row_counts(self) -> dict[int, int]:
-        """Rows in the table at every logged snapshot, from one scan of the stored groups.
-
-        A snapshot's count is the sum of its insert groups minus the sum of its delete groups
-        (a delete group only lists live rows). Only per-group counts reach the driver.
-        """
+    def group_counts(self) -> tuple[dict[str, int], dict[str, int]]:
+        """Rows in every stored insert group and delete group the log lists, from one scan of each
+        kind (only the files' row counts are needed). Only per-group counts reach the driver."""
         entries = self.entries()
-        if not entries:
-            return {}
 
-        def group_counts(base: str, groups: set[str]) -> dict[str, int]:
+        def counts(base: str, groups: set[str]) -> dict[str, int]:
             if not groups:
                 return {}
-            schema = T.StructType([])
-            df = self._read_groups(base, sorted(groups), schema, [])
+            df = self._read_groups(base, sorted(groups), T.StructType([]), [])
             return {f"write={r[WRITE]}/{SNAP}={r[SNAP]}": r["n"]
                     for r in df.groupBy(WRITE, SNAP).agg(F.count(F.lit(1)).alias("n")).collect()}
 
-        ins = group_counts(self.data_root, {g for e in entries for g in e.inserts})
-        dels = group_counts(self.deletes_root, {g for e in entries for g in e.deletes})
+        return (counts(self.data_root, {g for e in entries for g in e.inserts}),
+                counts(self.deletes_root, {g for e in entries for g in e.deletes}))
+
+    def row_counts(self) -> dict[int, int]:
+        """Rows in the table at every logged snapshot: the sum of its insert groups minus the sum
+        of its delete groups (a delete group only lists live rows)."""
+        ins, dels = self.group_counts()
         return {e.snapshot_id: sum(ins.get(g, 0) for g in e.inserts) - sum(dels.get(g, 0) for g in e.deletes)
-                for e in entries}
+                for e in self.entries()}
+
+    def storage_report(self) -> DataFrame:
+        """Per snapshot: operation, stored groups it reads, rows its own write inserted and deleted,
+        and rows in the table at that snapshot; what retention and compaction decisions need."""
+        ins, dels = self.group_counts()
+        rows = []
+        for e in self.entries():
+            own = f"{SNAP}={e.snapshot_id}"
+            rows.append((
+                e.snapshot_id, e.created_at, e.operation, len(e.inserts) + len(e.deletes),
+                sum(ins.get(g, 0) for g in e.inserts if g.endswith(own)),
+                sum(dels.get(g, 0) for g in e.deletes if g.endswith(own)),
+                sum(ins.get(g, 0) for g in e.inserts) - sum(dels.get(g, 0) for g in e.deletes),
+            ))
+        return self.spark.createDataFrame(rows, "snapshot_id bigint, created_at timestamp, operation string, "
+                                                "groups_read int, rows_inserted bigint, rows_deleted bigint, "
+                                                "row_count bigint")
 
     def find_run(self, run_key: str) -> LogEntry | None:
         """The snapshot a run with this key already logged, if any (makes reruns idempotent)."""

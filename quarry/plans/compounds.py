@@ -310,6 +310,35 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return transitions(_runs(spark, root))
 
 
+def compounds_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot of a compound history that went through appends, an upsert, a delete and a
+    rollback: the groups it reads and the rows its own write added and removed."""
+    runs = _runs(spark, root)
+    last = runs.agg(F.max("run_id")).first()[0]
+    t = H.VersionedTable(spark, new_work_dir(spark, "compounds-storage"), PARTITION_KEYS)
+    t.refresh(runs.filter(F.col("run_id") == last - 1), dt.datetime(2025, 11, 1, 2, tzinfo=dt.timezone.utc))
+    batch = runs.filter(F.col("run_id") == last)
+    t.append(batch)
+    t.upsert(batch.filter(F.col("status") == "delivered"), ["id"])
+    t.delete_where(F.col("min_price") > 10_000_000)
+    t.rollback(2)
+    return t.storage_report()
+
+
+def price_jumps(runs: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Single-price ids whose minimum price moves by more than ``factor`` times (up or down) between
+    consecutive runs: likely unit or currency errors in the source."""
+    ch = price_changes(runs)
+    ratio = F.col("new_price") / F.col("old_price")
+    return ch.filter((F.col("old_price") > 0) & (F.col("new_price") > 0)
+                     & ((ratio > factor) | (ratio < 1.0 / factor))).select(
+        "run_id", "id", "old_price", "new_price", ratio.alias("ratio"))
+
+
+def price_jump_check(spark: SparkSession, root: str) -> DataFrame:
+    return price_jumps(_runs(spark, root))
+
+
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median and 90th percentile of minimum price per developer in the latest run (rank error < 0.01%)."""
     latest = _latest_run(_runs(spark, root)).filter(F.col("min_price").isNotNull())
@@ -519,6 +548,11 @@ def developer_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return name_variants(_runs(spark, root))
 
 
+PRICE_JUMP_CHECK_SQL = f"""
+SELECT run_id, id, old_price, new_price, new_price / old_price AS ratio FROM ({PRICE_CHANGES_BETWEEN_RUNS_SQL})
+WHERE old_price > 0 AND new_price > 0 AND (new_price / old_price > 10.0 OR new_price / old_price < 0.1)
+"""
+
 PRICE_CONSISTENCY_CHECK_SQL = """
 SELECT run_id, id, min_price, max_price,
   CASE WHEN min_price > max_price THEN 'min_above_max' ELSE 'non_positive' END AS problem

@@ -112,3 +112,17 @@ def test_run_to_run_rules_on_built_rows(spark):
     assert C.price_changes(runs).count() == 0
     # Id 3 has two different rows in run 4, so 3->4 is left out; no id is in both runs of another pair.
     assert C.transitions(runs).count() == 0
+
+
+def test_price_jumps_match_sql(spark, sf001):
+    assert_same(C.price_jump_check(spark, sf001), sf001, C.PRICE_JUMP_CHECK_SQL)
+
+
+def test_snapshot_report_counts(spark, sf001):
+    rep = {r["snapshot_id"]: r for r in C.compounds_snapshot_report(spark, sf001).collect()}
+    runs = C._runs(spark, sf001)
+    n23, n24 = runs.filter("run_id = 23").count(), runs.filter("run_id = 24").count()
+    assert rep[1]["row_count"] == n23 and rep[2]["rows_inserted"] == n24 and rep[2]["row_count"] == n23 + n24
+    assert rep[3]["row_count"] == rep[2]["row_count"] - rep[3]["rows_deleted"] + rep[3]["rows_inserted"]
+    assert rep[4]["rows_inserted"] == 0 and rep[4]["row_count"] == rep[3]["row_count"] - rep[4]["rows_deleted"]
+    assert rep[5]["operation"] == "rollback:2" and rep[5]["row_count"] == rep[2]["row_count"]
