@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import RunContext
-from quarry.functions import json as J
 from quarry.operators.history import VersionedTable
 from quarry.plans.harvest import (
     COMPOUND_COLUMNS, HARVEST_CONTEXT, dedup_listings, finish, listing_hits, rejects, typed_hits,
@@ -30,6 +29,7 @@ def compounds_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def _order_key(df: DataFrame) -> F.Column:
+    """Sort key of a stored or arriving row: smaller area name first (NULL last), then earlier request and position."""
     return F.struct(F.col("area_name").isNull(), F.col("area_name"), F.col("source_request_id"),
                     F.col("source_position"))
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import catalog as C
 from quarry.plans import catalog as G
-from tests.conftest import assert_same, rows_of
+from tests.conftest import assert_same
 
 WITH_SQL = [
     (G.catalog_flatten, G.CATALOG_FLATTEN_SQL),
