@@ -52,8 +52,12 @@ def test_harvest_stream_matches_batch_in_any_split(spark, sf0001, tmp_root):
     bodies = spark.read.parquet(f"{sf0001}/tile_bodies.parquet")
     paths = _split(bodies, "requested_at", 3, f"{tmp_root}/split")
     inbox = f"{tmp_root}/inbox"
-    _feed(spark, paths, 3, inbox)
     table = SH.compounds_table(spark, f"{tmp_root}/table")
+    # Stop after the first file, then restart from the same checkpoint with the rest arriving.
+    _feed(spark, paths, 1, inbox)
+    run_to_end(SH.keep_compounds_current(file_stream(spark, inbox, bodies, max_files=1), table,
+                                         f"{tmp_root}/rejects", f"{tmp_root}/ck"))
+    _feed(spark, paths, 3, inbox)
     run_to_end(SH.keep_compounds_current(file_stream(spark, inbox, bodies, max_files=1), table,
                                          f"{tmp_root}/rejects", f"{tmp_root}/ck"))
     got = table.read().select(*H.COMPOUND_COLUMNS)
