@@ -70,23 +70,32 @@ class _GeoParquetWriter(DataSourceArrowWriter):
         return pafs.FileSystem.from_uri(self.path)
 
     def write(self, iterator):
-        import pyarrow as pa
+        """Stream the task's Arrow batches into one file; the geometry types seen are added to the
+        footer when the file is closed, so memory holds one batch at a time."""
         import pyarrow.parquet as pq
 
-        batches = list(iterator)
-        if not batches:
-            return _Written("", 0)
-        table = pa.Table.from_batches(batches)
-        types = {t for t in (wkb_type_name(v) for v in table.column(self.column).to_pylist()) if t}
-        meta = dict(table.schema.metadata or {})
-        meta[b"geo"] = json.dumps(geo_metadata(self.column, types)).encode()
-        table = table.replace_schema_metadata(meta)
         fs, base = self._fs()
         pending = f"{base}/_pending-{self.job}"
-        fs.create_dir(pending, recursive=True)
         name = f"part-{self.job}-{uuid.uuid4().hex[:12]}.parquet"
-        pq.write_table(table, f"{pending}/{name}", filesystem=fs, compression=self.compression)
-        return _Written(name, table.num_rows)
+        writer, rows, types = None, 0, set()
+        try:
+            for batch in iterator:
+                if writer is None:
+                    fs.create_dir(pending, recursive=True)
+                    # No embedded Arrow schema: readers then take their schema metadata from the
+                    # footer, where the final ``geo`` entry is written on close.
+                    writer = pq.ParquetWriter(f"{pending}/{name}", batch.schema, filesystem=fs,
+                                              compression=self.compression, store_schema=False)
+                types.update(t for t in (wkb_type_name(v) for v in batch.column(self.column).to_pylist()) if t)
+                writer.write_batch(batch)
+                rows += batch.num_rows
+            if writer is None:
+                return _Written("", 0)
+            writer.add_key_value_metadata({"geo": json.dumps(geo_metadata(self.column, types))})
+        finally:
+            if writer is not None:
+                writer.close()
+        return _Written(name, rows)
 
     def commit(self, messages):
         fs, base = self._fs()
