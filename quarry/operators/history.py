@@ -214,6 +214,16 @@ class VersionedTable:
     def as_of(self, moment: str | dt.datetime | dt.date) -> DataFrame:
         return self.read(self.resolve(moment))
 
+    def query(self, sql: str, snapshot_id: int | None = None, as_of: str | dt.datetime | dt.date | None = None,
+              name: str = "data") -> DataFrame:
+        """Run consumer SQL over the table bound as ``name``: the latest snapshot, a snapshot id, or
+        the table as of a moment (a date or ``@YYYYMMDD`` label means the end of that UTC day)."""
+        if as_of is not None:
+            snapshot_id = self.resolve(as_of)
+        df = self.read(snapshot_id)
+        df.createOrReplaceTempView(name)
+        return self.spark.sql(sql)
+
     # ----------------------------------------------------------------- writes
     def _write_rows(self, df: DataFrame, snapshot_col: Column, token: str, sort_within: Sequence[Column] = ()) -> None:
         out = df.withColumn(ROW, F.monotonically_increasing_id()).withColumn(SNAP, snapshot_col)

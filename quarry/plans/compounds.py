@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import history as H
-from quarry.operators.aggregates import column_stats, query, top_k
+from quarry.operators.aggregates import column_stats, top_k
 from quarry.operators.checks import check_primary_key
 from quarry.session import new_work_dir
 from quarry.sources.files import read_partitioned, write_partitioned
@@ -115,8 +115,8 @@ def compounds_column_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def area_counts_as_of_date(spark: SparkSession, root: str, label: str = "@20250301") -> DataFrame:
     """A consumer's SQL run against the dataset as it stood at a past date."""
-    data = shared_history(spark, root).as_of(label)
-    return query(data, "SELECT area_name, count(*) AS compounds FROM data GROUP BY area_name")
+    return shared_history(spark, root).query(
+        "SELECT area_name, count(*) AS compounds FROM data GROUP BY area_name", as_of=label)
 
 
 def _one_run_table(spark: SparkSession, root: str, run_id: int, name: str) -> tuple[H.VersionedTable, DataFrame]:

@@ -99,3 +99,13 @@ def test_long_chains_compact_and_keep_run_keys(spark, tmp_root):
     assert any(e.operation == "refresh" and e.snapshot_id > 1 for e in t.entries())
     assert all(t.find_run(f"batch:{i}") is not None for i in range(6))
     assert len(t.latest().inserts) + len(t.latest().deletes) <= 4
+
+
+def test_query_binds_a_past_state(spark, tmp_root):
+    t = _t(spark, tmp_root)
+    t.refresh(_df(spark, [(1, "a", "X", 2025, 1), (2, "b", "X", 2025, 1)]), T0)
+    t.refresh(_df(spark, [(3, "c", "Y", 2025, 2)]), T0 + dt.timedelta(days=40))
+    sql = "SELECT country, count(*) AS n FROM data GROUP BY country"
+    assert rows_of(t.query(sql)) == [("Y", 1)]
+    assert rows_of(t.query(sql, as_of="@20250101")) == [("X", 2)]
+    assert rows_of(t.query(sql, snapshot_id=1)) == [("X", 2)]

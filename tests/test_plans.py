@@ -48,3 +48,17 @@ def test_run_analytics_shuffle_counts(spark, sf001):
     for query, most in ((C.monthly_new_listings, 8), (C.delisted_compounds, 5), (C.price_changes_between_runs, 3)):
         plan = _plan(query(spark, sf001))
         assert plan.count("Exchange") <= most, (query.__name__, plan.count("Exchange"))
+
+
+def test_spread_and_size_checked_broadcast(spark):
+    from quarry.operators.parallel import broadcast_if_small, spread
+
+    one = spark.range(100).coalesce(1)
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4).rdd.getNumPartitions() == 6
+    big = spark.range(50)
+    left = spark.range(10)
+    small_plan = _plan(left.join(broadcast_if_small(big, max_rows=100), "id"))
+    assert "BroadcastHashJoin" in small_plan
+    assert broadcast_if_small(big, max_rows=10) is big
