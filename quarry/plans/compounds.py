@@ -565,3 +565,26 @@ WITH per AS (SELECT lower(trim(developer_name)) AS normal_name, developer_name A
 SELECT normal_name, count(*) AS spellings, list_sort(list(spelling)) AS variants, sum(n) AS rows
 FROM per GROUP BY normal_name HAVING count(*) >= 2
 """
+
+_NUMERIC_COLUMNS = ("run_id", "year", "month", "id", "latitude", "longitude", "min_price", "max_price")
+_TEXT_COLUMNS = ("country", "name", "name_ar", "area_name", "developer_name", "currency", "status")
+
+
+def _column_stats_sql() -> str:
+    """One SELECT per column of the latest snapshot, following the statistics rules."""
+    latest = f"(SELECT * FROM compound_runs WHERE run_id = (SELECT max(run_id) FROM compound_runs))"
+    parts = []
+    for c in [x.strip() for x in _RUN_COLUMNS.split(",")]:
+        if c in _NUMERIC_COLUMNS:
+            lo, hi, tlo, thi = f"CAST(min({c}) AS DOUBLE)", f"CAST(max({c}) AS DOUBLE)", "NULL", "NULL"
+        elif c in _TEXT_COLUMNS:
+            lo, hi, tlo, thi = "NULL", "NULL", f"min({c})", f"max({c})"
+        else:
+            lo = hi = tlo = thi = "NULL"
+        parts.append(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+                     f"CAST({lo} AS DOUBLE) AS min_num, CAST({hi} AS DOUBLE) AS max_num, "
+                     f"CAST({tlo} AS VARCHAR) AS min_text, CAST({thi} AS VARCHAR) AS max_text FROM {latest}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COMPOUNDS_COLUMN_STATS_SQL = _column_stats_sql()

@@ -484,3 +484,21 @@ SELECT t.area_name, t.outcome AS reason, count(*) AS responses, count(*) / any_v
 FROM t JOIN tot ON t.area_name IS NOT DISTINCT FROM tot.area_name
 WHERE t.outcome <> 'accepted' GROUP BY t.area_name, t.outcome
 """
+
+COMPOUNDS_WITHOUT_GEOMETRY_SQL = """
+WITH ok AS (
+  SELECT request_id, area_name, CAST(body AS JSON) AS j FROM tile_bodies WHERE status = 200 AND json_valid(body)
+), elems AS (
+  SELECT ok.request_id, ok.area_name, TRY_CAST(e.key AS BIGINT) AS pos, e.value AS v FROM ok, json_each(ok.j) AS e
+), ranked AS (
+  SELECT *, TRY_CAST(v->>'id' AS BIGINT) AS id,
+         row_number() OVER (PARTITION BY TRY_CAST(v->>'id' AS BIGINT) ORDER BY area_name ASC NULLS LAST, request_id, pos) AS rn
+  FROM elems
+)
+SELECT TIMESTAMPTZ '2025-11-01 02:00:00+00' AS extracted_at, 2025 AS year, 11 AS month, 'NRV' AS country, id,
+  v->>'name' AS name, v->>'nameAr' AS name_ar, TRY_CAST(v->>'lat' AS DOUBLE) AS latitude,
+  TRY_CAST(v->>'long' AS DOUBLE) AS longitude, area_name, v->'developer'->>'name' AS developer_name,
+  TRY_CAST(v->'min_price'->>'value' AS DOUBLE) AS min_price, TRY_CAST(v->'max_price'->>'value' AS DOUBLE) AS max_price,
+  v->'currency'->>'code' AS currency, v->>'status' AS status
+FROM ranked WHERE rn = 1
+"""

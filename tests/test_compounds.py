@@ -29,6 +29,7 @@ WITH_SQL = [
     (C.compounds_changes, C.COMPOUNDS_CHANGES_SQL),
     (C.compounds_change_summary, C.COMPOUNDS_CHANGE_SUMMARY_SQL),
     (C.compounds_version_diff, C.COMPOUNDS_VERSION_DIFF_SQL),
+    (C.compounds_column_stats, C.COMPOUNDS_COLUMN_STATS_SQL),
 ]
 
 

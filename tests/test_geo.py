@@ -137,3 +137,96 @@ def test_area_wkb_matches_python_encoder(spark, sf001):
     for r in out:
         assert r["wkb"][0] == 1
         assert r["geometry_type"] in ("Polygon", "MultiPolygon", "GeometryCollection", "Point")
+
+
+def _read_wkb(buf: bytes, at: int = 0):
+    """Decode little-endian ISO WKB into (type name, nested position lists); returns (value, next offset)."""
+    assert buf[at] == 1
+    code = struct.unpack_from("<I", buf, at + 1)[0]
+    at += 5
+    dims = 3 if code // 1000 == 1 else 2
+    kind = code % 1000
+
+    def pos(o):
+        return list(struct.unpack_from("<" + "d" * dims, buf, o)), o + 8 * dims
+
+    def seq(o):
+        n = struct.unpack_from("<I", buf, o)[0]
+        o += 4
+        out = []
+        for _ in range(n):
+            p, o = pos(o)
+            out.append(p)
+        return out, o
+    if kind == 1:
+        p, at = pos(at)
+        return ("Point", p), at
+    if kind == 2:
+        s, at = seq(at)
+        return ("LineString", s), at
+    if kind == 3:
+        n = struct.unpack_from("<I", buf, at)[0]
+        at += 4
+        rings = []
+        for _ in range(n):
+            r, at = seq(at)
+            rings.append(r)
+        return ("Polygon", rings), at
+    n = struct.unpack_from("<I", buf, at)[0]
+    at += 4
+    parts = []
+    for _ in range(n):
+        g, at = _read_wkb(buf, at)
+        parts.append(g)
+    names = {4: "MultiPoint", 5: "MultiLineString", 6: "MultiPolygon", 7: "GeometryCollection"}
+    return (names[kind], parts), at
+
+
+def _positions(geo):
+    """Positions of a GeoJSON geometry, padded to the dimension the WKB uses."""
+    if geo["type"] == "GeometryCollection":
+        return ("GeometryCollection", [_positions(g) for g in geo["geometries"]])
+    kind = geo["type"]
+    c = geo["coordinates"]
+    if kind.startswith("Multi"):
+        inner = kind[5:]
+        return (kind, [_positions({"type": inner, "coordinates": x}) for x in c])
+    return (kind, c)
+
+
+def _same(a, b):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return float(a) == float(b)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def test_area_wkb_round_trips_to_the_geojson(spark, data_dir):
+    for sf in ("sf0.01", "odd"):
+        root = f"{data_dir}/{sf}"
+        geoms = {(r["area_id"], r["area_name"]): r["geometry_json"]
+                 for r in A.area_elements(spark.read.parquet(f"{root}/area_bodies.parquet")).collect()
+                 if r["geometry_json"] is not None}
+        for r in A.area_geometry_wkb(spark, root).collect():
+            decoded, end = _read_wkb(bytes(r["wkb"]))
+            assert end == len(r["wkb"])
+            candidates = [json.loads(g) for (i, n), g in geoms.items() if (i, n) == (r["area_id"], r["area_name"])]
+            assert any(_same(decoded, _positions(c)) for c in candidates), r["area_id"]
+            assert decoded[0] == r["geometry_type"]
+
+
+def test_harvest_matches_sql_and_points_round_trip(spark, sf001):
+    from tests.conftest import duck_rows
+
+    cols = [c for c in H.COMPOUND_COLUMNS if c != "geometry"]
+    got = H.harvest(H._tiles(spark, sf001), H.HARVEST_CONTEXT)
+    want = duck_rows(sf001, H.COMPOUNDS_WITHOUT_GEOMETRY_SQL)
+    assert rows_of(got.filter("id is not null").select(*cols)) == [w for w in want if w[4] is not None]
+    for r in got.filter("id is not null").collect():
+        if r["geometry"] is None:
+            assert r["latitude"] is None or r["longitude"] is None
+            continue
+        kind, coords = _read_wkb(bytes(r["geometry"]))[0]
+        if kind == "Point":
+            assert coords == [r["longitude"], r["latitude"]]
