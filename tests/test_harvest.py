@@ -31,6 +31,10 @@ def test_reports_match_sql_on_odd_rows(spark, data_dir):
     assert_same(H.tile_listing_hits(spark, odd), odd, H.TILE_LISTING_HITS_SQL)
     assert_same(A.area_bounding_boxes(spark, odd), odd, A.AREA_BOUNDING_BOXES_SQL)
     assert_same(A.tiles(spark, odd), odd, A.TILE_GRID_SQL)
+    assert_same(A.harvest_completeness(spark, odd), odd, A.HARVEST_COMPLETENESS_SQL)
+    assert_same(H.dense_tiles(spark, odd), odd, H.DENSE_TILES_SQL)
+    assert_same(H.listing_multi_area(spark, odd), odd, H.LISTING_MULTI_AREA_SQL)
+    assert_same(H.harvest_rejects_report(spark, odd), odd, H.HARVEST_REJECTS_REPORT_SQL)
 
 
 def _bodies(spark, rows):
