@@ -230,3 +230,21 @@ def test_harvest_matches_sql_and_points_round_trip(spark, sf001):
         kind, coords = _read_wkb(bytes(r["geometry"]))[0]
         if kind == "Point":
             assert coords == [r["longitude"], r["latitude"]]
+
+
+def test_overlap_edges_stay_linear_for_a_clique(spark):
+    from quarry.operators.tiles import overlap_edges
+
+    # Made-up boxes: fifty copies of one large box plus two partial boxes, one touching it. The
+    # first layout covers the cell holding the boxes' common corner, so edges stay linear; the
+    # second does not (its corner cell is only partly covered), and components must still be exact.
+    for lo, hi, linear in ((0.0, 1.0, True), (0.1, 1.13, False)):
+        rows = [(f"c{i:02d}", "n", lo, lo, hi, hi) for i in range(50)]
+        rows += [("p1", "n", 0.9, 0.9, 1.2, 1.2), ("p2", "n", 5.0, 5.0, 5.1, 5.1)]
+        boxes = _boxes(spark, rows)
+        edges = overlap_edges(boxes.select("area_id", "min_lon", "min_lat", "max_lon", "max_lat"), "area_id", 0.5)
+        if linear:
+            assert edges.count() < 3 * len(rows)
+        comp = {r["area_id"]: (r["component_id"], r["component_size"])
+                for r in A.overlap_components(boxes, cell=0.5).collect()}
+        assert comp["c49"] == ("c00", 51) and comp["p1"] == ("c00", 51) and comp["p2"] == ("p2", 1)
