@@ -100,3 +100,34 @@ def test_incomplete_harvest_is_not_published(spark, tmp_root, sf0001):
     from quarry.operators.history import VersionedTable
 
     assert VersionedTable(spark, f"{tmp_root}/table").entries() == []
+
+
+def test_listing_points_brute_force(spark, sf0001):
+    import json
+    import struct
+
+    want = set()
+    for b in spark.read.parquet(f"{sf0001}/tile_bodies.parquet").collect():
+        if b["status"] != 200 or b["body"] is None:
+            continue
+        try:
+            arr = json.loads(b["body"])
+        except ValueError:
+            continue
+        if not isinstance(arr, list):
+            continue
+        for e in arr:
+            if not isinstance(e, dict):
+                continue
+            raw = e.get("id")
+            try:
+                i = int(str(raw)) if raw is not None and not isinstance(raw, bool) else None
+            except ValueError:
+                i = None
+            lat, lon = e.get("lat"), e.get("long")
+            numeric = all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in (lat, lon))
+            if i is not None and numeric:
+                want.add((i, float(lat), float(lon), struct.pack("<BIdd", 1, 1, float(lon), float(lat)).hex()))
+    got = {(r["id"], r["latitude"], r["longitude"], bytes(r["wkb"]).hex())
+           for r in H.listing_points(spark, sf0001).collect()}
+    assert got == want
