@@ -107,6 +107,8 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         # A snapshot listing more stored groups than this is followed by a compaction (new base).
         self.compact_after = compact_after
+        # Parsed log entries by file name; log files never change once written, so each is read once.
+        self._parsed: dict[str, LogEntry] = {}
 
     # ----------------------------------------------------------------- log
     @property
@@ -125,13 +127,19 @@ class VersionedTable:
         """The snapshot log, ordered by id (driver-side metadata only)."""
         fs, p = storage._fs(self.spark, self.log_root)
         if not fs.exists(p):
+            self._parsed.clear()
             return []
-        out = []
+        names = {}
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             if name.endswith(".json") and not name.startswith(("_", ".")):
-                out.append(LogEntry.from_json(storage.read_text(self.spark, status.getPath().toString())))
-        return sorted(out, key=lambda e: e.snapshot_id)
+                names[name] = status.getPath().toString()
+        for gone in set(self._parsed) - set(names):
+            del self._parsed[gone]
+        for name, path in names.items():
+            if name not in self._parsed:
+                self._parsed[name] = LogEntry.from_json(storage.read_text(self.spark, path))
+        return sorted(self._parsed.values(), key=lambda e: e.snapshot_id)
 
     def entry(self, snapshot_id: int) -> LogEntry:
         for e in self.entries():
