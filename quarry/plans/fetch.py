@@ -50,3 +50,34 @@ def boxes_from_queries(area_bodies: DataFrame) -> DataFrame:
         q["topLeft[lat]"].cast("double").alias("top_lat"), q["topLeft[long]"].cast("double").alias("top_long"),
         q["bottomRight[lat]"].cast("double").alias("bottom_lat"), q["bottomRight[long]"].cast("double").alias("bottom_long"),
     ).distinct()
+
+
+def as_staged_tiles(fetched: DataFrame) -> DataFrame:
+    """Tile fetch results in the layout of staged tile responses (one row per request)."""
+    return fetched.select(
+        F.xxhash64("area_id", "area_name", "col_idx", "row_idx").alias("request_id"),
+        "area_name", "requested_at", F.col("attempts").alias("attempt"), "status", "body",
+    )
+
+
+def harvest_region(spark, region: tuple[float, float, float, float], areas_url: str, tiles_url: str,
+                   ctx, root: str, headers: Mapping[str, str] | None = None, transport: Transport | None = None,
+                   require_complete: bool = True, concurrency: int | None = None):
+    """The whole listing harvest for one region box ``(top_lat, top_long, bottom_lat, bottom_long)``:
+    request the areas, compute their boxes and 0.03-degree tiles, request every tile, then harvest
+    and publish (refusing to publish while any area's tiles are not all answered).
+
+    Every request result is staged under ``root`` before it is used, so a rerun after a stop sends
+    no request again for a stage that completed.
+    """
+    from quarry.operators.tiles import tile_grid
+    from quarry.plans.areas import area_elements, boxes_of, completeness
+    from quarry.plans.harvest import publish_harvest
+
+    areas_resp = fetch_areas(region_requests(*region, spark), areas_url, f"{root}/stages/areas", headers, transport)
+    boxes = boxes_of(area_elements(areas_resp.select("status", "body")))
+    tiles = tile_grid(boxes.dropna(subset=["min_lon", "min_lat", "max_lon", "max_lat"]))
+    staged = as_staged_tiles(fetch_tiles(tiles, tiles_url, f"{root}/stages/tiles", headers, transport,
+                                         concurrency=concurrency))
+    gate = completeness(boxes, staged) if require_complete else None
+    return publish_harvest(staged, ctx, root, completeness=gate)

@@ -61,3 +61,33 @@ def test_boxes_from_recorded_queries(spark):
              200, "[]")]
     df = spark.createDataFrame(rows, "request_id bigint, requested_at timestamp, query string, status int, body string")
     assert boxes_from_queries(df).first() == (30.4, 28.05, 22.9, 35.6)
+
+
+class StandInApi:
+    """Made up for the test: one square area and one listing per tile, at the tile's centre."""
+
+    def __call__(self, url, headers, params, timeout):
+        if url.endswith("/areas"):
+            return 200, ('[{"id": "7", "name": "Square", "geometry": {"type": "Polygon", "coordinates": '
+                         '[[[30.0, 29.0], [30.06, 29.0], [30.06, 29.06], [30.0, 29.06], [30.0, 29.0]]]}}]')
+        top, left = float(params["topLeft[lat]"]), float(params["topLeft[long]"])
+        bottom, right = float(params["bottomRight[lat]"]), float(params["bottomRight[long]"])
+        lid = int(round(left * 1000)) * 100000 + int(round(top * 1000))
+        return 200, (f'[{{"id": {lid}, "name": "L{lid}", "lat": {(top + bottom) / 2}, "long": {(left + right) / 2}, '
+                     f'"developer": {{"name": "Dev"}}}}]')
+
+
+def test_harvest_region_end_to_end(spark, tmp_root):
+    from quarry.plans.fetch import harvest_region
+    from quarry.plans.harvest import HARVEST_CONTEXT
+
+    run = harvest_region(spark, (29.5, 29.5, 28.5, 30.5), "https://api.invalid/areas", "https://api.invalid/compounds",
+                         HARVEST_CONTEXT, tmp_root, transport=StandInApi())
+    rows = run.published.collect()
+    assert len(rows) == 4  # a 0.06-degree square is covered by 2 x 2 tiles
+    assert {r["area_name"] for r in rows} == {"Square"} and all(r["geometry"] is not None for r in rows)
+    assert run.summary.first()["total_records"] == 4
+    again = harvest_region(spark, (29.5, 29.5, 28.5, 30.5), "https://api.invalid/areas",
+                           "https://api.invalid/compounds", HARVEST_CONTEXT, tmp_root,
+                           transport=lambda *a: (_ for _ in ()).throw(AssertionError("re-requested")))
+    assert again.snapshot_id == run.snapshot_id
