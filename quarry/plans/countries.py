@@ -248,3 +248,18 @@ SELECT pull_id, count(*) AS records, count(*) FILTER (WHERE cca3 IS NULL) AS dro
   count(*) FILTER (WHERE cca3 IS NOT NULL AND (TRY_CAST(latlng[1] AS DOUBLE) IS NULL OR TRY_CAST(latlng[2] AS DOUBLE) IS NULL)) AS coords_default
 FROM country_pulls GROUP BY pull_id
 """
+
+
+def refresh_from_api(spark: SparkSession, url: str, ctx: RunContext, root: str, transport=None,
+                     fields: str = "cca3,name,population,area,region,subregion,capital,latlng") -> CountriesRun:
+    """Request the countries endpoint (asking only for the needed fields), stage the response,
+    parse its records with the declared schema and publish them as a full refresh."""
+    from quarry.sources.http import http_fetch
+
+    request = spark.createDataFrame([(fields,)], "fields string")
+    fetched = files.stage(http_fetch(request, url, F.create_map(F.lit("fields"), F.col("fields")),
+                                     {"Accept": "application/json"}, transport), f"{root}/stages/countries")
+    records = records_from_responses(fetched)
+    pull = records.withColumn("pull_id", F.lit(1).cast("bigint")).withColumn(
+        "fetched_at", F.lit(ctx.utc_time).cast("timestamp"))
+    return publish_countries(pull, ctx, root)

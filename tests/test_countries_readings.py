@@ -137,3 +137,14 @@ def test_country_records_from_file_and_responses(spark, tmp_root):
     assert (got["NRV"]["subregion"], got["NRV"]["longitude"]) == ("Unknown", 20.25)
     assert (got["qel"]["country_name"], got["qel"]["population"], got["qel"]["capital"], got["qel"]["longitude"]) == (
         "Unknown", 0, "Unknown", 0.0)
+
+
+def test_refresh_from_api(spark, tmp_root):
+    def stand_in(url, headers, params, timeout):
+        # Made up for the test: the endpoint answers with the records above.
+        assert params["fields"].startswith("cca3")
+        return 200, COUNTRY_JSON
+
+    run = K.refresh_from_api(spark, "https://countries.invalid/all", K.COUNTRIES_CONTEXT, tmp_root, stand_in)
+    assert sorted(r["country_code"] for r in run.published.collect()) == ["NRV", "qel"]
+    assert run.summary.first()["total_records"] == 2 and run.metadata.first()["total_records"] == 2
