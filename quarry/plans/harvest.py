@@ -95,6 +95,12 @@ def listing_fields(e: Column) -> dict[str, Column]:
     }
 
 
+def typed_elements(v: Column) -> Column:
+    """Every element of a body as a typed struct (array order kept), computed inside the JVM with a
+    higher-order ``transform``; the raw body is not needed afterwards."""
+    return F.transform(J.elements(v, True), lambda e: F.struct(*[c.alias(n) for n, c in listing_fields(e).items()]))
+
+
 def typed_hits(hits: DataFrame) -> DataFrame:
     fields = listing_fields(F.col("element"))
     return hits.select("request_id", "area_name", "position", *[c.alias(n) for n, c in fields.items()])
@@ -196,12 +202,15 @@ def publish_harvest(
     spark = tile_bodies.sparkSession
     run = ctx.key.replace("|", "_").replace(":", "").replace("+", "")
     stage_root = f"{root}/stages/{run}"
-    outcomes = responses(tile_bodies).select("request_id", "area_name", "requested_at", "attempt", "status", "outcome")
-    staged = files.stage(outcomes, f"{stage_root}/responses")
+    # One parse per body: its outcome and its elements, already typed, are staged together.
+    parsed = responses(tile_bodies).select("request_id", "area_name", "requested_at", "attempt", "status", "outcome",
+                                           typed_elements(F.col("v")).alias("listings"))
+    staged = files.stage(parsed, f"{stage_root}/responses")
     if stop_after == "responses":
-        raise HarvestStopped("stopped after staging response outcomes")
-    typed = files.stage(dedup_listings(typed_hits(listing_hits(tile_bodies, object_members=True))),
-                        f"{stage_root}/typed")
+        raise HarvestStopped("stopped after staging parsed responses")
+    hits = staged.select("request_id", "area_name", F.posexplode("listings").alias("pos", "l")).select(
+        "request_id", "area_name", (F.col("pos") + 1).cast("int").alias("position"), "l.*")
+    typed = files.stage(dedup_listings(hits), f"{stage_root}/typed")
     if stop_after == "typed":
         raise HarvestStopped("stopped after typing rows")
     reject_rows = staged.filter(F.col("outcome").isin(J.HTTP_ERROR, J.NO_RESPONSE, J.MALFORMED)).select(
