@@ -28,23 +28,28 @@ def _entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One flat row per dataset id from the nested index entries."""
     return flatten(_entries(spark, root))
 
 
 def catalog_search(spark: SparkSession, root: str, text: str = "water monthly") -> DataFrame:
+    """Index entries containing every search term (case-insensitive, hyphen equals space)."""
     return C.search(flatten(_entries(spark, root)), text).select("id", "name")
 
 
 def catalog_facet(spark: SparkSession, root: str, category: str | None = "climate",
                   geography: str | None = None) -> DataFrame:
+    """Index entries of one category, optionally carrying a geography tag."""
     return C.facet(flatten(_entries(spark, root)), category, geography).select("id", "name", "category")
 
 
 def catalog_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets and records per category plus a grand-total row."""
     return C.stats(flatten(_entries(spark, root)))
 
 
 def catalog_category_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each dataset id's two-letter prefix, its category name and whether the prefix is known."""
     ids = _entries(spark, root).select("id").distinct()
     return C.with_category(ids, read_table(spark, root, "category_codes")).select("id", "prefix", "category_name", "known")
 
@@ -54,17 +59,20 @@ def _fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_field_search(spark: SparkSession, root: str, term: str = "mar") -> DataFrame:
+    """Declared fields whose name contains a term, with their dataset, position and type."""
     f = _fields(spark, root)
     return f.filter(F.instr(F.lower("name"), term.lower()) > 0).select("dataset_id", "position", "name", "type")
 
 
 def datasets_without_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets whose declared fields name no primary key, with their field count."""
     g = _fields(spark, root).groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("field_count"), F.count_if(F.col("primary_key")).alias("keys"))
     return g.filter(F.col("keys") == 0).select("dataset_id", "field_count")
 
 
 def declared_type_check(spark: SparkSession, root: str) -> DataFrame:
+    """Declared fields whose type is missing or not one of the allowed type names."""
     f = _fields(spark, root)
     return f.filter(F.col("type").isNull() | ~F.col("type").isin(*ALLOWED_TYPES)).select(
         "dataset_id", "position", "name", "type")
@@ -111,12 +119,14 @@ def suggest(model, rows: DataFrame) -> DataFrame:
 
 
 def suggest_categories(entries: DataFrame, codes: DataFrame) -> DataFrame:
+    """Train on entries with a known id prefix and suggest a category for the others."""
     labelled = _labelled(entries, codes)
     model = train_category_model(labelled.filter("known"))
     return suggest(model, labelled.filter(~F.col("known")))
 
 
 def catalog_category_suggest(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested category code and confidence for every index entry with an unknown id prefix."""
     return suggest_categories(_entries(spark, root), read_table(spark, root, "category_codes"))
 
 

@@ -68,48 +68,58 @@ def snapshot_log(table: H.VersionedTable) -> DataFrame:
 
 
 def compounds_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every monthly run as a full refresh of one versioned table and list the snapshot log."""
     return snapshot_log(_history(spark, root, "compounds-history"))
 
 
 def compounds_as_of_snapshot(spark: SparkSession, root: str, snapshot_id: int = 12) -> DataFrame:
+    """The compounds table as it stood at one snapshot id."""
     return shared_history(spark, root).read(snapshot_id)
 
 
 def compounds_read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The compounds table at its highest logged snapshot."""
     return shared_history(spark, root).read()
 
 
 def compounds_as_of_date(spark: SparkSession, root: str, label: str = "@20250301") -> DataFrame:
+    """The compounds table as of a date label or moment (last snapshot created at or before it)."""
     return shared_history(spark, root).as_of(label)
 
 
 def compounds_changes(spark: SparkSession, root: str, start: int = 12, end: int = 24) -> DataFrame:
+    """Rows inserted, deleted or updated (by compound id) between two snapshots."""
     t = shared_history(spark, root)
     return H.changes(t.read(start), t.read(end), "id", DATA_COLUMNS)
 
 
 def compounds_change_summary(spark: SparkSession, root: str, start: int = 12, end: int = 24) -> DataFrame:
+    """Number of changed rows per operation between two snapshots."""
     return H.change_summary(compounds_changes(spark, root, start, end))
 
 
 def compounds_version_diff(spark: SparkSession, root: str, old: int = 23, new: int = 24) -> DataFrame:
+    """Keyless multiset difference of two snapshots: rows added and rows removed."""
     t = shared_history(spark, root)
     return H.diff(t.read(old), t.read(new), DATA_COLUMNS)
 
 
 def compounds_rollback(spark: SparkSession, root: str, target: int = 20) -> DataFrame:
+    """Restore an earlier snapshot as a new snapshot and return the current table."""
     t = _history(spark, root, "compounds-rollback")
     t.rollback(target)
     return t.read()
 
 
 def history_retention(spark: SparkSession, root: str, keep: int = 12) -> DataFrame:
+    """Keep the newest snapshots, delete data no kept snapshot needs, and list the remaining log."""
     t = _history(spark, root, "compounds-retention")
     t.retain_last(keep)
     return t.snapshots()
 
 
 def compounds_column_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of the current table: NULL count and least and greatest value."""
     return column_stats(shared_history(spark, root).read())
 
 
@@ -128,6 +138,7 @@ def _one_run_table(spark: SparkSession, root: str, run_id: int, name: str) -> tu
 
 
 def compounds_append_run(spark: SparkSession, root: str, target: int = 23, batch: int = 24) -> DataFrame:
+    """Append one monthly batch to the table as a new snapshot, keeping duplicates."""
     t, runs = _one_run_table(spark, root, target, "compounds-append")
     t.append(runs.filter(F.col("run_id") == batch))
     return t.read()
@@ -135,12 +146,14 @@ def compounds_append_run(spark: SparkSession, root: str, target: int = 23, batch
 
 def compounds_upsert_run(spark: SparkSession, root: str, target: int = 23, batch: int = 24,
                          status: str = "delivered") -> DataFrame:
+    """Replace every row whose id occurs in a batch by the batch, as one snapshot."""
     t, runs = _one_run_table(spark, root, target, "compounds-upsert")
     t.upsert(runs.filter((F.col("run_id") == batch) & (F.col("status") == status)), ["id"])
     return t.read()
 
 
 def compounds_delete_where(spark: SparkSession, root: str, target: int = 24, limit: float = 10_000_000) -> DataFrame:
+    """Delete the rows matching a price predicate as a new snapshot."""
     t, _ = _one_run_table(spark, root, target, "compounds-delete")
     t.delete_where(F.col("min_price") > limit)
     return t.read()
@@ -190,6 +203,7 @@ def delisted(runs: DataFrame) -> DataFrame:
 
 
 def delisted_compounds(spark: SparkSession, root: str) -> DataFrame:
+    """Compounds present in one run and absent from the next."""
     return delisted(_runs(spark, root))
 
 
@@ -199,6 +213,7 @@ def key_check(runs: DataFrame) -> DataFrame:
 
 
 def compounds_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: ids held by several rows and rows without an id."""
     return key_check(_runs(spark, root))
 
 
@@ -214,6 +229,7 @@ def volume_check(runs: DataFrame, tolerance: float = 0.2) -> DataFrame:
 
 
 def run_volume_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's row count against the previous run's, within a tolerance."""
     return volume_check(_runs(spark, root))
 
 
@@ -246,6 +262,7 @@ def new_and_gone(runs: DataFrame) -> DataFrame:
 
 
 def monthly_new_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: distinct, first-time, returning and vanished compound ids."""
     return new_and_gone(_runs(spark, root))
 
 
@@ -265,30 +282,36 @@ def price_changes(runs: DataFrame) -> DataFrame:
 
 
 def price_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Compounds whose single minimum price changed between consecutive runs."""
     return price_changes(_runs(spark, root))
 
 
 def price_range(latest: DataFrame) -> DataFrame:
+    """Row count, price range and mean minimum price per area."""
     return latest.groupBy("area_name").agg(
         F.count(F.lit(1)).alias("compounds"), F.min("min_price").alias("lowest_price"),
         F.max("max_price").alias("highest_price"), F.avg("min_price").alias("mean_min_price"))
 
 
 def price_range_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Price range and compound count per area in the latest run."""
     return price_range(_latest_run(_runs(spark, root)))
 
 
 def portfolio(latest: DataFrame) -> DataFrame:
+    """Distinct compounds, distinct areas and mean minimum price per developer."""
     return latest.groupBy("developer_name").agg(
         F.countDistinct("id").alias("compounds"), F.countDistinct("area_name").alias("areas"),
         F.avg("min_price").alias("mean_min_price"))
 
 
 def developer_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Per developer in the latest run: distinct compounds, areas and mean minimum price."""
     return portfolio(_latest_run(_runs(spark, root)))
 
 
 def top_developers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The developers with the most distinct compounds in the latest run, ranked."""
     latest = _latest_run(_runs(spark, root)).filter(F.col("developer_name").isNotNull() & F.col("id").isNotNull())
     counts = latest.groupBy("developer_name").agg(F.countDistinct("id").alias("compounds"))
     return top_k(counts, k, [F.desc("compounds"), F.asc("developer_name")]).select("rank", "developer_name", "compounds")
@@ -307,6 +330,7 @@ def transitions(runs: DataFrame) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How many compounds moved between each pair of statuses from one run to the next."""
     return transitions(_runs(spark, root))
 
 
@@ -336,6 +360,7 @@ def price_jumps(runs: DataFrame, factor: float = 10.0) -> DataFrame:
 
 
 def price_jump_check(spark: SparkSession, root: str) -> DataFrame:
+    """Compounds whose minimum price moves more than tenfold between consecutive runs."""
     return price_jumps(_runs(spark, root))
 
 
@@ -527,6 +552,7 @@ def price_consistency(runs: DataFrame) -> DataFrame:
 
 
 def price_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Compound rows whose minimum price exceeds the maximum or whose prices are not positive."""
     return price_consistency(_runs(spark, root))
 
 
@@ -545,6 +571,7 @@ def name_variants(runs: DataFrame, col: str = "developer_name") -> DataFrame:
 
 
 def developer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Developer names that differ only in case or surrounding spaces."""
     return name_variants(_runs(spark, root))
 
 

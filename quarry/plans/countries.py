@@ -135,6 +135,7 @@ def countries_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Countries and total population per region of the current countries table."""
     c = current_countries(spark, root)
     return (
         c.groupBy("region")
@@ -144,6 +145,7 @@ def population_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def largest_countries(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The most populous countries of the current countries table, ranked."""
     c = current_countries(spark, root)
     order = [F.desc("population"), F.asc("country_code"), F.asc("country_name")]
     return top_k(c, k, order).select("rank", "country_code", "country_name", "population")
@@ -172,6 +174,7 @@ def countries_population_change(pulls: DataFrame) -> DataFrame:
 
 
 def country_population_change(spark: SparkSession, root: str) -> DataFrame:
+    """Population change of each country between its earliest and latest known pull."""
     return countries_population_change(_pulls(spark, root))
 
 
@@ -194,6 +197,7 @@ def defaults_report(pulls: DataFrame) -> DataFrame:
 
 
 def countries_defaults_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per pull: records, rows dropped for a missing code, and how often each default applied."""
     return defaults_report(_pulls(spark, root))
 
 

@@ -102,6 +102,7 @@ def typed_elements(v: Column) -> Column:
 
 
 def typed_hits(hits: DataFrame) -> DataFrame:
+    """Typed listing columns for every returned element, with its request, area and position."""
     fields = listing_fields(F.col("element"))
     return hits.select("request_id", "area_name", "position", *[c.alias(n) for n, c in fields.items()])
 
@@ -380,6 +381,7 @@ def check_listing_schema(hits: DataFrame) -> DataFrame:
 
 
 def listing_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per declared listing member: elements, missing values and values that do not convert."""
     return check_listing_schema(listing_hits(_tiles(spark, root)))
 
 
@@ -434,6 +436,7 @@ def hot_areas(tile_bodies: DataFrame, min_share: float = 0.05) -> DataFrame:
 
 
 def approx_hot_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Areas holding at least 5% of all tile responses, with their share."""
     return hot_areas(_tiles(spark, root))
 
 

@@ -43,32 +43,39 @@ def newest_per_day(cleaned: DataFrame) -> DataFrame:
 
 
 def latest_series(readings: DataFrame) -> DataFrame:
+    """The newest successful reading per station and day, with a tolerant temperature."""
     return newest_per_day(clean(readings)).select(*LATEST_COLUMNS)
 
 
 def readings_latest_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated measurement series over the whole raw readings table."""
     return latest_series(_readings(spark, root))
 
 
 def readings_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """The raw readings without exact duplicate rows."""
     return _readings(spark, root).distinct()
 
 
 def readings_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Latest extraction time of successful readings, or a default when there is none."""
     ok = _readings(spark, root).filter(F.col("status_code") == 200)
     return high_water_mark(ok, "extracted_at", DEFAULT_MARK)
 
 
 def hot_readings(series: DataFrame, threshold: float, start: dt.date, end: dt.date) -> DataFrame:
+    """Readings above a temperature threshold within an inclusive date range."""
     return series.filter((F.col("temperature_c") > threshold) & F.col("date").between(F.lit(start), F.lit(end))).select(
         "station_id", "date", "temperature_c")
 
 
 def hot_readings_range(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated readings above 30 degrees between June and August 2024."""
     return hot_readings(readings_latest_per_day(spark, root), 30.0, dt.date(2024, 6, 1), dt.date(2024, 8, 31))
 
 
 def monthly_climate(series: DataFrame) -> DataFrame:
+    """Per station and month: days, temperature statistics and total precipitation."""
     return series.groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         F.count("temperature_c").alias("temp_days"),
@@ -80,6 +87,7 @@ def monthly_climate(series: DataFrame) -> DataFrame:
 
 
 def station_monthly_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly climate summary per station from the deduplicated series."""
     return monthly_climate(readings_latest_per_day(spark, root))
 
 
@@ -90,6 +98,7 @@ def freshness(readings: DataFrame, now: dt.datetime, limit_hours: int = FRESHNES
 
 
 def station_freshness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Age of each station's newest successful reading against the 720-hour limit."""
     return freshness(_readings(spark, root), FRESHNESS_NOW)
 
 
@@ -105,10 +114,12 @@ def key_check(readings: DataFrame) -> DataFrame:
 
 
 def readings_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Station and date pairs held by several raw rows: exact repeats or conflicts."""
     return key_check(_readings(spark, root))
 
 
 def top_wet_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The stations with the most precipitation in the deduplicated series, ranked."""
     s = readings_latest_per_day(spark, root)
     totals = s.groupBy("station_id").agg(F.sum("precipitation_mm").alias("total_precip_mm")).filter(
         F.col("total_precip_mm").isNotNull())
@@ -174,6 +185,7 @@ def replace_month(table: VersionedTable, batch: DataFrame, year: int, month: int
 
 def readings_replace_month(spark: SparkSession, root: str, cut: dt.datetime = CUT, year: int = 2024,
                            month: int = 12) -> DataFrame:
+    """Restate one month of the series (delete and insert under one snapshot) and return the new state."""
     readings = _readings(spark, root)
     table = series_table(spark, new_work_dir(spark, "series-restate"))
     table.refresh(_with_partition(series_rows(readings.filter(F.col("extracted_at") < F.lit(utc(cut)).cast("timestamp")))),
@@ -252,6 +264,7 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def approx_readings_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of the raw readings: rows, NULL count and estimated distinct values."""
     return profile(_readings(spark, root))
 
 

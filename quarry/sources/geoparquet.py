@@ -29,6 +29,7 @@ GEOMETRY_TYPE_NAMES = {
 
 
 def wkb_type_name(wkb: bytes) -> str | None:
+    """GeoParquet name of a WKB geometry's type (e.g. 'Polygon Z'), or None."""
     if wkb is None or len(wkb) < 5:
         return None
     fmt = "<I" if wkb[0] == 1 else ">I"
@@ -40,6 +41,7 @@ def wkb_type_name(wkb: bytes) -> str | None:
 
 
 def geo_metadata(column: str, types: set[str]) -> dict:
+    """The GeoParquet ``geo`` footer entry for one WKB geometry column."""
     return {
         "version": "1.1.0",
         "primary_column": column,

@@ -17,6 +17,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -37,6 +38,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of a folder (empty when it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -60,6 +62,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
@@ -71,6 +74,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def file_size_total(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under a path."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return 0

@@ -39,6 +39,7 @@ def touched_partitions(batch: DataFrame, partition_by: list[str]):
 
 
 def epoch_key(name: str, epoch_id: int) -> str:
+    """Run key that tags the snapshot written for one micro-batch of a stream."""
     return f"{name}:batch:{epoch_id}"
 
 

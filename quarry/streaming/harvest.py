@@ -20,6 +20,7 @@ ID_BUCKETS = 64
 
 
 def id_bucket(id_col: F.Column) -> F.Column:
+    """Hash bucket of a listing id (the streamed table's partition)."""
     return F.pmod(F.xxhash64(id_col), F.lit(ID_BUCKETS)).cast("int")
 
 
@@ -70,6 +71,7 @@ def merge_first(table: VersionedTable, batch: DataFrame, run_key: str) -> None:
 
 def keep_compounds_current(stream: DataFrame, table: VersionedTable, rejects_root: str, checkpoint: str,
                            ctx: RunContext = HARVEST_CONTEXT):
+    """Start the stream that merges each micro-batch's harvested rows into the compounds table."""
     def apply(batch: DataFrame, key: str) -> None:
         rejects(batch).write.mode("overwrite").parquet(f"{rejects_root}/{key.replace(':', '_')}")
         merge_first(table, batch_rows(batch, ctx), key)
@@ -78,6 +80,7 @@ def keep_compounds_current(stream: DataFrame, table: VersionedTable, rejects_roo
 
 
 def stream_compounds_harvest(spark: SparkSession, root: str) -> DataFrame:
+    """Harvest the tile responses as a stream and return the maintained compounds table."""
     like = read_table(spark, root, "tile_bodies")
     work = new_work_dir(spark, "stream-harvest")
     table = compounds_table(spark, f"{work}/table")
@@ -112,6 +115,7 @@ def keep_health_current(stream: DataFrame, table: VersionedTable, checkpoint: st
 
 
 def stream_response_health(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the tile responses and return running response and retry counts per area and status."""
     like = read_table(spark, root, "tile_bodies")
     work = new_work_dir(spark, "stream-health")
     table = VersionedTable(spark, f"{work}/table")

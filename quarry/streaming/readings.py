@@ -55,6 +55,7 @@ def keep_series_current(stream: DataFrame, table: VersionedTable, checkpoint: st
 
 
 def stream_readings_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw readings and return the series kept current (newest row per station and day)."""
     like = read_table(spark, root, "station_readings")
     work = new_work_dir(spark, "stream-series")
     table = series_month_table(spark, f"{work}/table")
@@ -110,6 +111,7 @@ def keep_daily_current(stream: DataFrame, table: VersionedTable, checkpoint: str
 
 
 def stream_station_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw readings and return daily station aggregates, dropping rows too late for their day."""
     like = read_table(spark, root, "station_readings")
     work = new_work_dir(spark, "stream-daily")
     table = series_month_table(spark, f"{work}/table")
