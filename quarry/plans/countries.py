@@ -12,7 +12,7 @@ from quarry.context import DEFAULT_RUN_TIME, RunContext
 from quarry.operators.aggregates import top_k
 from quarry.operators.dedup import first_per_key
 from quarry.operators.history import VersionedTable
-from quarry.operators.shaping import run_stamp
+from quarry.operators.shaping import require_keys, run_stamp
 from quarry.session import new_work_dir
 from quarry.sources import files
 from quarry.sources.tables import read_table
@@ -67,7 +67,7 @@ def shape_countries(records: DataFrame, ctx: RunContext) -> DataFrame:
     """Nested records → the 13 typed columns. Rows without a code are dropped; NULL members take
     'Unknown', 0 or 0.0 (empty strings stay); capital and coordinates come from 1-based list items."""
     stamp = run_stamp(ctx, with_country=False)
-    out = records.filter(F.col("cca3").isNotNull()).select(
+    out = require_keys(records, ["cca3"]).select(
         *[c.alias(n) for n, c in stamp.items()],
         F.col("cca3").alias("country_code"),
         F.coalesce(F.col("name.common"), F.lit(UNKNOWN)).alias("country_name"),

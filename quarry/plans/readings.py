@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import decimal_or_null
 from quarry.operators.aggregates import approx_distinct, high_water_mark, top_k
 from quarry.operators.checks import check_freshness
-from quarry.operators.dedup import latest_per_key
+from quarry.operators.dedup import distinct_rows, latest_per_key
 from quarry.operators.history import VersionedTable, utc
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -54,7 +54,7 @@ def readings_latest_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_distinct(spark: SparkSession, root: str) -> DataFrame:
     """The raw readings without exact duplicate rows."""
-    return _readings(spark, root).distinct()
+    return distinct_rows(_readings(spark, root))
 
 
 def readings_high_water_mark(spark: SparkSession, root: str) -> DataFrame:

@@ -22,21 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds at least one visible (not ``_``/``.`` prefixed) file at any depth."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return False
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        rel = status.getPath().toString()
-        if not name.startswith(("_", ".")) and "/_" not in rel[len(p.toString()):]:
-            return True
-    return False
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty when it does not exist)."""
     fs, p = _fs(spark, path)
