@@ -29,3 +29,19 @@ def test_dedup_operators(spark):
     latest = {r["id"]: r["t"] for r in latest_per_key(df, ["id"], "t").collect()}
     assert latest == {1: 2, None: 6, 2: 1}
     assert distinct_rows(df).count() == 6
+
+
+def test_aggregate_helpers(spark):
+    import datetime as dt
+
+    from quarry.operators.aggregates import count_by, high_water_mark, query, top_k
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4)], "k string, v int")
+    assert {r["k"]: r["count"] for r in count_by(df, "k").collect()} == {"a": 2, None: 1, "b": 1}
+    assert [r["n"] for r in query(df, "SELECT count(*) AS n FROM data WHERE v > 1").collect()] == [3]
+    ranked = top_k(df, 2, [F.desc("v")]).collect()
+    assert [(r["rank"], r["v"]) for r in ranked] == [(1, 4), (2, 3)]
+    default = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    empty = spark.createDataFrame([], "t timestamp")
+    row = high_water_mark(empty, "t", default).first()
+    assert row["rows_considered"] == 0 and row["mark"].replace(tzinfo=None) == dt.datetime(2020, 1, 1)
