@@ -133,22 +133,23 @@ def sums_by(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def with_text_columns(
-    df: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str, column: str = "text", keep: Sequence[str] | None = None
+    df: DataFrame, compute: Callable[..., Sequence[pa.Array]], added: str, inputs: Sequence[str] = ("text",), keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Columns computed from whole texts, a batch of rows at a time.
 
-    ``compute`` gets the text column of a batch and returns an array for each column of the schema
-    ``added``. ``keep`` names the input columns that stay (default: all). Where an input column has
-    the name of an added one, the added one takes its place.
+    ``compute`` gets the ``inputs`` of a batch as arrays and returns an array for each column of the
+    schema ``added``. ``keep`` names the input columns that stay (default: all). Where an input column
+    has the name of an added one, the added one takes its place.
     """
     new = StructType.fromDDL(added)
     keep = [c for c in (df.columns if keep is None else keep) if c not in new.names]
+    read = list(dict.fromkeys([*keep, *inputs]))
     schema = StructType([df.schema[c] for c in keep] + [StructField(f.name, f.dataType) for f in new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(batch.schema.get_field_index(column)))
-            kept = [batch.column(batch.schema.get_field_index(c)) for c in keep]
-            yield pa.RecordBatch.from_arrays([*kept, *made], names=[*keep, *new.names])
+            columns = dict(zip(read, batch.columns))
+            made = compute(*(columns[c] for c in inputs))
+            yield pa.RecordBatch.from_arrays([*(columns[c] for c in keep), *made], names=[*keep, *new.names])
 
-    return df.select(*dict.fromkeys([*keep, column])).mapInArrow(run, schema)
+    return df.select(*read).mapInArrow(run, schema)
