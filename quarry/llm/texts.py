@@ -78,24 +78,39 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> Words:
-    """Words are the longest runs of bytes in ``alphabet`` within a text, compared in lower case."""
-    data = lower_table()[data]
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes; the stretches are not empty, ascend and do not overlap."""
+    hashes = np.zeros(len(starts), np.uint64)
+    if not len(starts):
+        return hashes
+    table = powers(0x9E3779B97F4A7C15, int(lengths.max()))
+    for at in range(0, len(starts), 1 << 18):  # bounds the temporary arrays
+        begin, size = starts[at : at + (1 << 18)], lengths[at : at + (1 << 18)]
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(first, size)
+        letters = data[place + np.repeat(begin, size)].astype(np.uint64) + np.uint64(1)
+        hashes[at : at + (1 << 18)] = mixed(np.add.reduceat(letters * table[place], first) + size.astype(np.uint64))
+    return hashes
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``starts, lengths`` of the longest runs of bytes in ``alphabet`` within a text."""
     inside = alphabet[data]
-    opens = inside.copy()
+    opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(data)]
-    opens[heads] = inside[heads]
+    closes[:-1] &= ~inside[1:]
+    edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
+    opens[edges] = inside[edges]
+    closes[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(opens)
-    if not len(starts):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), starts, starts)
-    first = np.flatnonzero(opens[inside])
-    letters = data[inside]
-    lengths = np.diff(np.append(first, len(letters)))
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    table = powers(0x9E3779B97F4A7C15, int(lengths.max()))
-    sums = np.add.reduceat((letters.astype(np.uint64) + np.uint64(1)) * table[place], first)
-    return Words(mixed(sums + lengths.astype(np.uint64)), np.searchsorted(starts, offsets), starts, lengths)
+    return starts, np.flatnonzero(closes) + 1 - starts
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> Words:
+    """Words are the longest runs of bytes in ``alphabet`` within a text, compared in lower case."""
+    data = lower_table()[data]
+    starts, lengths = word_spans(data, offsets, alphabet)
+    return Words(span_hashes(data, starts, lengths), np.searchsorted(starts, offsets), starts, lengths)
 
 
 def shingles_of(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,3 +168,11 @@ def with_text_columns(
             yield pa.RecordBatch.from_arrays([*(columns[c] for c in keep), *made], names=[*keep, *new.names])
 
     return df.select(*read).mapInArrow(run, schema)
+
+
+def gathered(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen stretches of ``values``, one after the other, and their bounds."""
+    sizes = np.diff(bounds)[chosen]
+    ends = np.cumsum(sizes)
+    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[:-1][chosen] - (ends - sizes), sizes)
+    return values[at], np.concatenate([[0], ends])
