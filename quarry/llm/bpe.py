@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.texts import gathered, span_hashes, spaced_words, text_slices, with_text_columns, word_spans
+from quarry.llm.texts import Known, gathered, span_hashes, spaced_words, text_slices, with_text_columns, word_spans
 from quarry.sources.tables import read_table
 
 GROUP_BYTES = 1 << 23
@@ -53,6 +53,7 @@ class Vocabulary:
         keys = left << 32 | right
         self.rank_order = np.argsort(keys, kind="stable")
         self.keys = keys[self.rank_order]
+        self.known = Known()
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair; the number of merges where there is none."""
@@ -135,10 +136,14 @@ class Vocabulary:
         made, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for _, _, data, offsets in text_slices(column, GROUP_BYTES):
             starts, lengths = word_spans(data, offsets, spaced_words())
-            _, first, word = np.unique(span_hashes(data, starts, lengths), return_index=True, return_inverse=True)
+            hashes, first, word = np.unique(span_hashes(data, starts, lengths), return_index=True, return_inverse=True)
             raw = data.tobytes()
-            words = [raw[a : a + n].decode("utf-8", "replace") for a, n in zip(starts[first].tolist(), lengths[first].tolist())]
-            ids, bounds = self.encode_words(words)
+
+            def make(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                at = first[new]
+                return self.encode_words([raw[a : a + n].decode("utf-8", "replace") for a, n in zip(starts[at].tolist(), lengths[at].tolist())])
+
+            ids, bounds = self.known.get(hashes, make)
             ids, bounds = gathered(ids, bounds, word)
             made.append(ids)
             sizes.append(np.diff(bounds[np.searchsorted(starts, offsets)]))

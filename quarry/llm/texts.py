@@ -176,3 +176,25 @@ def gathered(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tupl
     ends = np.cumsum(sizes)
     at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[:-1][chosen] - (ends - sizes), sizes)
     return values[at], np.concatenate([[0], ends])
+
+
+class Known:
+    """Number lists by hash that a task has already made, for words that come again."""
+
+    LIMIT = 2_000_000
+
+    def __init__(self) -> None:
+        self.hashes, self.values, self.bounds = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def get(self, hashes: np.ndarray, make: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """``values, bounds`` of different ascending hashes; ``make`` gets the places of new ones."""
+        if len(self.hashes) > self.LIMIT:
+            self.__init__()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(new):
+            values, bounds = make(new)
+            both = np.concatenate([self.hashes, hashes[new]])
+            order = np.argsort(both, kind="stable")
+            self.values, self.bounds = gathered(np.concatenate([self.values, values]), np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]]), order)
+            self.hashes = both[order]
+        return gathered(self.values, self.bounds, np.searchsorted(self.hashes, hashes))
