@@ -131,22 +131,26 @@ class Vocabulary:
         ids, bounds = gathered(ids, bounds, at)
         return ids, np.concatenate([[0], bounds[ends]])
 
+    def encode_by_word(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``ids, bounds, first`` of texts given as bytes and offsets: the ids of each word between ASCII
+        white space, and the first word of each text."""
+        starts, lengths = word_spans(data, offsets, spaced_words())
+        hashes, first, word = np.unique(span_hashes(data, starts, lengths), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+
+        def make(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = first[new]
+            return self.encode_words([raw[a : a + n].decode("utf-8", "replace") for a, n in zip(starts[at].tolist(), lengths[at].tolist())])
+
+        return *gathered(*self.known.get(hashes, make), word), np.searchsorted(starts, offsets)
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``ids, bounds`` of whole texts; null and empty texts have none."""
         made, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for _, _, data, offsets in text_slices(column, GROUP_BYTES):
-            starts, lengths = word_spans(data, offsets, spaced_words())
-            hashes, first, word = np.unique(span_hashes(data, starts, lengths), return_index=True, return_inverse=True)
-            raw = data.tobytes()
-
-            def make(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                at = first[new]
-                return self.encode_words([raw[a : a + n].decode("utf-8", "replace") for a, n in zip(starts[at].tolist(), lengths[at].tolist())])
-
-            ids, bounds = self.known.get(hashes, make)
-            ids, bounds = gathered(ids, bounds, word)
+            ids, bounds, first = self.encode_by_word(data, offsets)
             made.append(ids)
-            sizes.append(np.diff(bounds[np.searchsorted(starts, offsets)]))
+            sizes.append(np.diff(bounds[first]))
         return np.concatenate(made), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
     def decode(self, ids: np.ndarray) -> str:
