@@ -29,7 +29,7 @@ from quarry.operators.parallel import broadcast_if_small
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
-BUCKET_SHINGLES = 1_000_000
+BUCKET_SHINGLES = 250_000
 TILE_SETS = 2_000
 
 
@@ -80,31 +80,30 @@ def _maybe_linked(docs: DataFrame, classes: DataFrame, shingles: int, width: int
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for values, bounds, group in _sets(batch.column(0), width):
                 sizes = np.diff(bounds)
                 take = np.minimum(sizes, _spare(sizes, percent) + (sizes + 9) // 10)
-                place = np.arange(len(values)) - np.repeat(bounds[:-1], sizes)
-                first = place < np.repeat(take, sizes)
-                values, owner = values[first], np.repeat(group, take)
-                order = np.lexsort((owner, values))
-                values, owner = values[order], owner[order]
-                new = np.ones(len(values), bool)
-                new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-                values, owner = values[new], owner[new]
-                head = np.ones(len(values), bool)
-                head[1:] = values[1:] != values[:-1]
-                runs = np.diff(np.append(np.flatnonzero(head), len(values)))
-                here = np.repeat(runs > 1, runs)  # shared within these texts: counted now, sent once
-                known, times = np.unique(owner[here], return_counts=True)
-                bucket = (mixed(values[head]) % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                sent, by, counted = values[head][order], owner[head][order], here[head][order]
-                for b in np.flatnonzero(np.diff(cuts)):
-                    at = slice(cuts[b], cuts[b + 1])
-                    yield pa.RecordBatch.from_pydict({"bucket": [int(b)], "shingles": [sent[at].tobytes()], "owners": [by[at].tobytes()], "counted": [np.packbits(counted[at]).tobytes()]})
-                if len(known):
-                    yield pa.RecordBatch.from_pydict({"bucket": [int(known[0] % buckets)], "shingles": [b""], "owners": [known.tobytes()], "counted": [times.astype(np.int32).tobytes()]})
+                first = np.arange(len(values)) - np.repeat(bounds[:-1], sizes) < np.repeat(take, sizes)
+                parts.append((values[first], np.repeat(group, take)))
+            values, owner = _joined([p[0] for p in parts], "uint64"), _joined([p[1] for p in parts], "int64")
+            order = np.lexsort((owner, values))
+            values, owner = values[order], owner[order]
+            new = np.append(True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]))[: len(values)]
+            values, owner = values[new], owner[new]
+            head = np.append(True, values[1:] != values[:-1])[: len(values)]
+            runs = np.diff(np.append(np.flatnonzero(head), len(values)))
+            here = np.repeat(runs > 1, runs)  # shared within these texts: counted now, sent once
+            known, times = np.unique(owner[here], return_counts=True)
+            bucket = (mixed(values[head]) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            sent, by, counted = values[head][order], owner[head][order], here[head][order]
+            rows = [(int(b), sent[x:y].tobytes(), by[x:y].tobytes(), np.packbits(counted[x:y]).tobytes()) for b in np.flatnonzero(np.diff(cuts)) for x, y in [cuts[b : b + 2]]]
+            if len(known):
+                rows.append((int(known[0] % buckets), b"", known.tobytes(), times.astype(np.int32).tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "shingles", "owners", "counted"])
 
     def shared(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
