@@ -8,6 +8,11 @@ from dataclasses import dataclass
 DEFAULT_RUN_TIME = dt.datetime(2025, 11, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 
 
+def folder_name(key: str) -> str:
+    """A run key as part of a path."""
+    return key.replace("|", "_").replace(":", "").replace("+", "")
+
+
 @dataclass(frozen=True)
 class RunContext:
     """Identity and clock of one run. The clock is a parameter, read once, never re-read mid-run."""
@@ -37,3 +42,8 @@ class RunContext:
     def key(self) -> str:
         """Identifies a run, so a rerun with the same parameters can find what an earlier attempt logged."""
         return f"{self.dataset_id}|{self.country}|{self.utc_time.isoformat()}"
+
+    @property
+    def folder(self) -> str:
+        """The run key as a folder name."""
+        return folder_name(self.key)

@@ -7,7 +7,7 @@ inside the JVM and whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Outcome labels of a staged response, in the order they are tested.
@@ -16,10 +16,21 @@ NOT_ARRAY = "not_array"
 MALFORMED = "malformed"
 HTTP_ERROR = "http_error"
 NO_RESPONSE = "no_response"
+OVERSIZED = "oversized"
+UNUSABLE = (HTTP_ERROR, NO_RESPONSE, MALFORMED, OVERSIZED)
+
+#: Bytes from which Spark no longer parses a text into a variant.
+SIZE_LIMIT = 128 * 1024 * 1024
 
 
 def parse_body(body: Column | str) -> Column:
-    """Parse JSON text into a variant; malformed or NULL text gives NULL."""
+    """Parse JSON text into a variant; malformed or NULL text gives NULL.
+
+    An object may repeat a member name, as JSON allows; the last one counts. Spark has a session
+    setting for that, which is switched on here for sessions that others have built.
+    """
+    if session := SparkSession.getActiveSession():
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
 
 
@@ -41,11 +52,13 @@ def elements(v: Column, object_members: bool = True) -> Column:
     return arr
 
 
-def outcome(status: Column, v: Column) -> Column:
-    """Classify a response: accepted, not_array, malformed, http_error or no_response."""
+def outcome(status: Column, v: Column, body: Column) -> Column:
+    """Classify a response: accepted, not_array, malformed, http_error or no_response; oversized if
+    its body is too large to be parsed."""
     return (
         F.when(status.isNull(), F.lit(NO_RESPONSE))
         .when(status != 200, F.lit(HTTP_ERROR))
+        .when(v.isNull() & (F.octet_length(body) >= SIZE_LIMIT), F.lit(OVERSIZED))
         .when(v.isNull(), F.lit(MALFORMED))
         .when(as_array(v).isNull(), F.lit(NOT_ARRAY))
         .otherwise(F.lit(ACCEPTED))

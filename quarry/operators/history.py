@@ -101,12 +101,10 @@ def parse_moment(label: str | dt.datetime | dt.date) -> dt.datetime:
 class VersionedTable:
     """A Parquet table with a snapshot log. ``partition_by`` names the Hive folder keys of its data."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), compact_after: int = 32):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = list(partition_by)
-        # A snapshot listing more stored groups than this is followed by a compaction (new base).
-        self.compact_after = compact_after
         # Parsed log entries by file name; log files never change once written, so each is read once.
         self._parsed: dict[str, LogEntry] = {}
 
@@ -176,18 +174,7 @@ class VersionedTable:
         full = T.StructType(body + list(extra) + [T.StructField(WRITE, T.StringType()), T.StructField(SNAP, T.LongType())] + part)
         if not groups:
             return self.spark.createDataFrame([], full)
-        by_write: dict[str, list[str]] = {}
-        for g in groups:
-            by_write.setdefault(g.split("/")[0], []).append(f"{base}/{g}")
-        frames = [
-            self.spark.read.schema(full).option("basePath", f"{base}/{w}").parquet(*paths)
-            .withColumn(WRITE, F.lit(w.split("=", 1)[1]))
-            for w, paths in by_write.items()
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self.spark.read.schema(full).option("basePath", base).parquet(*[f"{base}/{g}" for g in groups])
 
     def _state(self, entry: LogEntry, with_ids: bool = False) -> DataFrame:
         schema = self._schema(entry)
@@ -234,10 +221,12 @@ class VersionedTable:
 
     # ----------------------------------------------------------------- writes
     def _write_rows(self, df: DataFrame, snapshot_col: Column, token: str, sort_within: Sequence[Column] = ()) -> None:
-        out = df.withColumn(ROW, F.monotonically_increasing_id()).withColumn(SNAP, snapshot_col)
+        out = df.withColumn(SNAP, snapshot_col)
         if self.partition_by:
             # Few files per partition folder; adaptive execution splits a hot partition over tasks.
             out = out.hint("rebalance", *self.partition_by)
+        # Numbered after the shuffle: a task that runs again numbers its own rows only.
+        out = out.withColumn(ROW, F.monotonically_increasing_id())
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         (
@@ -285,7 +274,7 @@ class VersionedTable:
             return []
         mapping = self.spark.createDataFrame([(k, v) for k, v in ids.items()], f"__v {df.schema[version].dataType.simpleString()}, __sid bigint")
         token = uuid.uuid4().hex
-        tagged = df.join(F.broadcast(mapping), df[version].eqNullSafe(mapping["__v"]))
+        tagged = df.join(mapping, df[version].eqNullSafe(mapping["__v"]))
         self._write_tagged(tagged, df.columns, token)
         out = []
         for i, row in enumerate(versions):
@@ -296,8 +285,8 @@ class VersionedTable:
         return out
 
     def _write_tagged(self, tagged: DataFrame, cols: Sequence[str], token: str) -> None:
-        out = tagged.select(*cols, F.col("__sid").alias(SNAP)).withColumn(ROW, F.monotonically_increasing_id())
-        out = out.hint("rebalance", SNAP, *self.partition_by)
+        out = tagged.select(*cols, F.col("__sid").alias(SNAP)).hint("rebalance", SNAP, *self.partition_by)
+        out = out.withColumn(ROW, F.monotonically_increasing_id())
         (
             out.write.mode("errorifexists")
             .option("compression", "zstd")
@@ -326,10 +315,7 @@ class VersionedTable:
             self._write_rows(inserts.select(*[c.name for c in schema.fields]), F.lit(sid).cast("bigint"), token)
             if storage.exists(self.spark, f"{self.data_root}/{group}"):
                 ins.append(group)
-        entry = self._commit(LogEntry(sid, utc(created_at), parent, operation, ins, dels, last.schema_json, run_key))
-        if len(ins) + len(dels) > self.compact_after:
-            self.compact(created_at)
-        return entry
+        return self._commit(LogEntry(sid, utc(created_at), parent, operation, ins, dels, last.schema_json, run_key))
 
     def append(self, df: DataFrame, created_at: dt.datetime | None = None, run_key: str | None = None) -> LogEntry:
         """Add rows, keeping duplicates; only the added rows are stored for the new snapshot."""
@@ -459,25 +445,30 @@ class VersionedTable:
 
 
 # --------------------------------------------------------------------------- change sets
-def changes(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def changes(old: DataFrame, new: DataFrame, key: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Rows changed from ``old`` to ``new``: INSERT, DELETE or UPDATE by ``key`` over ``columns``.
 
+    ``key`` names one column or several; a key with a NULL in it counts as NULL.
+
     Exact repeats count once and NULLs compare equal. A non-NULL key only in ``new`` is INSERT
     (new values), only in ``old`` DELETE (old values), in both with different values UPDATE
     (new values, once). Rows with a NULL key are matched on all columns. No pairs are formed:
     the work is two grouped aggregations and one join on the key.
     """
-    cols = list(columns)
+    cols, keys = list(columns), [key] if isinstance(key, str) else list(key)
+    whole = F.lit(True)
+    for k in keys:
+        whole = whole & F.col(k).isNotNull()
     tagged = old.select(*cols, F.lit(1).alias("__old"), F.lit(0).alias("__new")).unionByName(
         new.select(*cols, F.lit(0).alias("__old"), F.lit(1).alias("__new"))
     )
     tuples = tagged.groupBy(*cols).agg(F.max("__old").alias("in_old"), F.max("__new").alias("in_new"))
     only = tuples.filter(F.col("in_old") != F.col("in_new"))
-    keyed = only.filter(F.col(key).isNotNull())
-    per_key = keyed.groupBy(key).agg(
+    keyed = only.filter(whole)
+    per_key = keyed.groupBy(*keys).agg(
         F.max(F.col("in_old")).alias("k_old"), F.max(F.col("in_new")).alias("k_new")
     )
-    keyed = keyed.join(per_key, key)
+    keyed = keyed.join(per_key, keys)
     op = (
         F.when((F.col("k_old") == 1) & (F.col("k_new") == 1), F.lit("UPDATE"))
         .when(F.col("k_new") == 1, F.lit("INSERT"))
@@ -486,7 +477,7 @@ def changes(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) ->
     keyed = keyed.withColumn("operation", op).filter(
         (F.col("operation") != "UPDATE") | (F.col("in_new") == 1)
     )
-    nulls = only.filter(F.col(key).isNull()).withColumn(
+    nulls = only.filter(~whole).withColumn(
         "operation", F.when(F.col("in_new") == 1, F.lit("INSERT")).otherwise(F.lit("DELETE"))
     )
     return keyed.select("operation", *cols).unionByName(nulls.select("operation", *cols))

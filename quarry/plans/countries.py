@@ -258,11 +258,12 @@ def refresh_from_api(spark: SparkSession, url: str, ctx: RunContext, root: str,
                      fields: str = "cca3,name,population,area,region,subregion,capital,latlng") -> CountriesRun:
     """Request the countries endpoint (asking only for the needed fields), stage the response,
     parse its records with the declared schema and publish them as a full refresh."""
+    from quarry.plans.fetch import request_key
     from quarry.sources.http import http_fetch
 
     request = spark.createDataFrame([(fields,)], "fields string")
     fetched = files.stage(http_fetch(request, url, F.create_map(F.lit("fields"), F.col("fields")),
-                                     {"Accept": "application/json"}, transport), f"{root}/stages/countries")
+                                     {"Accept": "application/json"}, transport), f"{root}/stages/{ctx.folder}-{request_key(url, fields)}")
     records = records_from_responses(fetched)
     pull = records.withColumn("pull_id", F.lit(1).cast("bigint")).withColumn(
         "fetched_at", F.lit(ctx.utc_time).cast("timestamp"))

@@ -51,7 +51,6 @@ COMPOUNDS = DatasetSpec(
         ("developer_name", "VARCHAR"), ("min_price", "DOUBLE"), ("max_price", "DOUBLE"),
         ("currency", "VARCHAR"), ("status", "VARCHAR"),
     ),
-    expected_rows=1200,
 )
 
 # Declared output of the countries dataset.
@@ -66,7 +65,6 @@ COUNTRIES = DatasetSpec(
         ("area_km2", "DOUBLE"), ("region", "VARCHAR"), ("subregion", "VARCHAR"), ("capital", "VARCHAR"),
         ("latitude", "DOUBLE"), ("longitude", "DOUBLE"),
     ),
-    expected_rows=250,
 )
 
 
@@ -104,7 +102,8 @@ def publish_checked(df: DataFrame, spec: DatasetSpec, table: VersionedTable, run
     """Check, conform and publish ``df`` as a full refresh, then keep the newest ``spec.retain`` snapshots.
 
     Refused when key values repeat, when values do not convert to the declared types, or when the
-    row count is outside the expected volume (an outage must not replace a good table).
+    row count is outside the declared volume. Without one, the batch must not fall far below the rows
+    of the latest snapshot: an outage must not replace a good table, but a table may grow.
     """
     report = batch_report(df, spec)
     problems = []
@@ -119,6 +118,10 @@ def publish_checked(df: DataFrame, spec: DatasetSpec, table: VersionedTable, run
         high = spec.expected_rows * (1 + spec.volume_tolerance)
         if not low <= report["rows"] <= high:
             problems.append(f"{report['rows']} rows, expected about {spec.expected_rows}")
+    elif table.latest() is not None:
+        before = table.read().count()
+        if report["rows"] < before * (1 - spec.volume_tolerance):
+            problems.append(f"{report['rows']} rows after {before} in the latest snapshot")
     if problems:
         raise PublishRefused(f"{spec.dataset_id}: " + "; ".join(problems))
     entry = table.refresh(conform(df, spec), run_time, run_key=run_key)

@@ -7,6 +7,7 @@ requesting them again.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -60,6 +61,11 @@ def as_staged_tiles(fetched: DataFrame) -> DataFrame:
     )
 
 
+def request_key(*parts) -> str:
+    """A short name for a request by its parameters."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:12]
+
+
 def harvest_region(spark, region: tuple[float, float, float, float], areas_url: str, tiles_url: str,
                    ctx, root: str, headers: Mapping[str, str] | None = None, transport: Transport | None = None,
                    require_complete: bool = True, concurrency: int | None = None):
@@ -68,16 +74,19 @@ def harvest_region(spark, region: tuple[float, float, float, float], areas_url:
     and publish (refusing to publish while any area's tiles are not all answered).
 
     Every request result is staged under ``root`` before it is used, so a rerun after a stop sends
-    no request again for a stage that completed.
+    no request again for a stage that completed. Responses belong to one run and one request: the next
+    month, another region and another address ask anew.
     """
     from quarry.operators.tiles import tile_grid
     from quarry.plans.areas import area_elements, boxes_of, completeness
     from quarry.plans.harvest import publish_harvest
 
-    areas_resp = fetch_areas(region_requests(*region, spark), areas_url, f"{root}/stages/areas", headers, transport)
+    request = request_key(*region, areas_url, tiles_url)
+    stages = f"{root}/stages/{ctx.folder}-{request}"
+    areas_resp = fetch_areas(region_requests(*region, spark), areas_url, f"{stages}/areas", headers, transport)
     boxes = boxes_of(area_elements(areas_resp.select("status", "body")))
     tiles = tile_grid(boxes.dropna(subset=["min_lon", "min_lat", "max_lon", "max_lat"]))
-    staged = as_staged_tiles(fetch_tiles(tiles, tiles_url, f"{root}/stages/tiles", headers, transport,
+    staged = as_staged_tiles(fetch_tiles(tiles, tiles_url, f"{stages}/tiles", headers, transport,
                                          concurrency=concurrency))
     gate = completeness(boxes, staged) if require_complete else None
-    return publish_harvest(staged, ctx, root, completeness=gate)
+    return publish_harvest(staged, ctx, root, completeness=gate, run_key=f"{ctx.key}|{request}")

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import DEFAULT_RUN_TIME, RunContext
+from quarry.context import DEFAULT_RUN_TIME, RunContext, folder_name
 from quarry.functions import json as J
 from quarry.functions.geo import wkb_geometry_or_point
 from quarry.operators.dedup import first_per_key
@@ -43,7 +43,7 @@ def responses(tile_bodies: DataFrame) -> DataFrame:
     """Every staged response with its parsed body ``v`` and its ``outcome``."""
     v = J.parse_body(F.col("body"))
     return tile_bodies.withColumn("v", F.when(F.col("status") == 200, v)).withColumn(
-        "outcome", J.outcome(F.col("status"), F.col("v"))
+        "outcome", J.outcome(F.col("status"), F.col("v"), F.col("body"))
     )
 
 
@@ -57,7 +57,7 @@ def triage(tile_bodies: DataFrame) -> DataFrame:
 def rejects(tile_bodies: DataFrame) -> DataFrame:
     """Responses the harvest does not use (not status 200, or a body that is not valid JSON), with the reason."""
     r = responses(tile_bodies)
-    return r.filter(F.col("outcome").isin(J.HTTP_ERROR, J.NO_RESPONSE, J.MALFORMED)).select(
+    return r.filter(F.col("outcome").isin(*J.UNUSABLE)).select(
         "request_id", "area_name", "requested_at", "attempt", "status", F.col("outcome").alias("reason")
     )
 
@@ -182,6 +182,7 @@ def publish_harvest(
     root: str,
     stop_after: str | None = None,
     completeness: DataFrame | None = None,
+    run_key: str | None = None,
 ) -> HarvestRun:
     """Run the harvest end to end over staged responses and publish it; rerunning resumes.
 
@@ -197,11 +198,11 @@ def publish_harvest(
       table read back from storage.
     * With a ``completeness`` report (``quarry.plans.areas.completeness``), publishing is refused
       while any area is incomplete, so an outage never replaces the table with a partial one.
+    * ``run_key`` tells runs with the same context apart, such as those of two regions.
     """
-    from quarry import storage
-
     spark = tile_bodies.sparkSession
-    run = ctx.key.replace("|", "_").replace(":", "").replace("+", "")
+    run_key = run_key or ctx.key
+    run = folder_name(run_key)
     stage_root = f"{root}/stages/{run}"
     # One parse per body: its outcome and its elements, already typed, are staged together.
     parsed = responses(tile_bodies).select("request_id", "area_name", "requested_at", "attempt", "status", "outcome",
@@ -214,13 +215,13 @@ def publish_harvest(
     typed = files.stage(dedup_listings(hits), f"{stage_root}/typed")
     if stop_after == "typed":
         raise HarvestStopped("stopped after typing rows")
-    reject_rows = staged.filter(F.col("outcome").isin(J.HTTP_ERROR, J.NO_RESPONSE, J.MALFORMED)).select(
+    reject_rows = staged.filter(F.col("outcome").isin(*J.UNUSABLE)).select(
         "request_id", "area_name", "requested_at", "attempt", "status", F.col("outcome").alias("reason")
     )
     rejects_out = files.stage(reject_rows, f"{root}/rejects/{run}")
 
     table = VersionedTable(spark, f"{root}/table", PARTITION_KEYS)
-    entry = table.find_run(ctx.key)
+    entry = table.find_run(run_key)
     if entry is None:
         if completeness is not None:
             from quarry.plans.areas import require_complete
@@ -231,14 +232,10 @@ def publish_harvest(
             # Write the data as a real attempt would, then stop before the log entry.
             table._write_rows(rows, F.lit(-1).cast("bigint"), "stopped-" + run)
             raise HarvestStopped("stopped while writing")
-        entry = table.refresh(rows, ctx.utc_time, run_key=ctx.key)
+        entry = table.refresh(rows, ctx.utc_time, run_key=run_key)
     published = table.read(entry.snapshot_id)
-    meta_path = f"{root}/metadata/snapshot={entry.snapshot_id}"
-    if storage.exists(spark, f"{meta_path}/_SUCCESS"):
-        metadata = spark.read.schema(files.EXPORT_METADATA_SCHEMA).parquet(meta_path)
-    else:
-        metadata = files.export_metadata(published, meta_path, ctx.dataset_id, ctx.dataset_name, ctx.base_path,
-                                         ctx.catalog_file, ctx.utc_time, ctx.note)
+    metadata = files.export_metadata(published, f"{root}/metadata/snapshot={entry.snapshot_id}", ctx.dataset_id,
+                                     ctx.dataset_name, ctx.base_path, ctx.catalog_file, ctx.utc_time, ctx.note)
     summary = run_summary(table, ctx)
     return HarvestRun(table, entry.snapshot_id, published, rejects_out, metadata, summary)
 

@@ -11,7 +11,7 @@ from quarry.functions.text import decimal_or_null
 from quarry.operators.aggregates import approx_distinct, high_water_mark, top_k
 from quarry.operators.checks import check_freshness
 from quarry.operators.dedup import distinct_rows, latest_per_key
-from quarry.operators.history import VersionedTable, utc
+from quarry.operators.history import LogEntry, VersionedTable, changes, utc
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -151,8 +151,7 @@ def incremental_load(table: VersionedTable, batch: DataFrame, ts: str = "extract
         got = table.read().agg(F.max(ts)).first()[0]
         mark = got if got is not None else default_mark
     fresh = batch.filter(F.col(ts) > F.lit(utc(mark)).cast("timestamp"))
-    table.append(_with_partition(fresh), created_at)
-    return _appended(table)
+    return _appended(table, table.append(_with_partition(fresh), created_at))
 
 
 def series_incremental_load(spark: SparkSession, root: str, cut: dt.datetime = CUT) -> DataFrame:
@@ -164,9 +163,8 @@ def series_incremental_load(spark: SparkSession, root: str, cut: dt.datetime = C
     return incremental_load(table, series_rows(readings), created_at=cut)
 
 
-def _appended(table: VersionedTable) -> DataFrame:
-    """Rows the latest snapshot added (its own insert group), read back from storage."""
-    last = table.latest()
+def _appended(table: VersionedTable, last: LogEntry) -> DataFrame:
+    """Rows that one snapshot added (its own insert group), read back from storage."""
     own = [g for g in last.inserts if g.endswith(f"snapshot_id={last.snapshot_id}")]
     if not own:
         return table.read().limit(0).select(*SERIES_COLUMNS)
@@ -276,3 +274,22 @@ FROM {_CLEAN}
 WHERE CAST(date AS TIMESTAMPTZ) >= extracted_at - INTERVAL 7 DAYS
 GROUP BY station_id, date
 """
+
+
+CHANGE_WINDOWS = ((dt.datetime(2024, 1, 1), dt.datetime(2025, 7, 1)), (dt.datetime(2024, 7, 1), dt.datetime(2026, 1, 1)))
+
+
+def series_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements that differ between two snapshots of the series, by station and date.
+
+    Each snapshot is a full refresh from the rows extracted in its window; the time of extraction is
+    not compared.
+    """
+    readings = _readings(spark, root)
+    table = series_table(spark, new_work_dir(spark, "series-changes"))
+    ids = []
+    for start, end in CHANGE_WINDOWS:
+        inside = (F.col("extracted_at") >= F.lit(utc(start)).cast("timestamp")) & (F.col("extracted_at") < F.lit(utc(end)).cast("timestamp"))
+        ids.append(table.refresh(_with_partition(series_rows(readings.filter(inside))), end).snapshot_id)
+    columns = [*KEY, "station_name", "country", "temperature_c", "precipitation_mm"]
+    return changes(table.read(ids[0]), table.read(ids[1]), KEY, columns)

@@ -108,6 +108,8 @@ def export_metadata(
 ) -> DataFrame:
     """Write the one-row metadata record of a published dataset as a single Parquet file.
 
+    A record that an earlier run has finished stays as it is; one that it could not finish is written anew.
+
     ``total_records`` is counted by a Spark aggregate over the published rows; identity, paths
     and the run time are literals of the run.
     """
@@ -122,5 +124,4 @@ def export_metadata(
         F.lit(run_time).cast("timestamp").alias("last_updated"),
         F.lit(note).alias("note"),
     )
-    row.coalesce(1).write.mode("errorifexists").parquet(path)
-    return published.sparkSession.read.schema(EXPORT_METADATA_SCHEMA).parquet(path)
+    return stage(row.coalesce(1), path)

@@ -69,7 +69,7 @@ class _GeoParquetWriter(DataSourceArrowWriter):
     def _fs(self):
         import pyarrow.fs as pafs
 
-        return pafs.FileSystem.from_uri(self.path)
+        return pafs.FileSystem.from_uri(self.path.replace("s3a://", "s3://", 1))
 
     def write(self, iterator):
         """Stream the task's Arrow batches into one file; the geometry types seen are added to the

@@ -97,19 +97,20 @@ def http_fetch(
     """Add ``status, body, attempts, requested_at, error`` to every row by sending one GET.
 
     ``params`` is a ``map<string,string>`` column built from the row (e.g. a tile's corners).
-    ``partitions`` caps concurrency: at most that many clients run at once.
+    ``partitions`` caps concurrency: at most that many clients run at once (default: one for each task
+    the cluster can run).
     """
     src = df.withColumn("__params", params)
-    if partitions:
-        src = src.repartition(partitions)
+    # An explicit number: adaptive execution would put such small rows, and all requests, into one task.
+    src = src.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
     schema = T.StructType(src.schema.fields + RESPONSE_FIELDS)
     fn = _fetch_partition(url, dict(headers or {}), transport or urllib_transport, retries, backoff, timeout, "__params")
     return src.mapInPandas(fn, schema).drop("__params")
 
 
-def decimal_text(c: Column, scale: int = 6) -> Column:
+def decimal_text(c: Column, scale: int = 16) -> Column:
     """A coordinate as plain decimal text (never scientific notation) for request parameters."""
-    text = c.cast(f"decimal(20,{scale})").cast("string")
+    text = c.cast(f"decimal(38,{scale})").cast("string")
     return F.when(F.instr(text, ".") > 0, F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
 
 

@@ -7,7 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry import storage
 from quarry.operators.history import VersionedTable
+from quarry.sources.tables import read_table
+
+
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the files of the Parquet table ``name``, stored as one file or as a folder of part files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    like = read_table(spark, root, name)
+    fs, place = storage._fs(spark, path)
+    if fs.getFileStatus(place).isDirectory():
+        return file_stream(spark, path, like, None, max_files)
+    return file_stream(spark, root, like, f"{name}.parquet", max_files)
 
 
 def file_stream(spark: SparkSession, folder: str, like: DataFrame, pattern: str | None = None,
@@ -43,15 +55,11 @@ def epoch_key(name: str, epoch_id: int) -> str:
     return f"{name}:batch:{epoch_id}"
 
 
-# Snapshots a streamed table keeps: enough for time travel over recent batches, and always more
-# than the one batch a restart can replay.
-STREAM_RETAIN = 100
-
-
 def idempotent(table: VersionedTable, name: str, apply: Callable[[DataFrame, str], None],
-               retain: int = STREAM_RETAIN):
-    """Wrap a batch function so a micro-batch already logged in ``table`` is skipped on replay, and
-    keep the table's history bounded (one snapshot per batch would otherwise grow without end)."""
+               retain: int | None = None):
+    """Wrap a batch function so a micro-batch already logged in ``table`` is skipped on replay.
+
+    All snapshots stay unless the caller asks to keep only the newest ``retain`` ones."""
     def run(batch: DataFrame, epoch_id: int) -> None:
         key = epoch_key(name, epoch_id)
         if table.find_run(key) is not None:
@@ -61,7 +69,7 @@ def idempotent(table: VersionedTable, name: str, apply: Callable[[DataFrame, str
             apply(batch, key)
         finally:
             batch.unpersist()
-        if len(table.entries()) > retain:
+        if retain is not None and len(table.entries()) > retain:
             table.retain_last(retain)
     return run
 

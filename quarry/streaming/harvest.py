@@ -11,8 +11,7 @@ from quarry.plans.harvest import (
     COMPOUND_COLUMNS, HARVEST_CONTEXT, dedup_listings, finish, listing_hits, rejects, typed_hits,
 )
 from quarry.session import new_work_dir
-from quarry.sources.tables import read_table
-from quarry.streaming.common import file_stream, idempotent, run_to_end, touched_partitions
+from quarry.streaming.common import idempotent, run_to_end, table_stream, touched_partitions
 
 # Hash buckets of the listing id: the maintained table is partitioned by them, so a micro-batch
 # reads back only the buckets its ids fall in.
@@ -81,10 +80,9 @@ def keep_compounds_current(stream: DataFrame, table: VersionedTable, rejects_roo
 
 def stream_compounds_harvest(spark: SparkSession, root: str) -> DataFrame:
     """Harvest the tile responses as a stream and return the maintained compounds table."""
-    like = read_table(spark, root, "tile_bodies")
     work = new_work_dir(spark, "stream-harvest")
     table = compounds_table(spark, f"{work}/table")
-    run_to_end(keep_compounds_current(file_stream(spark, root, like, "tile_bodies.parquet"), table,
+    run_to_end(keep_compounds_current(table_stream(spark, root, "tile_bodies"), table,
                                       f"{work}/rejects", f"{work}/checkpoint"))
     return table.read().select(*COMPOUND_COLUMNS)
 
@@ -116,10 +114,9 @@ def keep_health_current(stream: DataFrame, table: VersionedTable, checkpoint: st
 
 def stream_response_health(spark: SparkSession, root: str) -> DataFrame:
     """Stream the tile responses and return running response and retry counts per area and status."""
-    like = read_table(spark, root, "tile_bodies")
     work = new_work_dir(spark, "stream-health")
     table = VersionedTable(spark, f"{work}/table")
-    run_to_end(keep_health_current(file_stream(spark, root, like, "tile_bodies.parquet"), table,
+    run_to_end(keep_health_current(table_stream(spark, root, "tile_bodies"), table,
                                    f"{work}/checkpoint"))
     return table.read().select(*HEALTH_COLUMNS)
 

@@ -9,8 +9,7 @@ from quarry.functions.text import decimal_or_null
 from quarry.operators.history import VersionedTable
 from quarry.plans.readings import KEY, LATEST_COLUMNS, latest_series
 from quarry.session import new_work_dir
-from quarry.sources.tables import read_table
-from quarry.streaming.common import file_stream, idempotent, run_to_end, touched_partitions
+from quarry.streaming.common import idempotent, run_to_end, table_stream, touched_partitions
 
 
 def merge_newest(table: VersionedTable, batch: DataFrame, keys: list[str], ts: str, run_key: str) -> None:
@@ -56,10 +55,9 @@ def keep_series_current(stream: DataFrame, table: VersionedTable, checkpoint: st
 
 def stream_readings_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw readings and return the series kept current (newest row per station and day)."""
-    like = read_table(spark, root, "station_readings")
     work = new_work_dir(spark, "stream-series")
     table = series_month_table(spark, f"{work}/table")
-    run_to_end(keep_series_current(file_stream(spark, root, like, "station_readings.parquet"),
+    run_to_end(keep_series_current(table_stream(spark, root, "station_readings"),
                                    table, f"{work}/checkpoint"))
     return table.read().select(*LATEST_COLUMNS)
 
@@ -67,31 +65,32 @@ def stream_readings_upsert(spark: SparkSession, root: str) -> DataFrame:
 DAY_COLUMNS = ["station_id", "date", "readings", "mean_temp", "precip_total"]
 
 
-def daily_aggregates(stream: DataFrame, late_days: int = 7) -> DataFrame:
-    """Per station and day over successful readings, with event time = the day's start (UTC).
+def daily_sums(batch: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per station and day, sums over the successful readings of a batch that can be added up later.
 
-    A row is dropped when its day started more than ``late_days`` before its extraction time; the
-    watermark on the day's start lets Spark drop the state of days that can no longer change.
+    A row is left out when its day (UTC) started more than ``late_days`` before its own extraction.
+    No other row decides over it, so one that is dated in the future costs nothing.
     """
     day_start = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400)
-    ok = stream.filter(F.col("status_code") == 200).withColumn("day_start", day_start)
-    on_time = ok.filter(F.col("day_start") >= F.col("extracted_at") - F.expr(f"INTERVAL {late_days} DAYS"))
-    return (
-        on_time.withWatermark("day_start", f"{late_days} days")
-        .groupBy("station_id", "day_start", "date")
-        .agg(F.count(F.lit(1)).alias("readings"), F.avg(decimal_or_null("temperature")).alias("mean_temp"),
-             F.sum("precipitation_mm").alias("precip_total"))
-        .select(*DAY_COLUMNS)
-    )
+    ok = batch.filter(F.col("status_code") == 200).withColumn("temperature_c", decimal_or_null("temperature"))
+    on_time = ok.filter(day_start >= F.col("extracted_at") - F.expr(f"INTERVAL {late_days} DAYS"))
+    return on_time.groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("temperature_c").alias("temp_total"),
+        F.count("temperature_c").alias("temp_readings"), F.sum("precipitation_mm").alias("precip_total"))
+
+
+def daily_aggregates(sums: DataFrame) -> DataFrame:
+    """The stored sums as readings, mean temperature and total precipitation per station and day."""
+    return sums.withColumn("mean_temp", F.try_divide("temp_total", "temp_readings")).select(*DAY_COLUMNS)
 
 
 def keep_daily_current(stream: DataFrame, table: VersionedTable, checkpoint: str):
-    """Write updated day rows as they change; each micro-batch replaces the rows of the days it updated.
+    """Add each micro-batch's sums to those of the stored days, which they replace.
 
     With a partitioned table only the months the batch touches are read to find replaced rows.
     """
     def apply(batch: DataFrame, key: str) -> None:
-        rows = batch
+        rows = daily_sums(batch)
         if table.partition_by:
             rows = rows.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
         if table.latest() is None:
@@ -103,18 +102,21 @@ def keep_daily_current(stream: DataFrame, table: VersionedTable, checkpoint: str
             if cond is None:
                 return
             current = current.filter(cond)
-        doomed = current.join(rows.select("station_id", "date"), ["station_id", "date"], "left_semi")
-        table.merge_rows(rows, doomed, run_key=key)
-    return (daily_aggregates(stream).writeStream.outputMode("update")
-            .foreachBatch(idempotent(table, "daily", apply))
+        same = F.col("station_id").eqNullSafe(F.col("__station")) & F.col("date").eqNullSafe(F.col("__day"))
+        days = rows.select(F.col("station_id").alias("__station"), F.col("date").alias("__day"))
+        doomed = current.join(days, same, "left_semi")
+        keys = ["station_id", "date", *table.partition_by]
+        sums = [c for c in rows.columns if c not in keys]
+        merged = rows.unionByName(doomed.select(*rows.columns)).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+        table.merge_rows(merged, doomed, run_key=key)
+    return (stream.writeStream.foreachBatch(idempotent(table, "daily", apply))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def stream_station_daily(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw readings and return daily station aggregates, dropping rows too late for their day."""
-    like = read_table(spark, root, "station_readings")
     work = new_work_dir(spark, "stream-daily")
     table = series_month_table(spark, f"{work}/table")
-    run_to_end(keep_daily_current(file_stream(spark, root, like, "station_readings.parquet"),
+    run_to_end(keep_daily_current(table_stream(spark, root, "station_readings"),
                                   table, f"{work}/checkpoint"))
-    return table.read().select(*DAY_COLUMNS)
+    return daily_aggregates(table.read())

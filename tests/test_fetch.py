@@ -1,10 +1,13 @@
 """HTTP fetching through an in-process transport (no server, no network)."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from quarry.plans.fetch import boxes_from_queries, fetch_tiles
+from quarry.context import RunContext
+from quarry.plans.countries import refresh_from_api
+from quarry.plans.fetch import boxes_from_queries, fetch_tiles, harvest_region
 from quarry.sources.http import box_params, http_fetch
 
 
@@ -45,7 +48,7 @@ def test_box_params_are_plain_decimals(spark):
     df = spark.createDataFrame([(0.0001, 25.0, -3.5, 31.123456789)], "a double, b double, c double, d double")
     m = df.select(box_params(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("m")).first()["m"]
     assert m == {"topLeft[lat]": "0.0001", "topLeft[long]": "25", "bottomRight[lat]": "-3.5",
-                 "bottomRight[long]": "31.123457"}
+                 "bottomRight[long]": "31.123456789"}
 
 
 def test_http_fetch_caps_concurrency(spark):
@@ -91,3 +94,40 @@ def test_harvest_region_end_to_end(spark, tmp_root):
                            "https://api.invalid/compounds", HARVEST_CONTEXT, tmp_root,
                            transport=lambda *a: (_ for _ in ()).throw(AssertionError("re-requested")))
     assert again.snapshot_id == run.snapshot_id
+
+
+class MonthlySource:
+    """Made up for the test: one area, and one listing whose id tells the month."""
+
+    def __init__(self, month: int):
+        self.month = month
+
+    def __call__(self, url, headers, params, timeout):
+        if url.endswith("areas"):
+            ring = [[30.0, 25.0], [30.02, 25.0], [30.02, 25.02], [30.0, 25.02], [30.0, 25.0]]
+            return 200, json.dumps([{"id": "a", "name": "North", "geometry": {"type": "Polygon", "coordinates": [ring]}}])
+        return 200, f'[{{"id": {self.month}, "id": {self.month}, "lat": 25.01, "long": 30.01}}]'
+
+
+def refuse(url, headers, params, timeout):
+    raise AssertionError("requested again")
+
+
+def test_each_month_publishes_its_own_responses(spark, tmp_root):
+    region = (26.0, 29.0, 24.0, 31.0)
+    for month in (9, 10):
+        ctx = RunContext(dt.datetime(2025, month, 1, 2, tzinfo=dt.timezone.utc), "XX")
+        for transport in (MonthlySource(month), refuse):  # a finished run asks nothing and succeeds
+            run = harvest_region(spark, region, "https://api.invalid/areas", "https://api.invalid/tiles", ctx, tmp_root, transport=transport)
+            assert [r["id"] for r in run.published.collect()] == [month]
+            assert run.metadata.first()["total_records"] == 1
+    assert run.table.snapshots().count() == 2
+
+
+def test_each_countries_refresh_asks_anew(spark, tmp_root):
+    for month, population in ((9, 5), (10, 6)):
+        ctx = RunContext(dt.datetime(2025, month, 1, 2, tzinfo=dt.timezone.utc))
+        body = json.dumps([{"cca3": "AAA", "population": population}])
+        for transport in (lambda u, h, p, t, body=body: (200, body), refuse):
+            run = refresh_from_api(spark, "https://api.invalid/all", ctx, tmp_root, transport)
+            assert [r["population"] for r in run.published.collect()] == [population]

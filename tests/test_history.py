@@ -90,15 +90,21 @@ def test_changes_rules(spark):
                           ("INSERT", None, "n2"), ("DELETE", None, "n1")], key=repr)
 
 
-def test_long_chains_compact_and_keep_run_keys(spark, tmp_root):
-    t = H.VersionedTable(spark, tmp_root, ["country", "year", "month"], compact_after=3)
+def test_every_write_of_a_long_chain_is_one_snapshot(spark, tmp_root):
+    t = H.VersionedTable(spark, tmp_root, ["country", "year", "month"])
     t.refresh(_df(spark, [(0, "a", "X", 2025, 1)]), T0, run_key="batch:0")
-    for i in range(1, 6):
-        t.append(_df(spark, [(i, "a", "X", 2025, 1)]), T0, run_key=f"batch:{i}")
-    assert sorted(r["id"] for r in t.read().collect()) == list(range(6))
-    assert any(e.operation == "refresh" and e.snapshot_id > 1 for e in t.entries())
-    assert all(t.find_run(f"batch:{i}") is not None for i in range(6))
-    assert len(t.latest().inserts) + len(t.latest().deletes) <= 4
+    for i in range(1, 36):
+        entry = t.append(_df(spark, [(i, "a", "X", 2025, 1)]), T0, run_key=f"batch:{i}")
+        assert entry.snapshot_id == i + 1
+    assert [e.operation for e in t.entries()] == ["refresh"] + ["append"] * 35
+    assert sorted(r["id"] for r in t.read().collect()) == list(range(36))
+
+
+def test_changes_over_a_key_of_two_columns(spark):
+    old = spark.createDataFrame([("s", 1, 1.0), ("s", 2, 2.0), ("r", None, 3.0)], "station string, day int, v double")
+    new = spark.createDataFrame([("s", 1, 1.5), ("s", 3, 2.0), ("r", None, 3.0)], "station string, day int, v double")
+    got = rows_of(H.changes(old, new, ["station", "day"], ["station", "day", "v"]))
+    assert got == sorted([("UPDATE", "s", 1, 1.5), ("DELETE", "s", 2, 2.0), ("INSERT", "s", 3, 2.0)], key=repr)
 
 
 def test_query_binds_a_past_state(spark, tmp_root):

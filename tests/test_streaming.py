@@ -1,5 +1,6 @@
 """Streams fed in several files (micro-batches), stopped and restarted from their checkpoint."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def test_daily_stream_drops_late_rows(spark, sf0001, tmp_root):
     want = ok.groupBy("station_id", "date").agg(
         F.count(F.lit(1)).alias("readings"), F.avg(decimal_or_null("temperature")).alias("mean_temp"),
         F.sum("precipitation_mm").alias("precip_total"))
-    assert rows_of(table.read().select(*SR.DAY_COLUMNS)) == rows_of(want)
+    assert rows_of(SR.daily_aggregates(table.read())) == rows_of(want)
 
 
 def test_stream_history_stays_bounded(spark, sf0001, tmp_root):
@@ -112,3 +113,23 @@ def test_stream_history_stays_bounded(spark, sf0001, tmp_root):
     apply(parts[-1], 4)  # a replayed batch is skipped
     assert len(table.entries()) == 3
     assert rows_of(table.read().select(*R.LATEST_COLUMNS)) == rows_of(R.latest_series(readings))
+
+
+def test_future_reading_does_not_remove_later_days(spark, tmp_root):
+    rows = [("a", dt.date(2031, 1, 1)), ("a", dt.date(2025, 1, 2)), ("a", dt.date(2025, 1, 2))]
+    df = spark.createDataFrame([(s, d, dt.datetime.combine(d, dt.time(6)), "1.5", 2.0, 200) for s, d in rows],
+                               "station_id string, date date, extracted_at timestamp, temperature string, precipitation_mm double, status_code int")
+    table = SR.series_month_table(spark, f"{tmp_root}/table")
+    for n, day in enumerate([dt.date(2031, 1, 1), dt.date(2025, 1, 2)]):
+        df.filter(F.col("date") == F.lit(day)).coalesce(1).write.parquet(f"{tmp_root}/in/part{n}")
+        source = file_stream(spark, f"{tmp_root}/in/part*", df)
+        run_to_end(SR.keep_daily_current(source, table, f"{tmp_root}/ck"))
+    got = {r["date"]: (r["readings"], r["mean_temp"], r["precip_total"]) for r in SR.daily_aggregates(table.read()).collect()}
+    assert got == {dt.date(2031, 1, 1): (1, 1.5, 2.0), dt.date(2025, 1, 2): (2, 1.5, 4.0)}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_root):
+    bodies = spark.read.parquet(f"{sf0001}/tile_bodies.parquet")
+    bodies.repartition(3).write.parquet(f"{tmp_root}/tile_bodies.parquet")
+    got = SH.stream_response_health(spark, tmp_root)
+    assert rows_of(got) == rows_of(SH.response_health(bodies).select(*SH.HEALTH_COLUMNS))
