@@ -116,7 +116,7 @@ def _occurrences(words: Words, windows: Windows, marks: np.ndarray) -> tuple[np.
     """``window, first word`` of every occurrence."""
     ends = np.repeat(words.bounds[1:], words.counts)
     begins = np.repeat(words.bounds[:-1], words.counts)
-    found = []
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for values, at in _shingles_by_width(words, sorted(set(np.minimum(windows.length, SHINGLE).tolist()))).values():
         near = marks[values & np.uint64(len(marks) - 1)]
         values, at = values[near], at[near]
