@@ -60,6 +60,7 @@ class LogEntry:
     deletes: list[str] = field(default_factory=list)
     schema_json: str = ""
     run_key: str | None = None
+    slot: str | None = None  # what part of the table a bulk load replaced
 
     def to_json(self) -> str:
         d = dict(self.__dict__)
@@ -284,6 +285,40 @@ class VersionedTable:
             parent = sid
         return out
 
+    def load_each(self, df: DataFrame, version: str, versions: DataFrame) -> list[LogEntry]:
+        """Load many runs in one pass, each as one snapshot that replaces its own part of the table.
+
+        ``versions`` has a row for each run, in the order of ``created, version``: its ``version``, the
+        time ``created``, and the ``slot`` that it fills (text). A run takes the place of the rows that
+        earlier runs of this method left in its slot and keeps all others. A run without rows in ``df``
+        empties its slot. Runs that are in the log already are skipped, so a load can be repeated.
+        Only the list of runs reaches the driver; all rows are written by a single job.
+        """
+        known = {e.run_key for e in self.entries()}
+        runs = versions.select(version, F.unix_micros("created").alias("at"), "slot").orderBy("at", version).collect()
+        runs = [(r, f"{version}={r[0]}") for r in runs if f"{version}={r[0]}" not in known]
+        if not runs:
+            return []
+        first, parent, last = self._next()
+        token = uuid.uuid4().hex
+        ids = self.spark.createDataFrame([(r[0], first + i) for i, (r, _) in enumerate(runs)], f"__v {df.schema[version].dataType.simpleString()}, __sid bigint")
+        columns = [c for c in df.columns if c != version]
+        self._write_tagged(df.join(ids, df[version] == ids["__v"]), columns, token)
+        written = set(storage.list_dirs(self.spark, f"{self.data_root}/write={token}"))
+        groups = list(last.inserts) if last else []
+        filled = {e.slot: {g for g in e.inserts if g.endswith(f"/{SNAP}={e.snapshot_id}")} for e in self.entries() if e.slot is not None}
+        schema, out = df.select(*columns).schema.json(), []
+        for i, (run, key) in enumerate(runs):
+            own = f"{SNAP}={first + i}"
+            added = {f"write={token}/{own}"} if own in written else set()
+            groups = [g for g in groups if g not in filled.get(run["slot"], ())] + sorted(added)
+            filled[run["slot"]] = added
+            created = dt.datetime.fromtimestamp(run["at"] / 1e6, dt.timezone.utc)
+            deletes = list(last.deletes) if last else []
+            out.append(self._commit(LogEntry(first + i, created, parent, "load", list(groups), deletes, schema, key, run["slot"])))
+            parent = first + i
+        return out
+
     def _write_tagged(self, tagged: DataFrame, cols: Sequence[str], token: str) -> None:
         out = tagged.select(*cols, F.col("__sid").alias(SNAP)).hint("rebalance", SNAP, *self.partition_by)
         out = out.withColumn(ROW, F.monotonically_increasing_id())

@@ -39,6 +39,48 @@ def _history(spark: SparkSession, root: str, name: str) -> H.VersionedTable:
     return load_history(_runs(spark, root), new_work_dir(spark, name))
 
 
+def validity_history(runs: DataFrame) -> DataFrame:
+    """Each compound's successive versions with the runs and the time span in which they held.
+
+    A version lasts while successive runs hold the id with equal values (nulls are equal); a run
+    without the id ends it. ``valid_to`` is the time of the run after its last, null while it holds.
+    Repeated rows count once; ids with different rows in one run, and rows without an id, are left out.
+    """
+    times = runs.groupBy("run_id").agg(F.max("extracted_at").alias("at"))
+    order = Window.orderBy("run_id")  # as many rows as runs
+    times = times.select("run_id", "at", F.row_number().over(order).alias("step"), F.lead("at").over(order).alias("next_at"))
+    rows = runs.filter("id is not null").select("run_id", *DATA_COLUMNS).distinct()
+    of_id, same = Window.partitionBy("id"), Window.partitionBy(*DATA_COLUMNS).orderBy("step")
+    rows = rows.join(times, "run_id").withColumn("stretch", F.struct(F.count("*").over(of_id).alias("rows"), F.size(F.collect_set("run_id").over(of_id)).alias("runs")))
+    rows = rows.filter("stretch.rows = stretch.runs").withColumn("stretch", F.col("step") - F.row_number().over(same))
+    held = rows.groupBy(*DATA_COLUMNS, "stretch").agg(F.min(F.struct("run_id", "at")).alias("first"), F.max(F.struct("run_id", "next_at")).alias("last"))
+    return held.select(
+        "id", F.col("first.run_id").alias("first_run"), F.col("last.run_id").alias("last_run"), F.col("first.at").alias("valid_from"),
+        F.col("last.next_at").alias("valid_to"), *[c for c in DATA_COLUMNS if c != "id"])
+
+
+def compounds_validity_history(spark: SparkSession, root: str) -> DataFrame:
+    """All monthly runs as one history of compound versions with validity spans."""
+    return validity_history(_runs(spark, root))
+
+
+def area_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per area, the listings it had in the earlier harvest and how many moved out of it or into it since.
+
+    Each harvest has one row per ``id`` (rows without one are left out). A listing has moved if both
+    harvests hold it under different area names; no name counts as a name of its own.
+    """
+    old = before.filter("id is not null").select("id", F.struct("area_name").alias("old"))
+    new = after.filter("id is not null").select("id", F.struct("area_name").alias("new"))
+    moved = F.coalesce(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old.area_name").eqNullSafe(F.col("new.area_name")), F.lit(False)).cast("long")
+    sides = F.array(
+        F.when(F.col("old").isNotNull(), F.struct("old.area_name", F.lit(1).cast("long").alias("held"), moved.alias("gone"), F.lit(0).cast("long").alias("came"))),
+        F.when(F.col("new").isNotNull(), F.struct("new.area_name", F.lit(0).cast("long").alias("held"), F.lit(0).cast("long").alias("gone"), moved.alias("came"))),
+    )
+    areas = old.join(new, "id", "full").select(F.explode(F.array_compact(sides)).alias("s")).groupBy(F.col("s.area_name").alias("area_name"))
+    return areas.agg(F.sum("s.held").alias("listings_before"), F.sum("s.gone").alias("moved_out"), F.sum("s.came").alias("moved_in"))
+
+
 _SHARED: dict[tuple, H.VersionedTable] = {}
 
 
@@ -615,3 +657,20 @@ def _column_stats_sql() -> str:
 
 
 COMPOUNDS_COLUMN_STATS_SQL = _column_stats_sql()
+
+COMPOUNDS_VALIDITY_HISTORY_SQL = f"""
+WITH times AS (
+  SELECT run_id, max(extracted_at) AS t, row_number() OVER (ORDER BY run_id) AS step FROM compound_runs GROUP BY run_id),
+rows AS (SELECT DISTINCT run_id, {", ".join(DATA_COLUMNS)} FROM compound_runs WHERE id IS NOT NULL),
+single AS (
+  SELECT rows.*, step FROM rows JOIN times USING (run_id)
+  WHERE id NOT IN (SELECT id FROM rows GROUP BY id, run_id HAVING count(*) > 1)),
+marked AS (
+  SELECT *, CASE WHEN lag(step) OVER w = step - 1 AND lag(hash(row({", ".join(DATA_COLUMNS)}))) OVER w = hash(row({", ".join(DATA_COLUMNS)}))
+    THEN 0 ELSE 1 END AS opens FROM single WINDOW w AS (PARTITION BY id ORDER BY step)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY step) AS period FROM marked)
+SELECT n.id, min(n.run_id) AS first_run, max(n.run_id) AS last_run,
+  (SELECT t FROM times WHERE step = min(n.step)) AS valid_from, (SELECT t FROM times WHERE step = max(n.step) + 1) AS valid_to,
+  {", ".join(f"any_value({c}) AS {c}" for c in DATA_COLUMNS if c != "id")}
+FROM numbered n GROUP BY n.id, n.period
+"""

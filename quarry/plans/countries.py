@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry import storage
 from quarry.context import DEFAULT_RUN_TIME, RunContext
 from quarry.operators.aggregates import top_k
 from quarry.operators.dedup import first_per_key
@@ -63,11 +64,13 @@ def records_from_responses(responses: DataFrame, body: str = "body", status: str
     return responses.select(F.explode(arr).alias("r")).select("r.*")
 
 
-def shape_countries(records: DataFrame, ctx: RunContext) -> DataFrame:
+def shape_countries(records: DataFrame, ctx: RunContext | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Nested records → the 13 typed columns. Rows without a code are dropped; NULL members take
-    'Unknown', 0 or 0.0 (empty strings stay); capital and coordinates come from 1-based list items."""
-    stamp = run_stamp(ctx, with_country=False)
+    'Unknown', 0 or 0.0 (empty strings stay); capital and coordinates come from 1-based list items.
+    Without a context, the records bring the columns ``extracted_at``, ``year`` and ``month`` themselves. ``keep`` names further columns that stay."""
+    stamp = run_stamp(ctx, with_country=False) if ctx else {n: F.col(n) for n in ("extracted_at", "year", "month")}
     out = require_keys(records, ["cca3"]).select(
+        *keep,
         *[c.alias(n) for n, c in stamp.items()],
         F.col("cca3").alias("country_code"),
         F.coalesce(F.col("name.common"), F.lit(UNKNOWN)).alias("country_name"),
@@ -80,7 +83,7 @@ def shape_countries(records: DataFrame, ctx: RunContext) -> DataFrame:
         F.coalesce(_first("latlng").try_cast("double"), F.lit(0.0)).alias("latitude"),
         F.coalesce(_second("latlng").try_cast("double"), F.lit(0.0)).alias("longitude"),
     )
-    return out.select(*COUNTRY_COLUMNS)
+    return out.select(*COUNTRY_COLUMNS, *keep)
 
 
 def latest_pull(pulls: DataFrame) -> DataFrame:
@@ -120,6 +123,34 @@ def publish_countries(pulls: DataFrame, ctx: RunContext, root: str) -> Countries
     return CountriesRun(table, published, metadata, run_summary(table, ctx))
 
 
+def backfill_countries(pulls: DataFrame, root: str, ctx: RunContext = COUNTRIES_CONTEXT) -> VersionedTable:
+    """Publish every pull as if each had been a scheduled run at its latest fetch time, oldest first.
+
+    A run replaces the published rows of its own month (UTC) and leaves other months alone, even if it
+    has no rows to put there. All runs are written in one pass, each as one snapshot; the export
+    metadata of each lies in ``root/metadata/snapshot=<id>``. Pulls published before are not repeated.
+    """
+    spark = pulls.sparkSession
+    table = VersionedTable(spark, f"{root}/table", ["year", "month"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("extracted_at") / 86400).cast("int"))
+    runs = pulls.groupBy("pull_id").agg(F.max("fetched_at").alias("extracted_at")).withColumns({"year": F.year(day), "month": F.month(day)})
+    stamped = pulls.drop("extracted_at", "year", "month").join(runs, "pull_id")
+    table.load_each(shape_countries(stamped, keep=("pull_id",)), "pull_id", runs.select("pull_id", F.col("extracted_at").alias("created"), F.format_string("%d-%02d", "year", "month").alias("slot")))
+    done = storage.list_dirs(spark, f"{root}/metadata")
+    counts, created = table.row_counts(), {e.snapshot_id: e.created_at for e in table.entries()}
+    missing = [(k, n, created[k]) for k, n in counts.items() if f"snapshot={k}" not in done]
+    if missing:
+        rows = spark.createDataFrame(missing, "snapshot bigint, total_records bigint, last_updated timestamp")
+        columns = files.metadata_columns(ctx.dataset_id, ctx.dataset_name, ctx.base_path, ctx.catalog_file, F.col("last_updated"), ctx.note)
+        rows.select("snapshot", *columns).write.mode("append").partitionBy("snapshot").parquet(f"{root}/metadata")
+    return table
+
+
+def countries_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The countries dataset after one refresh for every pull: each month holds its last pull."""
+    return backfill_countries(_pulls(spark, root), new_work_dir(spark, "countries-backfill")).read().select(*COUNTRY_COLUMNS)
+
+
 def _pulls(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "country_pulls")
 
@@ -254,6 +285,20 @@ FROM country_pulls GROUP BY pull_id
 """
 
 
+COUNTRIES_BACKFILL_SQL = """
+WITH runs AS (
+  SELECT pull_id, max(fetched_at) AS extracted_at, date_trunc('month', max(fetched_at) AT TIME ZONE 'UTC') AS month_start
+  FROM country_pulls GROUP BY pull_id
+  QUALIFY row_number() OVER (PARTITION BY month_start ORDER BY extracted_at DESC, pull_id DESC) = 1)
+SELECT runs.extracted_at, CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month,
+  cca3 AS country_code, coalesce(name.common, 'Unknown') AS country_name, coalesce(name.official, 'Unknown') AS official_name,
+  CAST(coalesce(population, 0) AS INTEGER) AS population, coalesce(area, 0.0) AS area_km2, coalesce(region, 'Unknown') AS region,
+  coalesce(subregion, 'Unknown') AS subregion, coalesce(capital[1], 'Unknown') AS capital,
+  coalesce(latlng[1], 0.0) AS latitude, coalesce(latlng[2], 0.0) AS longitude
+FROM country_pulls JOIN runs USING (pull_id) WHERE cca3 IS NOT NULL
+"""
+
+
 def refresh_from_api(spark: SparkSession, url: str, ctx: RunContext, root: str, transport=None,
                      fields: str = "cca3,name,population,area,region,subregion,capital,latlng") -> CountriesRun:
     """Request the countries endpoint (asking only for the needed fields), stage the response,

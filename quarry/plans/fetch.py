@@ -68,7 +68,7 @@ def request_key(*parts) -> str:
 
 def harvest_region(spark, region: tuple[float, float, float, float], areas_url: str, tiles_url: str,
                    ctx, root: str, headers: Mapping[str, str] | None = None, transport: Transport | None = None,
-                   require_complete: bool = True, concurrency: int | None = None):
+                   require_complete: bool = True, concurrency: int | None = None, backoff: float = 0.5):
     """The whole listing harvest for one region box ``(top_lat, top_long, bottom_lat, bottom_long)``:
     request the areas, compute their boxes and 0.03-degree tiles, request every tile, then harvest
     and publish (refusing to publish while any area's tiles are not all answered).
@@ -87,6 +87,6 @@ def harvest_region(spark, region: tuple[float, float, float, float], areas_url:
     boxes = boxes_of(area_elements(areas_resp.select("status", "body")))
     tiles = tile_grid(boxes.dropna(subset=["min_lon", "min_lat", "max_lon", "max_lat"]))
     staged = as_staged_tiles(fetch_tiles(tiles, tiles_url, f"{stages}/tiles", headers, transport,
-                                         concurrency=concurrency))
+                                         backoff=backoff, concurrency=concurrency))
     gate = completeness(boxes, staged) if require_complete else None
     return publish_harvest(staged, ctx, root, completeness=gate, run_key=f"{ctx.key}|{request}")

@@ -163,6 +163,30 @@ def series_incremental_load(spark: SparkSession, root: str, cut: dt.datetime = C
     return incremental_load(table, series_rows(readings), created_at=cut)
 
 
+def monthly_loads(table: VersionedTable, readings: DataFrame, default_mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Catch up on all months of ``readings`` as one incremental load at each month's end would have,
+    and return the series with the ``load_month`` of each row.
+
+    A load appends what is newer than the table, and the table holds the newest reading of every month
+    before. So each load appends the newest reading of its own month for each station and day, which
+    one aggregation finds for all months. Every load that has rows is one snapshot; a repeated call
+    appends nothing.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("extracted_at") / 86400).cast("int")), "month")
+    fresh = clean(readings, default_name="Unknown").filter(F.col("extracted_at") > F.lit(default_mark).cast("timestamp"))
+    newest = latest_per_key(fresh.withColumn("load_month", month), ["load_month", *KEY], "extracted_at")
+    rows = _with_partition(newest.select("load_month", *SERIES_COLUMNS)).withColumn("load", F.col("load_month").cast("string"))
+    loads = rows.groupBy("load").agg(F.max("extracted_at").alias("created")).withColumn("slot", F.col("load"))
+    table.load_each(rows, "load", loads)
+    found = table.read() if table.latest() else rows
+    return found.select("load_month", *SERIES_COLUMNS)
+
+
+def series_monthly_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The measurement series built from nothing by one incremental load a month."""
+    return monthly_loads(series_table(spark, new_work_dir(spark, "series-monthly")), _readings(spark, root))
+
+
 def _appended(table: VersionedTable, last: LogEntry) -> DataFrame:
     """Rows that one snapshot added (its own insert group), read back from storage."""
     own = [g for g in last.inserts if g.endswith(f"snapshot_id={last.snapshot_id}")]
@@ -293,3 +317,10 @@ def series_changes(spark: SparkSession, root: str) -> DataFrame:
         ids.append(table.refresh(_with_partition(series_rows(readings.filter(inside))), end).snapshot_id)
     columns = [*KEY, "station_name", "country", "temperature_c", "precipitation_mm"]
     return changes(table.read(ids[0]), table.read(ids[1]), KEY, columns)
+
+SERIES_MONTHLY_LOADS_SQL = f"""
+SELECT CAST(date_trunc('month', extracted_at AT TIME ZONE 'UTC') AS DATE) AS load_month, station_id,
+  coalesce(station_name, 'Unknown') AS station_name, country, date, extracted_at, temperature_c, precipitation_mm
+FROM {_CLEAN} WHERE extracted_at > TIMESTAMPTZ '2020-01-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY load_month, station_id, date ORDER BY extracted_at DESC) = 1
+"""

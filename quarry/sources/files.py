@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,15 +113,21 @@ def export_metadata(
     ``total_records`` is counted by a Spark aggregate over the published rows; identity, paths
     and the run time are literals of the run.
     """
-    base = base_path if base_path.endswith("/") else base_path + "/"
     row = published.agg(F.count(F.lit(1)).alias("total_records")).select(
+        *metadata_columns(dataset_id, dataset_name, base_path, catalog_file, F.lit(run_time).cast("timestamp"), note))
+    return stage(row.coalesce(1), path)
+
+
+def metadata_columns(dataset_id: str, dataset_name: str, base_path: str, catalog_file: str, run_time: Column, note: str) -> list[Column]:
+    """The columns of a metadata record, over rows that hold ``total_records``."""
+    base = base_path if base_path.endswith("/") else base_path + "/"
+    return [
         F.lit(dataset_id).alias("tap_id"),
         F.lit(dataset_name).alias("tap_name"),
         F.lit(base).alias("s3_base_path"),
         F.lit(base + catalog_file).alias("catalog_s3_path"),
         F.lit(base + "data/").alias("data_s3_path"),
         F.col("total_records").cast("bigint"),
-        F.lit(run_time).cast("timestamp").alias("last_updated"),
+        run_time.alias("last_updated"),
         F.lit(note).alias("note"),
-    )
-    return stage(row.coalesce(1), path)
+    ]
