@@ -29,7 +29,8 @@ from quarry.operators.parallel import broadcast_if_small
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
-BUCKET_SHINGLES = 250_000
+LEAST_BUCKETS = 256
+BUCKET_SHINGLES = 2_000_000
 TILE_SETS = 2_000
 
 
@@ -76,7 +77,7 @@ def _maybe_linked(docs: DataFrame, classes: DataFrame, shingles: int, width: int
     Of any two linked sets, the first ``spare + k`` shingles in a common order have ``k`` in common.
     ``k`` is a tenth of the set; the partner may be smaller, and its ``k`` too.
     """
-    buckets = max(1, shingles * 3 // 10 // BUCKET_SHINGLES)
+    buckets = max(LEAST_BUCKETS, shingles * 3 // 10 // BUCKET_SHINGLES)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
