@@ -88,5 +88,7 @@ def harvest_region(spark, region: tuple[float, float, float, float], areas_url:
     tiles = tile_grid(boxes.dropna(subset=["min_lon", "min_lat", "max_lon", "max_lat"]))
     staged = as_staged_tiles(fetch_tiles(tiles, tiles_url, f"{stages}/tiles", headers, transport,
                                          backoff=backoff, concurrency=concurrency))
-    gate = completeness(boxes, staged) if require_complete else None
+    # an area whose box has no width or height needs no tiles, so none of its can be missing
+    asked = boxes.filter((F.col("min_lon") < F.col("max_lon")) & (F.col("min_lat") < F.col("max_lat")))
+    gate = completeness(asked, staged) if require_complete else None
     return publish_harvest(staged, ctx, root, completeness=gate, run_key=f"{ctx.key}|{request}")

@@ -67,12 +67,13 @@ def test_boxes_from_recorded_queries(spark):
 
 
 class StandInApi:
-    """Made up for the test: one square area and one listing per tile, at the tile's centre."""
+    """Made up for the test: a square area, one without width, and one listing per tile, at the tile's centre."""
 
     def __call__(self, url, headers, params, timeout):
         if url.endswith("/areas"):
             return 200, ('[{"id": "7", "name": "Square", "geometry": {"type": "Polygon", "coordinates": '
-                         '[[[30.0, 29.0], [30.06, 29.0], [30.06, 29.06], [30.0, 29.06], [30.0, 29.0]]]}}]')
+                         '[[[30.0, 29.0], [30.06, 29.0], [30.06, 29.06], [30.0, 29.06], [30.0, 29.0]]]}}, '
+                         '{"id": "8", "name": "Line", "geometry": {"type": "LineString", "coordinates": [[30.0, 29.0], [30.0, 29.06]]}}]')
         top, left = float(params["topLeft[lat]"]), float(params["topLeft[long]"])
         bottom, right = float(params["bottomRight[lat]"]), float(params["bottomRight[long]"])
         lid = int(round(left * 1000)) * 100000 + int(round(top * 1000))
