@@ -146,3 +146,12 @@ def test_text_likelihood(docs, none, rows, monkeypatch):
         assert got[i]["base_score"] == pytest.approx(base)
         assert got[i]["score"] < 0
     assert language_model.with_text_likelihood(none, F.lit(True), definition).count() == 0
+
+
+def test_score_is_the_same_however_many_words_count_as_frequent(docs, monkeypatch):
+    definition = default_tokenizer("word_bpe_49k.json")
+    found = []
+    for most in (0, 50, 500_000):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", most)
+        found.append({r["doc_id"]: r["score"] for r in language_model.with_text_likelihood(docs, F.col("doc_id") % 3 != 0, definition).collect()})
+    assert found[0] == pytest.approx(found[2]) and found[1] == pytest.approx(found[2])
