@@ -2,7 +2,8 @@
 
 Pages of a host share their frame: the same branches with the same few texts and layouts. All pages of
 a host are merged into one tree of element paths. What a branch says and how it is laid out is rated
-by entropy: 1 where every page has its own, 0 where all pages agree. Branches of low importance are
+by entropy: 1 where every page has its own, 0 where all pages agree. Copies of a page count once, as
+they say nothing about what is frame. Branches of low importance are
 cut from each page, besides those that name themselves as menus, adverts, comments and the like.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,7 +46,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 LEAST_IMPORTANCE = 0.3
 LEAST_PROSE_IMPORTANCE = 0.02
-#: A branch counts as important on so many further pages: few pages, or copies of one, prove little.
+#: A branch counts as important on so many further pages: few pages prove little.
 DOUBT = 10
 
 
@@ -111,7 +113,8 @@ def blocks_of(page: str) -> list[Block]:
 
 
 def _style_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page its texts by path, the layout of each path, and one row for the page itself."""
+    """For each page its texts by path, the layout of each path, and one row for the page itself. All
+    have a hash of the page's blocks, the same for its copies."""
     for batch in batches:
         rows: list[tuple] = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -119,21 +122,24 @@ def _style_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             layout: dict[str, int] = {}
             for block in blocks:
                 layout[block.path] = layout.get(block.path, 0) + 1
-            rows.append((host, "", "page"))
-            rows += {(host, b.path, "text " + b.text) for b in blocks}
-            rows += [(host, path, f"layout {n}") for path, n in layout.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in (zip(*rows) if rows else ([], [], []))], names=["host", "path", "feature"])
+            same = int.from_bytes(blake2b("\n".join(f"{b.path}\n{b.text}" for b in blocks).encode(), digest_size=8).digest(), "little", signed=True)
+            rows.append((host, "", "page", same))
+            rows += {(host, b.path, "text " + b.text, same) for b in blocks}
+            rows += [(host, path, f"layout {n}", same) for path, n in layout.items()]
+        columns = zip(*rows) if rows else ([], [], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.string(), pa.int64()))], names=["host", "path", "feature", "same"])
 
 
 def low_branches(pages: DataFrame) -> DataFrame:
     """``host, low``: for each host a map from element paths to their importance, where that is low.
 
-    The entropy of a path's texts and of its layouts is measured to the base of the number of pages;
+    The entropy of a path's texts and of its layouts is measured to the base of the number of different pages;
     the larger of the two importances counts, drawn towards 1 on small hosts. ``pages`` has ``host`` and ``html``.
     """
-    rows = pages.select("host", "html").dropna().mapInArrow(_style_rows, "host string, path string, feature string")
+    rows = pages.select("host", "html").dropna().mapInArrow(_style_rows, "host string, path string, feature string, same long")
     kind = F.substring_index("feature", " ", 1).alias("kind")
-    seen = rows.groupBy("host", "path", kind, F.xxhash64("feature").alias("feature")).agg(F.count("*").alias("pages"))
+    once = rows.select("host", "path", kind, F.xxhash64("feature").alias("feature"), "same").distinct()
+    seen = once.groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("pages"))
     hosts = seen.filter("kind = 'page'").select("host", F.col("pages").alias("size"))
     common = F.sum(F.col("pages") * F.log("pages")) / F.sum("pages") / F.log(F.greatest(F.first("size"), F.lit(2)))
     rated = seen.filter("kind != 'page'").join(hosts, "host").groupBy("host", "path", "kind").agg((1 - common * F.first("size") / (F.first("size") + DOUBT)).alias("importance"))

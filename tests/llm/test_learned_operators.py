@@ -101,3 +101,13 @@ def test_main_text(spark):
     assert [got[i] for i in range(60)] == [f"Story {i} of the day" for i in range(60)]
     assert (got[100], got[101], got[102], len(got[103])) == ("", "", "Only text", 200_000)
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+def test_main_text_of_copied_pages(spark):
+    page = "<body><{0}><h1>Story {1}</h1><p>All of story {1}</p></{0}></body>"
+    rows = [(i, f"http://{tag}.example/{i}", page.format(tag, 0)) for tag in ("section", "article", "div") for i in range(1_000)]
+    rows += [(i, f"http://mixed.example/{i}", page.format("div", max(0, i - 800))) for i in range(1_000)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = extract_main_text(df).collect()
+    assert len(found) == len(rows)
+    assert all(r["text"] == f"Story {n}\nAll of story {n}" for r in found for n in [max(0, r["page_id"] - 800) if "mixed" in r["url"] else 0])
