@@ -6,12 +6,13 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import decontamination, language_model, similar
-from quarry.llm.bpe import default_tokenizer, with_decoded, with_tokens
+from quarry.llm.bpe import Vocabulary, default_tokenizer, with_decoded, with_tokens
 from quarry.llm.token_files import read_token_files, token_positions, write_token_files
 
 SCHEMA = "doc_id long, text string, score string, tokens string, class string"
@@ -155,3 +156,17 @@ def test_score_is_the_same_however_many_words_count_as_frequent(docs, monkeypatc
         monkeypatch.setattr(language_model, "FREQUENT_WORDS", most)
         found.append({r["doc_id"]: r["score"] for r in language_model.with_text_likelihood(docs, F.col("doc_id") % 3 != 0, definition).collect()})
     assert found[0] == pytest.approx(found[2]) and found[1] == pytest.approx(found[2])
+
+
+def test_word_order_is_learned_from_all_texts(spark):
+    definition = default_tokenizer("word_bpe_49k.json")
+    words = "time year people way day man thing woman life child world school state family student group country problem hand part place case week company".split()
+    pairs = list(zip(words[::2], words[1::2]))
+    texts = spark.createDataFrame([(f" {a} {b}" * 20,) for a, b in pairs], "text string")
+    model = language_model.fit_attention(texts, language_model.word_counts(texts), definition, 1)
+    vocabulary = Vocabulary(definition)
+    for a, b in pairs:
+        ids, bounds = vocabulary.encode(pa.array([f" {a} {b}" * 4, f" {a} {a} {b} {b}" * 2]))
+        chance = model.log10_probabilities(ids, bounds)
+        ends = bounds[1:] + [1, 2]
+        assert chance[: ends[0]].sum() > chance[ends[0] :].sum() + 2
