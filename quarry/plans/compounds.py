@@ -377,17 +377,16 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compounds_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per snapshot of a compound history that went through appends, an upsert, a delete and a
-    rollback: the groups it reads and the rows its own write added and removed."""
+    """Per snapshot of the whole compound history, whose latest run came as an append and went through
+    an upsert, a delete and a rollback: the groups it reads and the rows its own write added and removed."""
     runs = _runs(spark, root)
     last = runs.agg(F.max("run_id")).first()[0]
-    t = H.VersionedTable(spark, new_work_dir(spark, "compounds-storage"), PARTITION_KEYS)
-    t.refresh(runs.filter(F.col("run_id") == last - 1), dt.datetime(2025, 11, 1, 2, tzinfo=dt.timezone.utc))
+    t = load_history(runs.filter(F.col("run_id") < last), new_work_dir(spark, "compounds-storage"))
     batch = runs.filter(F.col("run_id") == last)
-    t.append(batch)
+    appended = t.append(batch)
     t.upsert(batch.filter(F.col("status") == "delivered"), ["id"])
     t.delete_where(F.col("min_price") > 10_000_000)
-    t.rollback(2)
+    t.rollback(appended.snapshot_id)
     return t.storage_report()
 
 

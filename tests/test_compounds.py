@@ -122,8 +122,10 @@ def test_price_jumps_match_sql(spark, sf001):
 def test_snapshot_report_counts(spark, sf001):
     rep = {r["snapshot_id"]: r for r in C.compounds_snapshot_report(spark, sf001).collect()}
     runs = C._runs(spark, sf001)
-    n23, n24 = runs.filter("run_id = 23").count(), runs.filter("run_id = 24").count()
-    assert rep[1]["row_count"] == n23 and rep[2]["rows_inserted"] == n24 and rep[2]["row_count"] == n23 + n24
-    assert rep[3]["row_count"] == rep[2]["row_count"] - rep[3]["rows_deleted"] + rep[3]["rows_inserted"]
-    assert rep[4]["rows_inserted"] == 0 and rep[4]["row_count"] == rep[3]["row_count"] - rep[4]["rows_deleted"]
-    assert rep[5]["operation"] == "rollback:2" and rep[5]["row_count"] == rep[2]["row_count"]
+    n = {r["run_id"]: r["count"] for r in runs.groupBy("run_id").count().collect()}
+    assert sorted(rep) == list(range(1, 28)) and sorted(n) == list(range(1, 25))
+    assert all(rep[k]["row_count"] == rep[k]["rows_inserted"] == n[k] for k in range(1, 24))
+    assert rep[24]["rows_inserted"] == n[24] and rep[24]["row_count"] == n[23] + n[24]
+    assert rep[25]["row_count"] == rep[24]["row_count"] - rep[25]["rows_deleted"] + rep[25]["rows_inserted"]
+    assert rep[26]["rows_inserted"] == 0 and rep[26]["row_count"] == rep[25]["row_count"] - rep[26]["rows_deleted"]
+    assert rep[27]["operation"] == "rollback:24" and rep[27]["row_count"] == rep[24]["row_count"]
