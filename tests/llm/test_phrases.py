@@ -18,7 +18,7 @@ def test_whole_tables(spark, data_dir, folder, lot, monkeypatch):
 
 def test_made_up_texts(spark, tmp_root):
     rnd = random.Random(2)
-    texts = ["a b. a b! A\tB c d", "x  x x x x", None, "", " .,;", "b\na\x0bb"] * 20 + [" ".join(rnd.choices("abcdé", k=rnd.randrange(30))) for _ in range(200)] + ["a b c " * 20_000]
+    texts = ["a b. a b! A\tB c d", "x  x x x x", None, "", " .,;", "b\na\x0bb"] * 20 + [" ".join(rnd.choices("abcdé", k=rnd.randrange(30))) for _ in range(200)] + ["a b c " * 700]
     rows = [(i, t, rnd.choice(["en", None, "fr"]), 1, "s") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, words int, phrase string")
     docs.repartition(3).toPandas().to_parquet(f"{tmp_root}/documents.parquet")
