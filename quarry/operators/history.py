@@ -5,6 +5,7 @@ Layout under a table root::
     data/write=<token>/snapshot_id=<n>/<partition keys>/part-*.parquet   rows a write inserted
     deletes/write=<token>/snapshot_id=<n>/part-*.parquet                   rows a write removed
     log/<n>.json                                                           one entry per snapshot
+    finished/<n>.json                                                      runs up to snapshot n whose entries are gone
 
 Every inserted row carries ``_row``, unique within its write, so ``(snapshot_id, _row)``
 identifies it for later deletes. A log entry lists the insert and delete groups whose
@@ -24,7 +25,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -294,7 +295,8 @@ class VersionedTable:
         empties its slot. Runs that are in the log already are skipped, so a load can be repeated.
         Only the list of runs reaches the driver; all rows are written by a single job.
         """
-        known = {e.run_key for e in self.entries()}
+        past = self.finished_runs() + self.entries()
+        known = {e.run_key for e in past}
         runs = versions.select(version, F.unix_micros("created").alias("at"), "slot").orderBy("at", version).collect()
         runs = [(r, f"{version}={r[0]}") for r in runs if f"{version}={r[0]}" not in known]
         if not runs:
@@ -306,7 +308,7 @@ class VersionedTable:
         self._write_tagged(df.join(ids, df[version] == ids["__v"]), columns, token)
         written = set(storage.list_dirs(self.spark, f"{self.data_root}/write={token}"))
         groups = list(last.inserts) if last else []
-        filled = {e.slot: {g for g in e.inserts if g.endswith(f"/{SNAP}={e.snapshot_id}")} for e in self.entries() if e.slot is not None}
+        filled = {e.slot: {g for g in e.inserts if g.endswith(f"/{SNAP}={e.snapshot_id}")} for e in past if e.slot is not None}
         schema, out = df.select(*columns).schema.json(), []
         for i, (run, key) in enumerate(runs):
             own = f"{SNAP}={first + i}"
@@ -450,23 +452,44 @@ class VersionedTable:
                                                 "row_count bigint")
 
     def find_run(self, run_key: str) -> LogEntry | None:
-        """The snapshot a run with this key already logged, if any (makes reruns idempotent)."""
-        for e in self.entries():
+        """The snapshot a run with this key already logged, if any (makes reruns idempotent).
+
+        Retention may have removed that snapshot since; ``read_after`` reads either."""
+        for e in self.entries() + self.finished_runs():
             if e.run_key == run_key:
                 return e
         return None
 
-    def retain_last(self, n: int = 12) -> list[int]:
+    def read_after(self, entry: LogEntry) -> DataFrame:
+        """The table as a write left it, or as it is now if retention has removed that snapshot."""
+        return self.read(entry.snapshot_id if entry.snapshot_id in {e.snapshot_id for e in self.entries()} else None)
+
+    def finished_runs(self) -> list[LogEntry]:
+        """Runs whose log entries retention has removed: their keys, slots and own rows' groups."""
+        fs, p = storage._fs(self.spark, f"{self.root}/finished")
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        logged = {e.snapshot_id for e in self.entries()}
+        # a retention that stopped halfway has left some entries in the log too
+        return [e for text in json.loads(storage.read_text(self.spark, f"{self.root}/finished/{max(names)}")) if (e := LogEntry.from_json(text)).snapshot_id not in logged] if names else []
+
+    def retain_last(self, n: int = 12, remember_runs: bool = True) -> list[int]:
         """Keep the newest ``n`` snapshots; remove older log entries and the data folders no kept one lists.
 
         Log entries go first, so a removed snapshot cannot be read while its files are deleted.
-        Only folders listed in this table's own log are removed. Returns the removed ids.
+        Only folders listed in this table's own log are removed. Returns the removed ids. Finished runs
+        are remembered, so that repeating one changes nothing; a stream, which only ever repeats its
+        last batch, can do without.
         """
         entries = self.entries()
         if len(entries) <= n:
             return []
         kept, gone = entries[-n:], entries[:-n]
         needed = {g for e in kept for g in e.inserts} | {("D", g) for e in kept for g in e.deletes}
+        runs = [e for e in gone if e.run_key is not None]
+        if runs and remember_runs:
+            own = [replace(e, inserts=[g for g in e.inserts if g.endswith(f"/{SNAP}={e.snapshot_id}")], deletes=[], schema_json="") for e in runs]
+            known = json.dumps([e.to_json() for e in self.finished_runs() + own])
+            storage.write_text(self.spark, f"{self.root}/finished/{gone[-1].snapshot_id:020d}.json", known)
         for e in gone:
             storage.delete(self.spark, f"{self.log_root}/{e.snapshot_id:020d}.json")
         for e in gone:

@@ -117,7 +117,7 @@ def publish_countries(pulls: DataFrame, ctx: RunContext, root: str) -> Countries
     if entry is None:
         rows = shape_countries(latest_pull(pulls), ctx)
         entry = table.refresh(rows, ctx.utc_time, run_key=ctx.key, sort_within=[F.desc("population")])
-    published = table.read(entry.snapshot_id)
+    published = table.read_after(entry)
     metadata = files.export_metadata(published, f"{root}/metadata/snapshot={entry.snapshot_id}", ctx.dataset_id,
                                      ctx.dataset_name, ctx.base_path, ctx.catalog_file, ctx.utc_time, ctx.note)
     return CountriesRun(table, published, metadata, run_summary(table, ctx))

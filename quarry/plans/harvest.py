@@ -233,7 +233,7 @@ def publish_harvest(
             table._write_rows(rows, F.lit(-1).cast("bigint"), "stopped-" + run)
             raise HarvestStopped("stopped while writing")
         entry = table.refresh(rows, ctx.utc_time, run_key=run_key)
-    published = table.read(entry.snapshot_id)
+    published = table.read_after(entry)
     metadata = files.export_metadata(published, f"{root}/metadata/snapshot={entry.snapshot_id}", ctx.dataset_id,
                                      ctx.dataset_name, ctx.base_path, ctx.catalog_file, ctx.utc_time, ctx.note)
     summary = run_summary(table, ctx)

@@ -70,7 +70,7 @@ def idempotent(table: VersionedTable, name: str, apply: Callable[[DataFrame, str
         finally:
             batch.unpersist()
         if retain is not None and len(table.entries()) > retain:
-            table.retain_last(retain)
+            table.retain_last(retain, remember_runs=False)
     return run
 
 
