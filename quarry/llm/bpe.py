@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +159,12 @@ class Vocabulary:
         return " ".join(self.tokens[ids].tolist())
 
 
+@lru_cache(maxsize=1)
+def vocabulary(definition: str) -> Vocabulary:
+    """The vocabulary of a tokenizer file, one for each worker process: its known words serve all tasks."""
+    return Vocabulary(definition)
+
+
 def default_tokenizer(name: str) -> str:
     """The definition of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -170,12 +177,9 @@ def with_tokens(docs: DataFrame, definition: str, keep: list[str] | None = None)
     ``definition`` is the text of a tokenizer file. Special tokens in a text get their own ids, and
     none are added. ``keep`` names the columns that stay (default: all).
     """
-    made: list[Vocabulary] = []
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        if not made:
-            made.append(Vocabulary(definition))
-        ids, bounds = made[0].encode(column)
+        ids, bounds = vocabulary(definition).encode(column)
         return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))]
 
     return with_text_columns(docs, compute, "tokens array<int>", keep=keep)
@@ -183,12 +187,10 @@ def with_tokens(docs: DataFrame, definition: str, keep: list[str] | None = None)
 
 def with_decoded(tokens: DataFrame, definition: str, keep: list[str] | None = None) -> DataFrame:
     """``tokens`` with the column ``decoded``: the text of its ``tokens``; null and no ids give an empty text."""
-    made: list[Vocabulary] = []
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        if not made:
-            made.append(Vocabulary(definition))
-        return [pa.array([made[0].decode(np.asarray(ids.values)) if ids.is_valid else "" for ids in column], pa.string())]
+        known = vocabulary(definition)
+        return [pa.array([known.decode(np.asarray(ids.values)) if ids.is_valid else "" for ids in column], pa.string())]
 
     return with_text_columns(tokens, compute, "decoded string", ["tokens"], keep)
 
@@ -196,17 +198,15 @@ def with_decoded(tokens: DataFrame, definition: str, keep: list[str] | None = No
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number and fingerprints of every document's ids and of the text decoded from them."""
     definition = default_tokenizer("word_bpe_49k.json")
-    made: list[Vocabulary] = []
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        if not made:
-            made.append(Vocabulary(definition))
-        ids, bounds = made[0].encode(column)
-        numbers = np.array([str(i) for i in range(len(made[0].tokens))], object)
+        known = vocabulary(definition)
+        ids, bounds = known.encode(column)
+        numbers = np.array([str(i) for i in range(len(known.tokens))], object)
         digests = []
         for a, b in zip(bounds[:-1], bounds[1:]):
             own = ids[a:b]
-            digests.append([hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(numbers[own].tolist()), made[0].decode(own))])
+            digests.append([hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(numbers[own].tolist()), known.decode(own))])
         return [pa.array(np.diff(bounds), pa.int64()), pa.array([d[0] for d in digests], pa.string()), pa.array([d[1] for d in digests], pa.string())]
 
     return with_text_columns(read_table(spark, root, "documents"), compute, "n_tokens long, ids_sha256 string, decoded_sha256 string", keep=["doc_id"])

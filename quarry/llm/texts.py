@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 1 << 21
+PART_BYTES = 1 << 23
 
 
 def lower_table() -> np.ndarray:
@@ -150,9 +151,9 @@ def sums_by(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def with_text_columns(
     df: DataFrame, compute: Callable[..., Sequence[pa.Array]], added: str, inputs: Sequence[str] = ("text",), keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Columns computed from whole texts, a batch of rows at a time.
+    """Columns computed from whole texts, some rows of about ``PART_BYTES`` at a time.
 
-    ``compute`` gets the ``inputs`` of a batch as arrays and returns an array for each column of the
+    ``compute`` gets the ``inputs`` of these rows as arrays and returns an array for each column of the
     schema ``added``. ``keep`` names the input columns that stay (default: all). Where an input column
     has the name of an added one, the added one takes its place.
     """
@@ -163,9 +164,11 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = dict(zip(read, batch.columns))
-            made = compute(*(columns[c] for c in inputs))
-            yield pa.RecordBatch.from_arrays([*(columns[c] for c in keep), *made], names=[*keep, *new.names])
+            rows = max(1, len(batch) * PART_BYTES // max(batch.nbytes, PART_BYTES))
+            for first in range(0, len(batch), rows):
+                columns = dict(zip(read, batch[first : first + rows].columns))
+                made = compute(*(columns[c] for c in inputs))
+                yield pa.RecordBatch.from_arrays([*(columns[c] for c in keep), *made], names=[*keep, *new.names])
 
     return df.select(*read).mapInArrow(run, schema)
 
@@ -179,22 +182,28 @@ def gathered(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tupl
 
 
 class Known:
-    """Number lists by hash that a task has already made, for words that come again."""
+    """Number lists by hash that a worker has already made, for words that come again."""
 
-    LIMIT = 2_000_000
+    LIMIT = 1_500_000
+    MADE_AT_ONCE = 150_000
 
     def __init__(self) -> None:
         self.hashes, self.values, self.bounds = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def get(self, hashes: np.ndarray, make: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        """``values, bounds`` of different ascending hashes; ``make`` gets the places of new ones."""
+        """``values, bounds`` of different ascending hashes; ``make`` gets the places of new ones, some at a time."""
         if len(self.hashes) > self.LIMIT:
             self.__init__()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero((at == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[at] != hashes))
         if len(new):
-            values, bounds = make(new)
+            values, sizes = [self.values], [np.diff(self.bounds)]
+            for first in range(0, len(new), self.MADE_AT_ONCE):
+                own, bounds = make(new[first : first + self.MADE_AT_ONCE])
+                values.append(own)
+                sizes.append(np.diff(bounds))
             both = np.concatenate([self.hashes, hashes[new]])
             order = np.argsort(both, kind="stable")
-            self.values, self.bounds = gathered(np.concatenate([self.values, values]), np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]]), order)
+            self.values, self.bounds = gathered(np.concatenate(values), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), order)
             self.hashes = both[order]
         return gathered(self.values, self.bounds, np.searchsorted(self.hashes, hashes))

@@ -9,6 +9,7 @@ document id, by which a reader skips what it does not look for.
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +71,8 @@ class ChunkEncoder:
             words, lengths = word_spans(data, offsets, spaced_words())
             ends = words + lengths
             tails = offsets[1:][np.diff(offsets) > 0]
-            ends = np.unique(np.concatenate([ends, tails]))  # white space at the end of a text is a chunk too
+            ends = np.sort(np.concatenate([ends, tails]), kind="stable")  # white space at the end of a text is a chunk too
+            ends = ends[np.append(True, ends[1:] != ends[:-1])[: len(ends)]]
             begins = np.concatenate([[0], ends[:-1]])[: len(ends)]
             hashes, first, chunk = np.unique(span_hashes(data, begins, ends - begins), return_index=True, return_inverse=True)
             raw = data.tobytes()
@@ -94,18 +96,21 @@ class ChunkEncoder:
         return np.concatenate(made), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(definition: str) -> ChunkEncoder:
+    """The encoder of a tokenizer file, one for each worker process: its known chunks serve all tasks."""
+    return ChunkEncoder(definition)
+
+
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
     """Write ``doc_id, ids`` of every document to a new folder of ORC files in ascending order of ``doc_id``.
 
     Each document ends with ``end_id``, which is all that null and empty texts have. Documents without
     an id come first. Rows that repeat an id all stay.
     """
-    made: list[ChunkEncoder] = []
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        if not made:
-            made.append(ChunkEncoder(definition))
-        ids, bounds = made[0].encode(column)
+        ids, bounds = chunk_encoder(definition).encode(column)
         ends = bounds[1:] + np.arange(len(column))
         closed = np.full(len(ids) + len(column), end_id, np.int32)
         inside = np.ones(len(closed), bool)
