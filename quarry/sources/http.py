@@ -108,7 +108,7 @@ def http_fetch(
     return src.mapInPandas(fn, schema).drop("__params")
 
 
-def decimal_text(c: Column, scale: int = 16) -> Column:
+def decimal_text(c: Column, scale: int = 24) -> Column:
     """A coordinate as plain decimal text (never scientific notation) for request parameters."""
     text = c.cast(f"decimal(38,{scale})").cast("string")
     return F.when(F.instr(text, ".") > 0, F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
