@@ -27,6 +27,7 @@ from quarry.sources.tables import read_table
 PHRASES_AT_ONCE = 1_000_000
 WIDEST = 4
 DIGIT = 11  # bits of a word's number that one step through the trie reads
+ROOM = 1 << 16  # places by which the array grows for a large family
 ENDS = b".,;:!?\n\v\f\r"
 NO_LANGUAGE = "und"
 
@@ -63,16 +64,17 @@ class PhraseTrie:
         parent, digits = pairs >> 32, pairs & 0xFFFFFFFF
         first = np.flatnonzero(np.append(True, parent[1:] != parent[:-1]))
         sizes = np.diff(np.append(first, len(pairs)))
-        self._make_room(len(pairs))
+        self._lengthen(max(0, len(pairs) * 5 // 4 + (2 << DIGIT) - int((self.owner == -1).sum())))
         few = sizes <= 4
         for f, n in sorted(zip(first[~few].tolist(), sizes[~few].tolist()), key=lambda x: -x[1]):
             own = digits[f : f + n]
-            while True:  # some places at random, then a larger array
-                tried = self.rng.integers(0, len(self.owner) - (1 << DIGIT), 32)
+            while True:  # some places at random, most near the end, where most are free; then a longer array
+                end = len(self.owner) - (1 << DIGIT)
+                tried = np.append(self.rng.integers(0, end, 16), self.rng.integers(max(0, end - ROOM), end, 48))
                 fits = np.flatnonzero((self.owner[tried[:, None] + own] == -1).all(axis=1))
                 if len(fits):
                     break
-                self._make_room(len(self.owner))
+                self._lengthen(ROOM)
             self._settle(parent[f], own, tried[fits[0]])
         rest = np.flatnonzero(np.repeat(few, sizes))
         while len(rest):  # all small families at once; those that meet another try again
@@ -87,16 +89,14 @@ class PhraseTrie:
             stuck = np.bincount(family[bad], minlength=len(tried)) > 0
             good = ~stuck[family]
             self._settle(of[good], digits[rest[good]], tried[family[good]])
-            if stuck.mean() > 0.8:
-                self._make_room(len(self.owner))
+            if stuck.mean() > 0.9:
+                self._lengthen(len(self.owner) // 8)
             rest = rest[~good]
         return (self.base[state] + digit).astype(np.int32)
 
-    def _make_room(self, more: int) -> None:
-        more = 2 * more + (2 << DIGIT)
-        if (self.owner == -1).sum() < more:
-            self.base = np.append(self.base, np.zeros(more, np.int32))
-            self.owner = np.append(self.owner, np.full(more, -1, np.int32))
+    def _lengthen(self, more: int) -> None:
+        self.base = np.append(self.base, np.zeros(more, np.int32))
+        self.owner = np.append(self.owner, np.full(more, -1, np.int32))
         self.owner[0] = -2  # the root is nobody's child
 
     def _settle(self, parent, digits: np.ndarray, base) -> None:
@@ -134,7 +134,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         codes = batch["lang"].dictionary_encode().indices.to_numpy()
         opens = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else []
         for a, b in zip(opens, np.append(opens[1:], len(codes))):
-            for _, _, data, offsets in text_slices(batch["text"][a:b], 1 << 23):
+            for _, _, data, offsets in text_slices(batch["text"][a:b]):
                 words = words_of(data, offsets, alphabet)
                 n = len(words.hashes)
                 passed = np.cumsum(cut[data], dtype=np.int32)
