@@ -13,6 +13,7 @@ from quarry.operators.checks import check_freshness
 from quarry.operators.dedup import distinct_rows, latest_per_key
 from quarry.operators.history import LogEntry, VersionedTable, changes, utc
 from quarry.session import new_work_dir
+from quarry.sources.clustered import may_match, row_groups, write_clustered
 from quarry.sources.tables import read_table
 
 KEY = ["station_id", "date"]
@@ -74,6 +75,28 @@ def hot_readings_range(spark: SparkSession, root: str) -> DataFrame:
     return hot_readings(readings_latest_per_day(spark, root), 30.0, dt.date(2024, 6, 1), dt.date(2024, 8, 31))
 
 
+def filter_costs(series: DataFrame, path: str, threshold: float, start: dt.date, end: dt.date) -> DataFrame:
+    """Publish ``series`` clustered by date and temperature to the new folder ``path``, and report what filters read of it.
+
+    One row for a filter on the days from ``start`` to ``end``, one for temperatures above ``threshold``, and one
+    for both: the rows that match, and those of all row groups that their recorded values don't rule out.
+    """
+    write_clustered(series, path, {"date": F.unix_date("date"), "temperature_c": F.col("temperature_c")})
+    published, groups = series.sparkSession.read.parquet(path), row_groups(series.sparkSession, path, ["date", "temperature_c"])
+    days, warm = F.col("date").between(F.lit(start), F.lit(end)), F.coalesce(F.col("temperature_c") > threshold, F.lit(False))
+    near_days, near_warm = may_match("date", start, end), may_match("temperature_c", above=threshold)
+    names = ("date", "temperature", "both")
+    matches = published.agg(F.count("*").alias("total_rows"), *[F.count_if(c).alias(f"m_{n}") for n, c in zip(names, (days, warm, days & warm))])
+    read = groups.agg(*[F.coalesce(F.sum(F.when(c, F.col("rows"))), F.lit(0)).alias(f"r_{n}") for n, c in zip(names, (near_days, near_warm, near_days & near_warm))])
+    rows = ", ".join(f"'{n}', m_{n}, r_{n}" for n in names)
+    return matches.join(F.broadcast(read)).selectExpr("total_rows", f"stack(3, {rows}) as (filter, matches, rows_read)").select("filter", "total_rows", "matches", "rows_read")
+
+
+def series_clustered_publish(spark: SparkSession, root: str) -> DataFrame:
+    """What three typical filters read of the measurement series when it is published for them."""
+    return filter_costs(readings_latest_per_day(spark, root), f"{new_work_dir(spark, 'series-clustered')}/series", 30.0, dt.date(2024, 6, 1), dt.date(2024, 8, 31))
+
+
 def monthly_climate(series: DataFrame) -> DataFrame:
     """Per station and month: days, temperature statistics and total precipitation."""
     return series.groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
