@@ -1,10 +1,9 @@
 """Word pairs, triples and quadruples that belong together, by how often their parts occur alone.
 
-A phrase can only be frequent if its beginning is. So frequent phrases are found width by width: those
+A phrase can only be frequent if its beginning is. So frequent phrases are counted width by width: those
 of one width go to the tasks as a double-array trie, all positions of the texts advance through it
-together, a word at a time, and the words that follow the accepting states make the next width's
-candidates. That search doesn't tell languages apart. A last trie with the candidates of all widths
-then counts them in each language.
+together, a word at a time, and the accepting states are counted with each word that follows. The
+sums over all tasks are the counts of the next width, in each language.
 
 A trie holds a bounded number of phrases; more of them are dealt over several tries, each with a pass
 of its own over the texts.
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import mixed, spaced_words, text_slices, words_of
+from quarry.llm.texts import mixed, row_parts, spaced_words, text_slices, words_of
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -129,7 +128,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     cut = np.zeros(256, bool)
     cut[list(ENDS)] = True
     alphabet = spaced_words() & ~cut
-    for batch in batches:
+    for batch in (part for whole in batches for part in row_parts(whole)):
         batch = batch.sort_by("lang")
         codes = batch["lang"].dictionary_encode().indices.to_numpy()
         opens = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else []
@@ -154,7 +153,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             found, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
             raw = data.tobytes()
             letters = [raw[a : a + n].lower() for a, n in zip(words.starts[first].tolist(), words.lengths[first].tolist())]
-            columns = [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(letters, pa.binary()), pa.array(times)]
+            columns = [pa.repeat(pa.scalar(lang, pa.string()), len(found)), pa.array(found.view(np.int64)), pa.array(letters, pa.binary()), pa.array(times)]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "letters", "times"])
 
     rows = texts.mapInArrow(count, "lang string, word long, letters binary, times long")
@@ -162,71 +161,42 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _tries(phrases: DataFrame) -> Iterator[tuple[pa.ListArray, PhraseTrie]]:
-    """The phrases (``words``), a bounded number at a time, and a trie of each lot."""
-    lots = 1 + phrases.count() // PHRASES_AT_ONCE
+    """The different phrases (``words``) of all languages, a bounded number at a time, and a trie of each lot."""
+    different = phrases.select("words").distinct()
+    lots = 1 + different.count() // PHRASES_AT_ONCE
     for lot in range(lots):
-        table = phrases.filter(F.pmod(F.xxhash64("words"), F.lit(lots)) == lot).select("words").toArrow()
-        own = table["words"].combine_chunks()
-        yield own, PhraseTrie(own)
+        own = different.filter(F.pmod(F.xxhash64("words"), F.lit(lots)) == lot).toArrow()["words"].combine_chunks()
+        if len(own):
+            yield own, PhraseTrie(own)
 
 
 def _longer(texts: DataFrame, phrases: DataFrame, least: int) -> DataFrame:
-    """``words`` of the phrases that begin with one of ``phrases``, have one word more, and occur at least ``least`` times."""
+    """``lang, words, times`` of the phrases that begin with one of ``phrases``, have one word more, and
+    occur at least ``least`` times in a language."""
     found = []
     for own, trie in _tries(phrases):
 
         def follow(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
-            for _, words, left, _ in _pieces(batches):
+            for lang, words, left, _ in _pieces(batches):
                 *_, (at, phrase) = trie.advance(words.hashes, left)
                 more = left[at] > trie.widest
                 phrase, word = phrase[more], words.hashes[at[more] + trie.widest]
                 _, first, times = np.unique(mixed(word + phrase.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(phrase[first]), pa.array(word[first].view(np.int64)), pa.array(times)], names=["phrase", "word", "times"])
+                columns = [pa.repeat(pa.scalar(lang, pa.string()), len(first)), pa.array(phrase[first]), pa.array(word[first].view(np.int64)), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "word", "times"])
 
         def join(batches: Iterator[pa.RecordBatch], own=own) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 begun = own.take(batch["phrase"]).flatten().to_numpy().reshape(len(batch), -1)
                 whole = np.column_stack([begun, batch["word"].to_numpy()])
                 lists = pa.ListArray.from_arrays(np.arange(len(whole) + 1, dtype=np.int32) * whole.shape[1], whole.ravel())
-                yield pa.RecordBatch.from_arrays([lists], names=["words"])
+                yield pa.RecordBatch.from_arrays([batch["lang"], lists, batch["times"]], names=["lang", "words", "times"])
 
-        if len(own):
-            often = texts.mapInArrow(follow, "phrase int, word long, times long").groupBy("phrase", "word").agg(F.sum("times").alias("times")).filter(F.col("times") >= least)
-            found.append(often.select("phrase", "word").mapInArrow(join, "words array<long>"))
+        counts = texts.mapInArrow(follow, "lang string, phrase int, word long, times long").groupBy("lang", "phrase", "word").agg(F.sum("times").alias("times"))
+        found.append(counts.filter(F.col("times") >= least).mapInArrow(join, "lang string, words array<long>, times long"))
     return reduce(DataFrame.unionByName, found) if found else phrases.limit(0)
 
 
-def _counted(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``lang, words, times`` of the ``phrases`` (``words``, of any widths) in each language that has them."""
-    found = []
-    for own, trie in _tries(phrases):
-
-        def count(batches: Iterator[pa.RecordBatch], trie=trie, size=len(own)) -> Iterator[pa.RecordBatch]:
-            total: dict[str, np.ndarray] = {}
-            for lang, words, left, _ in _pieces(batches):
-                for _, phrase in trie.advance(words.hashes, left):
-                    seen, times = np.unique(phrase, return_counts=True) if len(phrase) < size else (slice(None), np.bincount(phrase, minlength=size))
-                    if lang not in total and len(total) >= 8:  # bounds the memory of many languages
-                        yield from sums(total)
-                        total.clear()
-                    total.setdefault(lang, np.zeros(size, np.int64))[seen] += times
-            yield from sums(total)
-
-        def sums(total: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for lang, times in total.items():
-                seen = np.flatnonzero(times)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(times[seen])], names=["lang", "phrase", "times"])
-
-        def named(batches: Iterator[pa.RecordBatch], own=own) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_arrays([batch["lang"], own.take(batch["phrase"]), batch["times"]], names=["lang", "words", "times"])
-
-        if len(own):
-            added = texts.mapInArrow(count, "lang string, phrase int, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
-            found.append(added.mapInArrow(named, "lang string, words array<long>, times long"))
-    return reduce(DataFrame.unionByName, found) if found else phrases.select(F.lit("").alias("lang"), "words", F.lit(0).cast("long").alias("times")).limit(0)
-
-
 def collocations(docs: DataFrame, least: int = 30, most: int = 2_000, inside: int = 80) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the ``most`` tightest phrases of two to four words in each language.
 
@@ -245,13 +215,13 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2_000, inside: in
         return spark.read.parquet(f"{path}/{name}")
 
     words = written(_word_counts(texts), "words")
-    often = words.groupBy("word").agg(F.sum("times").alias("times"), F.first("letters").alias("letters")).filter(F.col("times") >= least)
-    widths = [written(often.select(F.array("word").alias("words")), "width-1")]
+    often = words.filter(F.col("times") >= least)
+    widths = [written(often.select("lang", F.array("word").alias("words"), "times"), "width-1")]
     for width in range(2, WIDEST + 1):
         widths.append(written(_longer(texts, widths[-1], least), f"width-{width}"))
-    counts = written(_counted(texts, reduce(DataFrame.unionByName, widths)), "counts")
+    counts = reduce(DataFrame.unionByName, widths)
 
-    found = counts.filter((F.size("words") > 1) & (F.col("times") >= least)).withColumnRenamed("times", "a")
+    found = reduce(DataFrame.unionByName, widths[1:]).withColumnRenamed("times", "a")
     size = F.size("words")
     longer = found.filter(size > 2).select("lang", F.col("a").alias("longer"), "words", F.explode(F.sequence(F.lit(2), size - 1)).alias("width"))
     parts = longer.select("lang", "longer", F.explode(F.transform(F.sequence(F.lit(1), size - F.col("width") + 1), lambda i: F.slice("words", i, F.col("width")))).alias("words"))
@@ -265,7 +235,7 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2_000, inside: in
     score = F.expr("(cast(2000000 as decimal(7, 0)) * a) div (l + r)").alias("score")  # in decimals: the product may pass 64 bits
     scored = cuts.groupBy("lang", "words", "a").agg(F.min(F.struct(score, "k", "l", "r")).alias("cut"))
 
-    spelled = scored.select("lang", "words", F.posexplode("words").alias("place", "word")).join(often.select("word", "letters"), "word")
+    spelled = scored.select("lang", "words", F.posexplode("words").alias("place", "word")).join(often.select("lang", "word", "letters"), ["lang", "word"])
     spelled = spelled.groupBy("lang", "words").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "letters"))), lambda w: w["letters"]), " ").alias("phrase"))
     ranked = scored.join(spelled, ["lang", "words"]).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

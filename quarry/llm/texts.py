@@ -51,6 +51,13 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         first = last
 
 
+def row_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in turn, about ``PART_BYTES`` at a time."""
+    rows = max(1, len(batch) * PART_BYTES // max(batch.nbytes, PART_BYTES))
+    for first in range(0, len(batch), rows):
+        yield batch[first : first + rows]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """64-bit values spread evenly, equal for equal input."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -164,9 +171,8 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, len(batch) * PART_BYTES // max(batch.nbytes, PART_BYTES))
-            for first in range(0, len(batch), rows):
-                columns = dict(zip(read, batch[first : first + rows].columns))
+            for part in row_parts(batch):
+                columns = dict(zip(read, part.columns))
                 made = compute(*(columns[c] for c in inputs))
                 yield pa.RecordBatch.from_arrays([*(columns[c] for c in keep), *made], names=[*keep, *new.names])
 
