@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import Words, plain_words, shingles_of, text_slices, with_text_columns, words_of
+from quarry.llm.texts import Words, distinct_sets, gathered, plain_words, shingles_of, text_slices, with_text_columns, words_of
 from quarry.sources.tables import read_table
 
 BLOCK_WORDS = 1_000_000
@@ -27,11 +27,12 @@ FILTER_BITS = 22
 
 
 class Windows(NamedTuple):
-    """The windows of a block of items, and the shingle by which each is found."""
+    """The different windows of a block of items, and the shingle by which each is found."""
 
     items: list[str | None]
     words: np.ndarray  # of all items, one after the other
-    item: np.ndarray
+    item: np.ndarray  # the items of each window, one window after the other
+    item_bounds: np.ndarray
     start: np.ndarray  # first word of each window in ``words``
     length: np.ndarray
     shingle: np.ndarray  # hash of the rarest shingle, ascending
@@ -94,6 +95,9 @@ def _windows(docs: DataFrame, rows: list, width: int) -> Windows:
     start = np.concatenate([np.arange(max(n - width + 1, 1)) + b for n, b in zip(sizes, bounds)])
     length = np.minimum(sizes[item], width)
     own = Words(words, bounds, bounds, bounds)
+    _, first, window = np.unique(shingles_of(own, width)[0], return_index=True, return_inverse=True)
+    item, item_bounds = distinct_sets(item, window, len(first))
+    start, length = start[first], length[first]
     widths = sorted({int(min(SHINGLE, n)) for n in length})
     by_width = _shingles_by_width(own, widths)
     wanted = np.unique(np.concatenate([v for v, _ in by_width.values()]))
@@ -109,7 +113,7 @@ def _windows(docs: DataFrame, rows: list, width: int) -> Windows:
             better = fits[often[start[fits] + shift] < least[fits]]
             shingle[better], offset[better], least[better] = value[start[better] + shift], shift, often[start[better] + shift]
     order = np.argsort(shingle, kind="stable")
-    return Windows([r["item_id"] for r in rows], words, item[order], start[order], length[order], shingle[order], offset[order])
+    return Windows([r["item_id"] for r in rows], words, *gathered(item, item_bounds, order), start[order], length[order], shingle[order], offset[order])
 
 
 def _occurrences(words: Words, windows: Windows, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,10 +171,12 @@ def _mark(windows: Windows):
             text_of = np.searchsorted(words.bounds, opens, "right") - 1
             flat = (np.stack([opens, closes], 1) - words.bounds[text_of][:, None]).ravel()
             spans.append((flat, 2 * np.bincount(text_of, minlength=last_row - first_row)))
-            pairs = np.unique(np.stack([own, windows.item[window]], 1), axis=0)
-            for row in range(last_row - first_row):
-                here = pairs[np.searchsorted(pairs[:, 0], row) : np.searchsorted(pairs[:, 0], row, "right"), 1]
-                names = {windows.items[i] for i in here} - {None} | set(known[first_row + row].as_py())
+            n_rows = last_row - first_row
+            different, bounds = distinct_sets(window, own, n_rows)
+            item, item_bounds = gathered(windows.item, windows.item_bounds, different)
+            item, bounds = distinct_sets(item, np.repeat(np.repeat(np.arange(n_rows), np.diff(bounds)), np.diff(item_bounds)), n_rows)
+            for row in range(n_rows):
+                names = {windows.items[i] for i in item[bounds[row] : bounds[row + 1]]} - {None} | set(known[first_row + row].as_py())
                 items.append(sorted(names))
             counts.append(words.counts)
             hits.append(np.diff(np.concatenate([[0], np.cumsum(hit)])[words.bounds]))
@@ -200,7 +206,7 @@ def with_benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 13, keep
     found = docs.select(*dict.fromkeys([*keep, "text"])).withColumns({"hit_spans": F.array().cast("array<long>"), "item_ids": F.array().cast("array<string>")})
     for block in range(blocks):
         rows = cut.filter(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
-        windows = _windows(docs, rows, width) if rows else Windows([], *[np.zeros(0, np.int64)] * 4, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        windows = _windows(docs, rows, width) if rows else Windows([], np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(1, np.int64), *[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64), np.zeros(0, np.int64))
         left = [*keep, "text"] if block + 1 < blocks else keep
         found = with_text_columns(found, _mark(windows), added, ["text", "hit_spans", "item_ids"], list(dict.fromkeys(left)))
     return found

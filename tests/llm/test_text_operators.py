@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -104,6 +105,15 @@ def test_benchmark_hits(spark, docs, none, rows, monkeypatch):
     assert decontamination.with_benchmark_hits(docs, bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_benchmark_hits_of_one_repeated_word(spark):
+    docs = spark.createDataFrame([(1, "again " * 100_000), (2, "again " * 12), (3, "so " + "again " * 13)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "again " * 10_000), (2, "Again " * 20), (3, "again so again")], "item_id long, text string")
+    start = time.monotonic()
+    got = {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in decontamination.with_benchmark_hits(docs, bench).collect()}
+    assert got == {1: (100_000, ["1", "2"]), 2: (0, []), 3: (13, ["1", "2"])}
+    assert time.monotonic() - start < 30  # comparing every place with every window would take hours
+
+
 def test_tokens_and_text_match_the_library(docs, none, rows):
     definition = default_tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_str(definition)
