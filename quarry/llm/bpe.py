@@ -136,14 +136,18 @@ class Vocabulary:
         """``ids, bounds, first`` of texts given as bytes and offsets: the ids of each word between ASCII
         white space, and the first word of each text."""
         starts, lengths = word_spans(data, offsets, spaced_words())
-        hashes, first, word = np.unique(span_hashes(data, starts, lengths), return_index=True, return_inverse=True)
+        return *self.encode_spans(data, starts, lengths, span_hashes(data, starts, lengths)), np.searchsorted(starts, offsets)
+
+    def encode_spans(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ids, bounds`` of stretches of ``data`` without white space, given with their ``span_hashes``."""
+        hashes, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         raw = data.tobytes()
 
         def make(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             at = first[new]
             return self.encode_words([raw[a : a + n].decode("utf-8", "replace") for a, n in zip(starts[at].tolist(), lengths[at].tolist())])
 
-        return *gathered(*self.known.get(hashes, make), word), np.searchsorted(starts, offsets)
+        return gathered(*self.known.get(hashes, make), word)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``ids, bounds`` of whole texts; null and empty texts have none."""

@@ -1,5 +1,6 @@
 """Operators on documents against brute-force versions and the tokenizers library, odd rows included."""
 
+import itertools
 import math
 import random
 import re
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm import decontamination, language_model, similar
 from quarry.llm.bpe import Vocabulary, default_tokenizer, with_decoded, with_tokens
+from quarry.llm.texts import text_slices
 from quarry.llm.token_files import read_token_files, token_positions, write_token_files
 
 SCHEMA = "doc_id long, text string, score string, tokens string, class string"
@@ -168,15 +170,28 @@ def test_score_is_the_same_however_many_words_count_as_frequent(docs, monkeypatc
     assert found[0] == pytest.approx(found[2]) and found[1] == pytest.approx(found[2])
 
 
+def test_scores_are_probabilities(spark):
+    definition = default_tokenizer("word_bpe_49k.json")
+    words = ["".join(w) for n in (1, 2, 3) for w in itertools.product("ab.", repeat=n)]
+    texts = [(i, " ".join(t), False) for i, t in enumerate(t for n in (0, 1, 2) for t in itertools.product(words, repeat=n))]
+    known = [(-i, t, True) for i, t in enumerate(["a", "b", "a b", "b. a", "a.b", "", "a"], 1)]
+    new = [(5000, "the", False), (5001, "xqzjkvw", False)]
+    df = spark.createDataFrame(texts + known + new, "doc_id long, text string, known boolean")
+    score = {r["doc_id"]: r["score"] for r in language_model.with_text_likelihood(df, F.col("known"), definition).collect()}
+    assert 0.3 < sum(10 ** score[i] for i, _, _ in texts) <= 1
+    assert score[5000] > score[5001] + 1  # both are new: only the spelling tells them apart
+
+
 def test_word_order_is_learned_from_all_texts(spark):
     definition = default_tokenizer("word_bpe_49k.json")
     words = "time year people way day man thing woman life child world school state family student group country problem hand part place case week company".split()
     pairs = list(zip(words[::2], words[1::2]))
     texts = spark.createDataFrame([(f" {a} {b}" * 20,) for a, b in pairs], "text string")
-    model = language_model.fit_attention(texts, language_model.word_counts(texts), definition, 1)
     vocabulary = Vocabulary(definition)
+    model = language_model.fit_attention(language_model.with_symbols(texts, definition), 2 * len(vocabulary.tokens) + 2, 1)
     for a, b in pairs:
-        ids, bounds = vocabulary.encode(pa.array([f" {a} {b}" * 4, f" {a} {a} {b} {b}" * 2]))
-        chance = model.log10_probabilities(ids, bounds)
+        ((_, _, data, offsets),) = text_slices(pa.array([f" {a} {b}" * 4, f" {a} {a} {b} {b}" * 2]))
+        _, _, symbols, bounds = language_model.word_symbols(vocabulary, data, offsets)
+        chance = model.log10_probabilities(symbols, bounds)
         ends = bounds[1:] + [1, 2]
         assert chance[: ends[0]].sum() > chance[ends[0] :].sum() + 2
