@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.llm.texts import Known, gathered, span_hashes, spaced_words, text_slices, with_text_columns, word_spans
 from quarry.sources.tables import read_table
 
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 22
 END, SPECIAL = "\n", "\v"
 
 

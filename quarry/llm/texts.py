@@ -188,28 +188,35 @@ def gathered(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tupl
 
 
 class Known:
-    """Number lists by hash that a worker has already made, for words that come again."""
+    """Number lists by hash that a worker has already made, for words that come again. Those not asked for in a
+    long time are forgotten."""
 
-    LIMIT = 1_500_000
+    LIMIT = 300_000
     MADE_AT_ONCE = 150_000
 
     def __init__(self) -> None:
-        self.hashes, self.values, self.bounds = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.recent = self.older = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def get(self, hashes: np.ndarray, make: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """``values, bounds`` of different ascending hashes; ``make`` gets the places of new ones, some at a time."""
-        if len(self.hashes) > self.LIMIT:
-            self.__init__()
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.flatnonzero((at == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[at] != hashes))
+        if len(self.recent[0]) > self.LIMIT:
+            self.older, self.recent = self.recent, Known().recent
+        new = np.flatnonzero(~_among(hashes, self.recent[0]))
         if len(new):
-            values, sizes = [self.values], [np.diff(self.bounds)]
-            for first in range(0, len(new), self.MADE_AT_ONCE):
-                own, bounds = make(new[first : first + self.MADE_AT_ONCE])
-                values.append(own)
-                sizes.append(np.diff(bounds))
-            both = np.concatenate([self.hashes, hashes[new]])
+            known, values, bounds = self.older
+            again = _among(hashes[new], known)
+            found = [self.recent[1:], gathered(values, bounds, np.searchsorted(known, hashes[new[again]]))]
+            unknown = new[~again]
+            found += [make(unknown[first : first + self.MADE_AT_ONCE]) for first in range(0, len(unknown), self.MADE_AT_ONCE)]
+            both = np.concatenate([self.recent[0], hashes[new[again]], hashes[unknown]])
             order = np.argsort(both, kind="stable")
-            self.values, self.bounds = gathered(np.concatenate(values), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), order)
-            self.hashes = both[order]
-        return gathered(self.values, self.bounds, np.searchsorted(self.hashes, hashes))
+            sizes = np.concatenate([np.diff(b) for _, b in found])
+            self.recent = both[order], *gathered(np.concatenate([v for v, _ in found]), np.concatenate([[0], np.cumsum(sizes)]), order)
+        known, values, bounds = self.recent
+        return gathered(values, bounds, np.searchsorted(known, hashes))
+
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in the ascending ``known`` ones."""
+    at = np.searchsorted(known, hashes)
+    return np.append(known, np.uint64(0))[at] == np.where(at < len(known), hashes, np.uint64(1))
