@@ -51,15 +51,15 @@ def codewords(n: int) -> np.ndarray:
 
 
 def fit_languages(known: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """``languages, weights`` from texts with their ``lang``: about ``rows`` of them, as many of each
-    language if there are enough."""
-    known = known.select("text", "lang").dropna()
+    """``languages, weights`` from ``known`` texts (``doc_id``, ``text``, ``lang``): about ``rows`` of them, as many
+    of each language if there are enough. Each copy of a text is chosen for itself."""
+    known = known.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     names = sorted(sizes)
     if not names:
         return [], np.zeros((BINS + 1, 0))
     limit = F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, rows / len(names) / sizes[name]))])
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < limit[F.col("lang")] * (1 << 20))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < limit[F.col("lang")] * (1 << 20))
 
     def features(column: pa.Array) -> list[pa.Array]:
         return [pa.array([row.tobytes() for _, _, *part in text_slices(column) for row in ngram_shares(*part).astype(np.float16)], pa.binary())]

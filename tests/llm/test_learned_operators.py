@@ -36,6 +36,14 @@ def test_language(spark):
     assert nothing.select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_languages_made_of_copies_are_learned(spark):
+    texts = {"aa": "the outing though", "bb": "schund eis und ei", "cc": "queau quequ eaux"}  # made up
+    rows = [(i * 5_000 + k, text, name) for i, (name, text) in enumerate(texts.items()) for k in range(5_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = with_language(df, fit_languages(df, 300)).groupBy("lang", "lang_pred").count().collect()
+    assert sorted((r["lang"], r["lang_pred"], r["count"]) for r in found) == [(name, name, 5_000) for name in sorted(texts)]
+
+
 def test_quality(spark):
     good = sentences(4, ["the", "ing", "ou", "an", "re", "st"], 150)
     bad = [" ".join(w.upper() + "!!" for w in t.split()) for t in sentences(5, ["the", "ing", "ou", "an", "re", "st"], 60)]
