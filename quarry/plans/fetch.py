@@ -26,7 +26,7 @@ def fetch_tiles(tiles: DataFrame, url: str, stage_path: str, headers: Mapping[st
     is staged under ``stage_path`` with the tile it answers."""
     params = box_params(F.col("tl_lat"), F.col("tl_long"), F.col("br_lat"), F.col("br_long"))
     fetched = http_fetch(tiles, url, params, {**DEFAULT_HEADERS, **(headers or {})}, transport, retries, backoff,
-                         partitions=concurrency)
+                         partitions=concurrency, near=["tl_lat", "tl_long"])
     return stage(fetched, stage_path)
 
 
@@ -84,7 +84,7 @@ def harvest_region(spark, region: tuple[float, float, float, float], areas_url:
     request = request_key(*region, areas_url, tiles_url)
     stages = f"{root}/stages/{ctx.folder}-{request}"
     areas_resp = fetch_areas(region_requests(*region, spark), areas_url, f"{stages}/areas", headers, transport)
-    boxes = boxes_of(area_elements(areas_resp.select("status", "body")))
+    boxes = stage(boxes_of(area_elements(areas_resp.select("status", "body"))), f"{stages}/boxes")
     tiles = tile_grid(boxes.dropna(subset=["min_lon", "min_lat", "max_lon", "max_lat"]))
     staged = as_staged_tiles(fetch_tiles(tiles, tiles_url, f"{stages}/tiles", headers, transport,
                                          backoff=backoff, concurrency=concurrency))

@@ -15,7 +15,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -93,16 +93,20 @@ def http_fetch(
     backoff: float = 0.5,
     timeout: float = 30.0,
     partitions: int | None = None,
+    near: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``status, body, attempts, requested_at, error`` to every row by sending one GET.
 
     ``params`` is a ``map<string,string>`` column built from the row (e.g. a tile's corners).
     ``partitions`` caps concurrency: at most that many clients run at once (default: one for each task
-    the cluster can run).
+    the cluster can run). Each client sends its requests in the order of the columns in ``near``, and
+    those that lie close together there go through the same client, so that a source can answer them
+    from what it has just read.
     """
-    src = df.withColumn("__params", params)
     # An explicit number: adaptive execution would put such small rows, and all requests, into one task.
-    src = src.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
+    clients = partitions or df.sparkSession.sparkContext.defaultParallelism
+    src = df.repartitionByRange(clients, *near).sortWithinPartitions(*near) if near else df.repartition(clients)
+    src = src.withColumn("__params", params)
     schema = T.StructType(src.schema.fields + RESPONSE_FIELDS)
     fn = _fetch_partition(url, dict(headers or {}), transport or urllib_transport, retries, backoff, timeout, "__params")
     return src.mapInPandas(fn, schema).drop("__params")

@@ -132,3 +132,22 @@ def test_each_countries_refresh_asks_anew(spark, tmp_root):
         for transport in (lambda u, h, p, t, body=body: (200, body), refuse):
             run = refresh_from_api(spark, "https://api.invalid/all", ctx, tmp_root, transport)
             assert [r["population"] for r in run.published.collect()] == [population]
+
+
+class Neighbours:
+    """Made up for the test: an answer tells how many requests its client has sent, and how far the last one was."""
+
+    def __init__(self):
+        self.sent, self.last = 0, None
+
+    def __call__(self, url, headers, params, timeout):
+        here = float(params["topLeft[lat]"])
+        far, self.sent, self.last = abs(here - (here if self.last is None else self.last)), self.sent + 1, here
+        return 200, json.dumps([self.sent, far])
+
+
+def test_each_client_asks_for_neighbouring_tiles_in_turn(spark, tmp_root):
+    tiles = spark.range(400).selectExpr("id * 37 % 400 as i").selectExpr("double(i) as tl_lat", "0d as tl_long", "i - 1d as br_lat", "1d as br_long")
+    answers = [json.loads(r.body) for r in fetch_tiles(tiles, "https://api.invalid/x", tmp_root, transport=Neighbours(), concurrency=4).collect()]
+    assert len(answers) == 400 and max(far for _, far in answers) == 1
+    assert max(sent for sent, _ in answers) < 200  # still dealt over the clients
