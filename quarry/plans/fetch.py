@@ -8,7 +8,7 @@ requesting them again.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +21,13 @@ DEFAULT_HEADERS = {"Accept": "application/json"}
 
 def fetch_tiles(tiles: DataFrame, url: str, stage_path: str, headers: Mapping[str, str] | None = None,
                 transport: Transport | None = None, retries: int = 3, backoff: float = 0.5,
-                concurrency: int | None = None) -> DataFrame:
+                concurrency: int | None = None, read: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One GET per tile with the tile's corners as parameters; every response (failures included)
-    is staged under ``stage_path`` with the tile it answers."""
+    is staged under ``stage_path`` with the tile it answers, and with what ``read`` adds to it."""
     params = box_params(F.col("tl_lat"), F.col("tl_long"), F.col("br_lat"), F.col("br_long"))
     fetched = http_fetch(tiles, url, params, {**DEFAULT_HEADERS, **(headers or {})}, transport, retries, backoff,
                          partitions=concurrency, near=["tl_lat", "tl_long"])
-    return stage(fetched, stage_path)
+    return stage(read(fetched) if read else fetched, stage_path)
 
 
 def region_requests(top_lat: float, top_long: float, bottom_lat: float, bottom_long: float, spark) -> DataFrame:

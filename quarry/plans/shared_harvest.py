@@ -21,7 +21,7 @@ from quarry.operators.history import VersionedTable
 from quarry.operators.tiles import STEP
 from quarry.plans.areas import area_elements, boxes_of
 from quarry.plans.fetch import fetch_areas, fetch_tiles, region_requests, request_key
-from quarry.plans.harvest import PARTITION_KEYS, dedup_listings, finish, listing_hits, typed_hits
+from quarry.plans.harvest import PARTITION_KEYS, dedup_listings, finish, typed_elements
 from quarry.sources import files
 from quarry.sources.http import Transport
 
@@ -81,18 +81,23 @@ def quarters(boxes: DataFrame, smallest: float = SMALLEST) -> DataFrame:
     return cut.select(F.col("y.high").alias("tl_lat"), F.col("x.low").alias("tl_long"), F.col("y.low").alias("br_lat"), F.col("x.high").alias("br_long"))
 
 
+def read_answers(got: DataFrame) -> DataFrame:
+    """Responses with their ``outcome`` and their ``listings``, typed."""
+    parsed = got.withColumn("v", F.when(F.col("status") == 200, J.parse_body("body")))
+    return parsed.withColumns({"outcome": J.outcome(F.col("status"), F.col("v"), F.col("body")), "listings": typed_elements(F.col("v"))}).drop("v")
+
+
 def fetch_limited(requests: DataFrame, url: str, stage_path: str, limit: int, smallest: float = SMALLEST, **fetching) -> DataFrame:
-    """The responses to ``requests`` and to all smaller ones that full answers call for, with ``full`` and ``outcome``.
+    """The responses to ``requests`` and to all smaller ones that full answers call for, with ``full``, ``outcome`` and ``listings``.
 
     An answer of ``limit`` listings or more counts as full. Each round is staged below ``stage_path``, so
-    a resumed run repeats none that has completed. Every split halves a side, which bounds the rounds.
+    a resumed run repeats none that has completed, and no body is parsed twice. Every split halves a
+    side, which bounds the rounds.
     """
     rounds = []
     while True:
-        got = fetch_tiles(requests, url, f"{stage_path}/round={len(rounds)}", **fetching)
-        parsed = F.when(F.col("status") == 200, J.parse_body("body"))
-        full = F.coalesce(F.size(J.elements(parsed)) >= limit, F.lit(False))
-        got = got.withColumns({"outcome": J.outcome(F.col("status"), parsed, F.col("body")), "full": full})
+        got = fetch_tiles(requests, url, f"{stage_path}/round={len(rounds)}", read=read_answers, **fetching)
+        got = got.withColumn("full", F.coalesce(F.size("listings") >= limit, F.lit(False)))
         rounds.append(got)
         again = got.filter("full").filter((F.col("br_long") - F.col("tl_long") > smallest) | (F.col("tl_lat") - F.col("br_lat") > smallest))
         if again.isEmpty():
@@ -125,8 +130,9 @@ def harvest_shared(spark: SparkSession, region: tuple[float, float, float, float
     if failed or areas.filter("status is distinct from 200").count():
         raise UnreadSpots("requests that failed for good: " + (", ".join(str(tuple(r)) for r in failed) or "areas"))
 
-    answers = got.select(F.xxhash64(*CORNERS).alias("request_id"), F.lit(None).cast("string").alias("area_name"), "requested_at", "status", "body")
-    placed = files.stage(in_areas(typed_hits(listing_hits(answers, object_members=True)), boxes), f"{stages}/placed")
+    hits = got.select(F.xxhash64(*CORNERS).alias("request_id"), F.posexplode("listings").alias("pos", "l"))
+    hits = hits.select("request_id", (F.col("pos") + 1).cast("int").alias("position"), "l.*")
+    placed = files.stage(in_areas(hits, boxes), f"{stages}/placed")
     table = VersionedTable(spark, f"{root}/table", PARTITION_KEYS)
     entry = table.find_run(key) or table.refresh(finish(dedup_listings(placed), ctx), ctx.utc_time, run_key=key)
     published = table.read_after(entry)

@@ -71,3 +71,10 @@ def test_crowded_spots_are_reported_and_failures_stop_the_run(spark, tmp_root):
     assert 20 in {r.id for r in run.published.collect()}
     with pytest.raises(UnreadSpots):
         harvest(spark, f"{tmp_root}/broken", Source(same, 4, broken=True))
+
+
+def test_answers_are_staged_as_read(spark, tmp_root, points):
+    run = harvest(spark, tmp_root, Source(points, 3))
+    plan = run.responses.select("outcome", "full", "listings")._jdf.queryExecution().executedPlan().toString()
+    assert "parse_json" not in plan.lower() and "body" not in plan
+    assert {len(r.listings) for r in run.responses.filter("full").collect()} == {3}
