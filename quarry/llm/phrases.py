@@ -1,12 +1,12 @@
 """Word pairs, triples and quadruples that belong together, by how often their parts occur alone.
 
-A phrase can only be frequent if its beginning is. So frequent phrases are counted width by width: those
-of one width go to the tasks as a double-array trie, all positions of the texts advance through it
-together, a word at a time, and the accepting states are counted with each word that follows. The
-sums over all tasks are the counts of the next width, in each language.
+A phrase can only be frequent if its beginning and its end are. So frequent phrases are counted width by
+width: those of one width go to the tasks as a double-array trie, all positions of the texts advance
+through it together, a word at a time, and the accepting states are counted with each word that follows,
+where the next position accepts too. The sums over all tasks are the counts of the next width, in each language.
 
 A trie holds a bounded number of phrases; more of them are dealt over several tries, each with a pass
-of its own over the texts.
+of its own over the texts. One of several tries can't tell whether a phrase's end is frequent.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import mixed, row_parts, spaced_words, text_slices, words_of
+from quarry.llm.texts import by_byte, mixed, row_parts, spaced_words, text_slices, words_of
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -136,7 +136,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for _, _, data, offsets in text_slices(batch["text"][a:b]):
                 words = words_of(data, offsets, alphabet)
                 n = len(words.hashes)
-                passed = np.cumsum(cut[data], dtype=np.int32)
+                passed = np.cumsum(by_byte(cut, data), dtype=np.int32)
                 last = np.ones(n, bool)
                 last[:-1] = passed[words.starts[1:]] != passed[words.starts[:-1]]
                 last[words.bounds[1:][words.counts > 0] - 1] = True
@@ -160,27 +160,36 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("lang", "word").agg(F.first("letters").cast("string").alias("letters"), F.sum("times").alias("times"))
 
 
-def _tries(phrases: DataFrame) -> Iterator[tuple[pa.ListArray, PhraseTrie]]:
-    """The different phrases (``words``) of all languages, a bounded number at a time, and a trie of each lot."""
+def _tries(phrases: DataFrame) -> Iterator[tuple[pa.ListArray, PhraseTrie, bool]]:
+    """The different phrases (``words``) of all languages, a bounded number at a time, a trie of each lot, and
+    whether it holds all of them."""
     different = phrases.select("words").distinct()
     lots = 1 + different.count() // PHRASES_AT_ONCE
     for lot in range(lots):
         own = different.filter(F.pmod(F.xxhash64("words"), F.lit(lots)) == lot).toArrow()["words"].combine_chunks()
         if len(own):
-            yield own, PhraseTrie(own)
+            yield own, PhraseTrie(own), lots == 1
+
+
+def _followed(trie: PhraseTrie, all_known: bool, hashes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``phrases, words``: the widest phrases of the trie where they occur and the word after each. If the trie
+    knows all frequent phrases, only those that end in another one with this word."""
+    *_, (at, phrase) = trie.advance(hashes, left)
+    more = left[at] > trie.widest
+    if all_known:
+        more &= np.append(at[1:] == at[:-1] + 1, np.zeros(min(len(at), 1), bool))
+    return phrase[more], hashes[at[more] + trie.widest]
 
 
 def _longer(texts: DataFrame, phrases: DataFrame, least: int) -> DataFrame:
     """``lang, words, times`` of the phrases that begin with one of ``phrases``, have one word more, and
     occur at least ``least`` times in a language."""
     found = []
-    for own, trie in _tries(phrases):
+    for own, trie, all_known in _tries(phrases):
 
-        def follow(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
+        def follow(batches: Iterator[pa.RecordBatch], trie=trie, all_known=all_known) -> Iterator[pa.RecordBatch]:
             for lang, words, left, _ in _pieces(batches):
-                *_, (at, phrase) = trie.advance(words.hashes, left)
-                more = left[at] > trie.widest
-                phrase, word = phrase[more], words.hashes[at[more] + trie.widest]
+                phrase, word = _followed(trie, all_known, words.hashes, left)
                 _, first, times = np.unique(mixed(word + phrase.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
                 columns = [pa.repeat(pa.scalar(lang, pa.string()), len(first)), pa.array(phrase[first]), pa.array(word[first].view(np.int64)), pa.array(times)]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "word", "times"])

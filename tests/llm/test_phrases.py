@@ -1,6 +1,7 @@
 """Collocations against SQL over the same tables, and the trie against a dictionary."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -38,3 +39,27 @@ def test_trie_finds_each_phrase_where_it_starts():
     places = set(known)
     want = {(i, p) for i in range(len(text)) for k in range(1, 5) if k <= left[i] and (p := tuple(int(w) for w in text[i : i + k])) in places}
     assert found == want
+
+
+def test_only_phrases_with_a_frequent_end_are_counted():
+    known = phrases.PhraseTrie(pa.array([[1, 2], [2, 3], [8, 9]], pa.list_(pa.int64())))
+    text = np.array([1, 2, 3, 1, 2, 7, 8, 9], np.uint64)
+    left = np.arange(len(text), 0, -1)
+    phrase, word = phrases._followed(known, True, text, left)
+    assert (phrase.tolist(), word.tolist()) == ([0], [3])
+    phrase, word = phrases._followed(known, False, text, left)  # one of several tries
+    assert (phrase.tolist(), word.tolist()) == ([0, 1, 0], [3, 1, 7])
+    assert all(len(x) == 0 for x in phrases._followed(known, True, text[:0], left[:0]))
+
+
+def test_cutting_texts_into_words_takes_little_memory():
+    text = "some words, cut at spaces. " * 70_000
+    batch = pa.RecordBatch.from_pydict({"text": [text], "lang": ["en"]})
+    tracemalloc.start()
+    try:
+        n = sum(len(words.hashes) for _, words, _, _ in phrases._pieces(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 5 * 70_000
+    assert most < 17 * len(text)
