@@ -8,12 +8,14 @@ import time
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import decontamination, language_model, similar
+from quarry.llm.attention import LEARNED, AttentionModel
 from quarry.llm.bpe import Vocabulary, default_tokenizer, with_decoded, with_tokens
 from quarry.llm.texts import text_slices
 from quarry.llm.token_files import read_token_files, token_positions, write_token_files
@@ -127,6 +129,14 @@ def test_tokens_and_text_match_the_library(docs, none, rows):
     assert with_tokens(none, definition).count() == 0
 
 
+def test_words_of_many_merges_get_the_ids_of_the_library():
+    definition = default_tokenizer("word_bpe_49k.json")
+    library, vocabulary = Tokenizer.from_str(definition), Vocabulary(definition)
+    words = ["a" * n for n in range(1, 40)] + ["internationalization" * n for n in range(1, 5)] + ["ab" * 30, "été" * 20, "中文" * 12, "of"]
+    ids, bounds = vocabulary.encode_words(words)
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_token_files(spark, docs, none, rows, tmp_root):
     definition = default_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_str(definition)
@@ -195,3 +205,33 @@ def test_word_order_is_learned_from_all_texts(spark):
         chance = model.log10_probabilities(symbols, bounds)
         ends = bounds[1:] + [1, 2]
         assert chance[: ends[0]].sum() > chance[ends[0] :].sum() + 2
+
+
+def test_first_weights_are_learned_once_however_many_parts_the_texts_have(spark, monkeypatch):
+    definition = default_tokenizer("word_bpe_49k.json")
+    texts = language_model.with_symbols(spark.createDataFrame([(f"day {i} of the year",) for i in range(40)], "text string").repartition(8), definition)
+    fit, steps_taken = language_model.AttentionModel.fit, []
+
+    def noted(model, own, bounds, steps=0):
+        steps_taken.append((steps, len(bounds) - 1))
+        return fit(model, own, bounds, steps)
+
+    monkeypatch.setattr(language_model.AttentionModel, "fit", noted)
+    language_model.fit_attention(texts, 2 * len(Vocabulary(definition).tokens) + 2)
+    assert steps_taken == [(language_model.FIRST_STEPS, 40)]
+
+
+def test_training_follows_the_slope_of_the_mean_surprise():
+    rng = np.random.default_rng(3)
+    ids, bounds = rng.integers(0, 200, 300), np.array([0, 0, 15, 16, 120, 300])
+    model = AttentionModel(np.bincount(ids, minlength=200))
+    classes, targets = model.blocks(model.class_of[ids], bounds)
+    slope = model._slope(model.parts, classes, targets)
+    for name in LEARNED:
+        way = rng.normal(0, 1, model.parts[name].shape).astype(np.float32)
+        means = []
+        for step in (0.01, -0.01):
+            moved = AttentionModel(np.bincount(ids, minlength=200))
+            moved.parts[name] = moved.parts[name] + np.float32(step) * way
+            means.append(-moved.log10_probabilities(ids, bounds).mean() * np.log(10))
+        assert (slope[name] * way).sum() == pytest.approx((means[0] - means[1]) / 0.02, rel=0.03, abs=2e-4)
